@@ -10,4 +10,13 @@ Every operator is a ``DataFrame -> DataFrame`` function that composes with
 read a folder of Parquet tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (pandas UDFs, table functions, grouped
+# maps) are shipped by value, so executors need no installed copy of this
+# package; only Spark, pandas and PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

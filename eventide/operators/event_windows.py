@@ -6,12 +6,14 @@ Windows are epoch-aligned and half-open at microsecond precision.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.grouped import map_sorted_groups
+
 DEFAULT_WINDOW = "10 seconds"
 
 WINDOW_TOTALS_SCHEMA = "word string, window_start timestamp, window_end timestamp, cnt bigint"
@@ -34,35 +36,35 @@ def tumbling_sum(tokens: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
     )
 
 
-def total_occurrences(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Example whole-window function: the word's total over the whole window.
+WINDOW_KEYS = ["word", "window_start", "window_end"]
+
+
+def total_occurrences(windows: pd.DataFrame) -> pd.DataFrame:
+    """Example whole-window function: each word's total over its whole window.
 
-    It reads the window as a stream of Arrow batches, so a busy window never
-    has to fit in memory at once.
+    It receives complete windows (every token row of each (word, window) it
+    is given) and returns one row per window.
     """
-    word, start, end = key
-    total = 0
-    for batch in batches:
-        total += int(batch["cnt"].sum())
-    yield pd.DataFrame({"word": [word], "window_start": [start], "window_end": [end], "cnt": [total]})
+    totals = windows.groupby(WINDOW_KEYS, sort=False)["cnt"].sum().astype("int64")
+    return totals.rename("cnt").reset_index()
 
 
 def tumbling_apply(
     tokens: DataFrame,
-    fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]] = total_occurrences,
+    fn: Callable[[pd.DataFrame], pd.DataFrame] = total_occurrences,
     schema: str = WINDOW_TOTALS_SCHEMA,
     size: str = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Hand each (word, window)'s complete list of token rows to one call of ``fn``.
+    """Hand each (word, window)'s complete list of token rows to ``fn``.
 
-    ``fn(key, batches)`` gets the grouping key ``(word, window_start,
-    window_end)`` and an iterator over the window's rows. Prefer
-    ``tumbling_sum`` (or ``accumulate``) when the function can combine
+    Every call of ``fn`` gets complete windows, in arrival order within each
+    window, several windows per call so that per-call cost is shared. Prefer
+    ``tumbling_sum`` (or ``hooks.accumulate``) when the function can combine
     partial results: a whole-window function cannot pre-aggregate before the
     shuffle.
     """
-    rows = timed_tokens(tokens, size).select("word", "window_start", "window_end", "seq", "pos", "cnt")
-    return rows.groupBy("word", "window_start", "window_end").applyInPandas(fn, schema)
+    rows = timed_tokens(tokens, size).select(*WINDOW_KEYS, "seq", "pos", "cnt")
+    return map_sorted_groups(rows, WINDOW_KEYS, ["seq", "pos"], fn, schema)
 
 
 def approx_distinct_tokens(tokens: DataFrame, size: str = DEFAULT_WINDOW, rsd: float = 0.02) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
+from eventide.operators.grouped import map_sorted_groups
 from eventide.operators.ordered import SeqBlocks
 
 # ---- one in, one out ------------------------------------------------------
@@ -132,14 +133,21 @@ def keep_newer(older: dict, newer: dict) -> dict:
     return newer
 
 
-def _fold_groups(reduce_fn: Callable[[dict, dict], dict], sort_cols: list[str], out_cols: list[str]):
-    def fold(_key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = pd.concat(list(batches), ignore_index=True)
-        acc = None
-        for row in group.sort_values(sort_cols, kind="stable").to_dict("records"):
-            acc = row if acc is None else reduce_fn(acc, row)
+def _fold_chunk(reduce_fn: Callable[[dict, dict], dict], keys: list[str], out_cols: list[str]):
+    def fold(chunk: pd.DataFrame) -> pd.DataFrame:
+        results = []
+        acc, acc_key = None, None
+        for row in chunk.to_dict("records"):
+            key = tuple(row[k] for k in keys)
+            if acc is not None and key == acc_key:
+                acc = reduce_fn(acc, row)
+            else:
+                if acc is not None:
+                    results.append(acc)
+                acc, acc_key = row, key
         if acc is not None:
-            yield pd.DataFrame([acc])[out_cols]
+            results.append(acc)
+        return pd.DataFrame(results, columns=chunk.columns)[out_cols]
 
     return fold
 
@@ -154,20 +162,24 @@ def fold_in_order(
     """Fold each key's rows pairwise in ``order`` with a caller's associative function.
 
     Associativity (which any combinable reduce has) lets the fold run in two
-    levels: each (key, block of arrival order) is folded in its own group,
-    then each key folds its block results in block order. A hot key is
-    thereby split over as many tasks as it has blocks; a first-level group
-    holds at most one block of one key and a second-level group at most one
-    row per block. The result has the input's columns.
+    levels: each (key, block of arrival order) is folded first, then each key
+    folds its block results in block order. A hot key is thereby split over
+    as many tasks as it has blocks, and the second level sees at most one row
+    per block. Rows reach the function sorted by the JVM, many groups per
+    Python call. The result has the input's columns.
     """
     cols = df.columns
     schema = df.schema.simpleString()[len("struct<"):-1]
     blocked = df.withColumn("_seq_block", blocks.block())
-    partial = blocked.groupBy(key, "_seq_block").applyInPandas(
-        _fold_groups(reduce_fn, [order], [*cols, "_seq_block"]), f"{schema},_seq_block:bigint"
+    partial = map_sorted_groups(
+        blocked,
+        [key, "_seq_block"],
+        [order],
+        _fold_chunk(reduce_fn, [key, "_seq_block"], [*cols, "_seq_block"]),
+        f"{schema},_seq_block:bigint",
     )
-    return partial.groupBy(key).applyInPandas(
-        _fold_groups(reduce_fn, ["_seq_block", order], cols), schema
+    return map_sorted_groups(
+        partial, [key], ["_seq_block", order], _fold_chunk(reduce_fn, [key], cols), schema
     )
 
 
@@ -188,6 +200,27 @@ class Accumulator:
     result: Callable[[Any], Any]
     acc_type: str
     result_type: str
+    # Optional vectorized forms over many keys at once: from grouped values
+    # (or grouped partial accumulators) to one accumulator per key.
+    add_groups: Callable[[Any], pd.Series] | None = None
+    merge_groups: Callable[[Any], pd.Series] | None = None
+
+    def add_all(self, grouped) -> pd.Series:
+        if self.add_groups is not None:
+            return self.add_groups(grouped)
+        return grouped.agg(lambda values: self.add(self.zero(), values))
+
+    def merge_all(self, grouped) -> pd.Series:
+        if self.merge_groups is not None:
+            return self.merge_groups(grouped)
+
+        def fold(partials: pd.Series):
+            total = self.zero()
+            for part in partials:
+                total = self.merge(total, part)
+            return total
+
+        return grouped.agg(fold)
 
 
 # Example accumulator: starts at 0, adds each row's count, merges by addition.
@@ -198,6 +231,8 @@ COUNT_SUM = Accumulator(
     result=lambda acc: acc,
     acc_type="bigint",
     result_type="bigint",
+    add_groups=lambda grouped: grouped.sum(),
+    merge_groups=lambda grouped: grouped.sum(),
 )
 
 
@@ -205,7 +240,8 @@ def accumulate(df: DataFrame, acc: Accumulator, keys: Sequence[str], value: str,
     """Aggregate ``value`` per ``keys`` with a caller's mergeable accumulator.
 
     Partial accumulators are built per input partition in ``mapInPandas``
-    (the map-side combine), shuffled by key and merged in ``applyInPandas``.
+    (the map-side combine), shuffled by key and merged by key groups that
+    the JVM sorts (``map_sorted_groups``).
     A key has at most one partial per input partition, so a hot key is
     merged from a bounded number of rows.
     """
@@ -213,21 +249,14 @@ def accumulate(df: DataFrame, acc: Accumulator, keys: Sequence[str], value: str,
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[tuple, Any] = {}
-        for batch in batches:
-            for k, group in batch.groupby(keys, sort=False, dropna=False):
-                k = k if isinstance(k, tuple) else (k,)
-                state[k] = acc.add(state.get(k, acc.zero()), group[value])
-        if state:
-            rows = [(*k, a) for k, a in state.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "_acc"])
-
-    def merged(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = acc.zero()
-        for batch in batches:
-            for a in batch["_acc"]:
-                total = acc.merge(total, a)
-        yield pd.DataFrame([(*key, acc.result(total))], columns=[*keys, out])
+        parts = [acc.add_all(batch.groupby(keys, sort=False)[value]) for batch in batches if len(batch)]
+        if parts:
+            merged = acc.merge_all(pd.concat(parts).groupby(level=list(range(len(keys))), sort=False))
+            yield merged.rename("_acc").reset_index()
+
+    def merged(chunk: pd.DataFrame) -> pd.DataFrame:
+        totals = acc.merge_all(chunk.groupby(keys, sort=False)["_acc"])
+        return totals.map(acc.result).rename(out).reset_index()
 
     part = df.select(*keys, value).mapInPandas(partials, f"{key_schema}, _acc {acc.acc_type}")
-    return part.groupBy(*keys).applyInPandas(merged, f"{key_schema}, `{out}` {acc.result_type}")
+    return map_sorted_groups(part, keys, [], merged, f"{key_schema}, `{out}` {acc.result_type}")
