@@ -35,13 +35,14 @@ LATE_ACCEPTED = "late_accepted"
 TOO_LATE = "too_late"
 
 
-def with_max_before(readings: DataFrame, blocks: SeqBlocks) -> DataFrame:
+def with_max_before(readings: DataFrame, blocks: SeqBlocks, carried_max: int | None = None) -> DataFrame:
     """One row per arrival with ``max_before`` = largest ``ts_s`` of earlier readings.
 
     Repeated deliveries (equal ``seq``) are dropped in the same shuffle.
-    ``max_before`` is null for the first reading.
+    ``max_before`` is null for the first reading. ``carried_max`` is the
+    largest time of readings before these (earlier micro-batches of a stream).
     """
-    return running_aggregate(
+    result = running_aggregate(
         readings,
         "ts_s",
         keys=[],
@@ -52,6 +53,9 @@ def with_max_before(readings: DataFrame, blocks: SeqBlocks) -> DataFrame:
         include_current=False,
         distinct_on=["seq"],
     )
+    if carried_max is not None:
+        result = result.withColumn("max_before", F.greatest(F.col("max_before"), F.lit(carried_max).cast("bigint")))
+    return result
 
 
 def bounded_watermark(readings: DataFrame, blocks: SeqBlocks, delay_s: int = OUT_OF_ORDER_S) -> DataFrame:
@@ -99,13 +103,14 @@ def reading_status(
     delay_s: int = OUT_OF_ORDER_S,
     window_s: int = WINDOW_S,
     lateness_s: int = ALLOWED_LATENESS_S,
+    carried_max: int | None = None,
 ) -> DataFrame:
     """Every reading with its watermark, window and status.
 
     Columns: ``seq, id, ts_s, num, wm_s, window_start, window_end, status``
     plus ``start_s`` (window start in epoch seconds, kept for grouping).
     """
-    wm = with_max_before(readings, blocks)
+    wm = with_max_before(readings, blocks, carried_max)
     wm_s = F.try_subtract(F.col("max_before"), F.lit(delay_s).cast("bigint"))
     start_s = window_start_seconds(F.col("ts_s"), window_s)
     return (

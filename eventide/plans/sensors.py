@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import lateness, readings
+from eventide.functions.readings import parsed_reading
+from eventide.operators import hooks, keyed, lateness, process, readings
 from eventide.operators.ordered import SeqBlocks, plan_blocks
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
@@ -265,3 +266,38 @@ SELECT make_timestamp(start_s * 1000000) AS window_start,
 FROM (SELECT *, ts_s - ((ts_s % 10) + 10) % 10 AS start_s FROM ({PARSE_READINGS_SQL}))
 GROUP BY start_s
 """
+
+
+def rolling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reading, the 64-bit total of its sensor's values so far."""
+    lines = _lines(spark, tables_dir)
+    return keyed.rolling_sum(readings.valid_readings(lines), _blocks(lines))
+
+
+def udf_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reading parser applied as a caller's one-in, one-out function."""
+    mapped = hooks.map_column(_lines(spark, tables_dir), parsed_reading, "line", "r")
+    return (
+        mapped.where(F.col("r.reason").isNull())
+        .select("seq", "r.id", "r.ts_s", "r.num")
+        .dropDuplicates(["seq"])
+    )
+
+
+def keyed_process(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A keyed callback per sensor: readings that rise above the sensor's previous one."""
+    valid = readings.parse_readings(_lines(spark, tables_dir)).withColumn("ts_ms", F.col("ts_s") * 1000)
+    return process.process_keyed(valid, process.rise_alert, ["id"], ["seq"], process.RISE_SCHEMA, time_ms="ts_ms")
+
+
+ROLLING_SUM_SQL = f"""
+SELECT seq, id, num, CAST(sum(num) OVER (PARTITION BY id ORDER BY seq) AS BIGINT) AS num_sum
+FROM ({PARSE_READINGS_SQL})
+"""
+
+KEYED_PROCESS_SQL = f"""
+SELECT id, seq, ts_s, prev_num, num FROM (
+  SELECT id, seq, ts_s, num, lag(num) OVER (PARTITION BY id ORDER BY seq) AS prev_num
+  FROM ({PARSE_READINGS_SQL}))
+WHERE num > prev_num
+"""

@@ -248,3 +248,34 @@ FROM text_lines, range(0, 4) t(c)
 """
 
 PRINT_SINK_SQL = "SELECT seq, CAST(NULL AS VARCHAR) AS label, line FROM text_lines"
+
+
+def window_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One text source feeding every counting branch; returns rows written per branch.
+
+    The lines are tokenized once into a staged table under ``out_dir`` (one
+    read of the source, shared by all sinks); each branch then writes its
+    own table from it: running token counts, 10 s window totals, count
+    windows of ten, per-line running counts and per-subtask running counts.
+    """
+    out = out_dir or new_run_dir(spark, "window_count_job")
+    lines = _lines(spark, tables_dir)
+    tokens.tokenize(lines, keep=("seq", "event_time")).write.mode("overwrite").parquet(f"{out}/tokens")
+    staged = spark.read.parquet(f"{out}/tokens")
+    blocks = _token_blocks(lines)
+    branches = {
+        "running_count": tokens.running_token_count(staged, blocks),
+        "window_sum": event_windows.tumbling_sum(staged),
+        "count_window": tokens.count_window(staged, blocks),
+        "line_count": keyed.running_count(lines, _line_blocks(lines), key="line", keep=["seq", "line"]),
+        "subtask_count": keyed.running_count(lines, _line_blocks(lines), key="part_id", keep=["seq", "part_id"]),
+    }
+    for name, df in branches.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    written = [
+        spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("branch")) for name in branches
+    ]
+    result = written[0]
+    for df in written[1:]:
+        result = result.unionByName(df)
+    return result.groupBy("branch").agg(F.count(F.lit(1)).alias("rows"))

@@ -307,3 +307,17 @@ SELECT kv_key, kv_value FROM kv_entries WHERE NOT EXISTS (SELECT 1 FROM t WHERE
 UNION ALL
 SELECT word AS kv_key, CAST(cnt AS VARCHAR) AS kv_value FROM t
 """
+
+READING_PUBLISH_SQL = """
+WITH arrivals AS (SELECT DISTINCT seq, line FROM sensor_lines),
+cut AS (SELECT seq, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM arrivals),
+readings AS (
+  SELECT TRY_CAST(f[1] AS INTEGER) AS id, TRY_CAST(f[2] AS BIGINT) AS ts_s, TRY_CAST(f[3] AS INTEGER) AS num
+  FROM cut
+  WHERE len(f) >= 3 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND regexp_full_match(f[3], '[+-]?[0-9]+')
+)
+SELECT 'sensor-readings' AS topic, CAST(NULL AS INTEGER) AS part_no, encode(CAST(id AS VARCHAR)) AS msg_key,
+       encode(concat_ws(',', id, ts_s, num)) AS msg_value
+FROM readings WHERE id IS NOT NULL AND ts_s IS NOT NULL AND num IS NOT NULL
+"""

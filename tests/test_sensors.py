@@ -22,6 +22,9 @@ CASES = [
     (sensors.lateness_report, sensors.LATENESS_REPORT_SQL),
     (sensors.window_all, sensors.WINDOW_ALL_SQL),
     (sensors.sensor_min_job, sensors.SENSOR_MIN_JOB_SQL),
+    (sensors.rolling_sum, sensors.ROLLING_SUM_SQL),
+    (sensors.udf_map, sensors.PARSE_READINGS_SQL),
+    (sensors.keyed_process, sensors.KEYED_PROCESS_SQL),
 ]
 
 
