@@ -10,7 +10,7 @@ full-width digits all make a line invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_dropping_trailing_empty
@@ -19,6 +19,12 @@ from eventide.functions.text import split_dropping_trailing_empty
 # terminator does not slip through as it would with $.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
+# A valid line in one match: three integers, then nothing or a comma and
+# anything (later fields, including empty ones, are ignored). Equivalent to
+# cutting at commas, dropping trailing empty fields and checking the first
+# three. (?s) lets later fields hold any character.
+VALID_LINE = r"(?s)^([+-]?[0-9]+),([+-]?[0-9]+),([+-]?[0-9]+)(?:,.*)?\z"
+
 # Quarantine reasons, in the order they are checked.
 MISSING_FIELD = "missing_field"
 NOT_INTEGER = "not_integer"
@@ -30,11 +36,52 @@ def reading_fields(line: Column) -> Column:
     return split_dropping_trailing_empty(line, ",")
 
 
+def _reject_reason(line: Column) -> Column:
+    """Why an invalid line was rejected (checked field by field)."""
+    fields = reading_fields(line)
+    f1, f2, f3 = (F.get(fields, i) for i in range(3))
+    well_formed = f1.rlike(INTEGER_PATTERN) & f2.rlike(INTEGER_PATTERN) & f3.rlike(INTEGER_PATTERN)
+    return (
+        F.when(line.isNull() | (F.size(fields) < 3), F.lit(MISSING_FIELD))
+        .when(~well_formed, F.lit(NOT_INTEGER))
+        .otherwise(F.lit(OVERFLOW))
+    )
+
+
+def parse_reading_columns(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``id`` INT, ``ts_s`` BIGINT, ``num`` INT and ``reason`` STRING for each line.
+
+    ``reason`` is null for a valid line; otherwise the three values are null
+    and ``reason`` says why the line was rejected. Validity is one anchored
+    match (``VALID_LINE``) plus three casts, so filters on it stay cheap;
+    the field-by-field reason is only worked out for invalid lines.
+    """
+    line = F.col(line_col)
+    staged = df.withColumns({"_ok": line.rlike(VALID_LINE), "_head": F.split(line, ",", 4)})
+    matched = F.col("_ok")
+    staged = staged.withColumns(
+        {
+            "id": F.when(matched, F.get("_head", 0).try_cast("int")),
+            "ts_s": F.when(matched, F.get("_head", 1).try_cast("bigint")),
+            "num": F.when(matched, F.get("_head", 2).try_cast("int")),
+        }
+    ).drop("_ok", "_head")
+    valid = F.col("id").isNotNull() & F.col("ts_s").isNotNull() & F.col("num").isNotNull()
+    staged = staged.withColumn("reason", F.when(~valid, _reject_reason(line)))
+    return staged.withColumns(
+        {
+            "id": F.when(valid, F.col("id")),
+            "ts_s": F.when(valid, F.col("ts_s")),
+            "num": F.when(valid, F.col("num")),
+        }
+    )
+
+
 def parsed_reading(line: Column) -> Column:
     """Struct ``(id INT, ts_s BIGINT, num INT, reason STRING)`` for one line.
 
-    ``reason`` is null for a valid line; otherwise the three values are null
-    and ``reason`` says why the line was rejected.
+    A single expression for use inside other expressions; on a DataFrame
+    prefer ``parse_reading_columns``, which evaluates each step once.
     """
     fields = reading_fields(line)
     f1, f2, f3 = (F.get(fields, i) for i in range(3))

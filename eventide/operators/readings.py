@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.readings import parsed_reading
+from eventide.functions.readings import parse_reading_columns
 from eventide.functions.windows import seconds_to_timestamp
 
 
 def parse_lines(sensor_lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``id``, ``ts_s``, ``num`` (null when invalid) and ``reason`` (null when valid)."""
-    return sensor_lines.withColumn("_parsed", parsed_reading(F.col(line_col))).select(
-        "*", "_parsed.id", "_parsed.ts_s", "_parsed.num", "_parsed.reason"
-    ).drop("_parsed")
+    return parse_reading_columns(sensor_lines, line_col)
 
 
 def replay_dedup(sensor_lines: DataFrame) -> DataFrame:
@@ -28,7 +26,7 @@ def valid_readings(sensor_lines: DataFrame) -> DataFrame:
     """Valid readings ``seq, id, ts_s, num``, repeats not yet removed."""
     return (
         parse_lines(sensor_lines.select("seq", "line"))
-        .where(F.col("reason").isNull())
+        .where(F.col("id").isNotNull())
         .select("seq", "id", "ts_s", "num")
     )
 
