@@ -7,6 +7,8 @@ the same results in plain SQL over the tables.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +133,7 @@ def udf_rich_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir).select("seq", "line")
     return hooks.rich_map(
         lines,
-        lambda: hooks.KeyCounter("line", ["seq", "line"]),
+        partial(hooks.KeyCounter, "line", ["seq", "line"]),
         key="line",
         order=["seq"],
         schema="seq bigint, line string, cnt bigint",
