@@ -80,26 +80,20 @@ def parse_reading_columns(df: DataFrame, line_col: str = "line") -> DataFrame:
 def parsed_reading(line: Column) -> Column:
     """Struct ``(id INT, ts_s BIGINT, num INT, reason STRING)`` for one line.
 
-    A single expression for use inside other expressions; on a DataFrame
-    prefer ``parse_reading_columns``, which evaluates each step once.
+    The same parse as ``parse_reading_columns`` as a single expression, for
+    use where a column function is wanted (a caller's map, a stream).
     """
-    fields = reading_fields(line)
-    f1, f2, f3 = (F.get(fields, i) for i in range(3))
-    id_ = f1.try_cast("int")
-    ts_s = f2.try_cast("bigint")
-    num = f3.try_cast("int")
-    well_formed = f1.rlike(INTEGER_PATTERN) & f2.rlike(INTEGER_PATTERN) & f3.rlike(INTEGER_PATTERN)
-    reason = (
-        F.when(line.isNull() | (F.size(fields) < 3), F.lit(MISSING_FIELD))
-        .when(~well_formed, F.lit(NOT_INTEGER))
-        .when(id_.isNull() | ts_s.isNull() | num.isNull(), F.lit(OVERFLOW))
-    )
-    valid = reason.isNull()
+    matched = line.rlike(VALID_LINE)
+    head = F.split(line, ",", 4)
+    id_ = F.when(matched, F.get(head, 0).try_cast("int"))
+    ts_s = F.when(matched, F.get(head, 1).try_cast("bigint"))
+    num = F.when(matched, F.get(head, 2).try_cast("int"))
+    valid = id_.isNotNull() & ts_s.isNotNull() & num.isNotNull()
     return F.struct(
         F.when(valid, id_).alias("id"),
         F.when(valid, ts_s).alias("ts_s"),
         F.when(valid, num).alias("num"),
-        reason.alias("reason"),
+        F.when(~valid, _reject_reason(line)).alias("reason"),
     )
 
 

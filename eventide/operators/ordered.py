@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
+
 # Rows per block aimed for, and the cap on blocks. With the cap a key's block
 # prefix has at most 65,536 rows; at 10^12 rows a block holds ~15M rows and a
 # key holding a third of them still spreads over every block.
@@ -97,6 +99,7 @@ def running_aggregate(
     out: str = "running",
     include_current: bool = True,
     distinct_on: Sequence[str] | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out`` = ``func`` of ``value`` over the same-key rows up to this one.
 
@@ -106,6 +109,12 @@ def running_aggregate(
     (rows equal in those columns) inside the same shuffle; repeated rows must
     agree on ``keys`` and ``order``. ``func`` is ``sum``, ``max`` or ``min``
     (``min``/``max`` also work on structs, compared field by field).
+
+    With ``materialize`` the shuffled, de-duplicated rows are checkpointed
+    once to the shared checkpoint folder: both the block totals and the
+    final window then read them (keeping their hash partitioning) instead
+    of scanning and shuffling the input twice, and a lost executor does not
+    force the input to be read again.
     """
     if func not in ("sum", "max", "min"):
         raise ValueError(f"unsupported running aggregate {func!r}")
@@ -117,6 +126,9 @@ def running_aggregate(
     rows = df.withColumn(_BLOCK, blocks.block()).repartition(*part)
     if distinct_on:
         rows = rows.dropDuplicates([*part, *distinct_on])
+    if materialize:
+        checkpoint_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
 
     totals = rows.groupBy(*part).agg(agg(value_col).alias(_BLOCK_TOTAL))
     prefix_window = (Window.partitionBy(*keys) if keys else Window).orderBy(_BLOCK)
