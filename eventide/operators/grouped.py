@@ -18,23 +18,36 @@ from pyspark.sql import DataFrame
 
 
 def complete_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
-    """Re-chunk key-sorted batches so that no group is split across chunks."""
+    """Re-chunk key-sorted batches so that no group is split across chunks.
+
+    The still-open last group is kept as a list of pieces and concatenated
+    once when it closes, so a group spanning many batches costs linear time.
+    Keys must be non-null.
+    """
     keys = list(keys)
-    carry: pd.DataFrame | None = None
+    pending: list[pd.DataFrame] = []
     for batch in batches:
-        if carry is not None and len(carry):
-            batch = pd.concat([carry, batch], ignore_index=True)
         if batch.empty:
             continue
+        batch = batch.reset_index(drop=True)
         key_frame = batch[keys]
         changed = (key_frame != key_frame.shift()).any(axis=1).to_numpy()
+        if pending:
+            open_key = tuple(pending[-1][keys].iloc[-1])
+            changed[0] = open_key != tuple(key_frame.iloc[0])
+        else:
+            changed[0] = True
         starts = np.flatnonzero(changed)
-        last_start = int(starts[-1]) if len(starts) else 0
-        if last_start > 0:
-            yield batch.iloc[:last_start]
-        carry = batch.iloc[last_start:].reset_index(drop=True)
-    if carry is not None and len(carry):
-        yield carry
+        if len(starts) == 0:
+            pending.append(batch)
+            continue
+        last_start = int(starts[-1])
+        done = pending + ([batch.iloc[:last_start]] if last_start > 0 else [])
+        if done:
+            yield pd.concat(done, ignore_index=True)
+        pending = [batch.iloc[last_start:]]
+    if pending:
+        yield pd.concat(pending, ignore_index=True)
 
 
 def map_sorted_groups(
