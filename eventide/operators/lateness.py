@@ -35,12 +35,16 @@ LATE_ACCEPTED = "late_accepted"
 TOO_LATE = "too_late"
 
 
-def with_max_before(readings: DataFrame, blocks: SeqBlocks, carried_max: int | None = None) -> DataFrame:
+def with_max_before(
+    readings: DataFrame, blocks: SeqBlocks, carried_max: int | None = None, materialize: bool = True
+) -> DataFrame:
     """One row per arrival with ``max_before`` = largest ``ts_s`` of earlier readings.
 
     Repeated deliveries (equal ``seq``) are dropped in the same shuffle.
     ``max_before`` is null for the first reading. ``carried_max`` is the
     largest time of readings before these (earlier micro-batches of a stream).
+    ``materialize=False`` suits inputs that are already a narrow written
+    table, which is cheap to read twice.
     """
     result = running_aggregate(
         readings,
@@ -52,6 +56,7 @@ def with_max_before(readings: DataFrame, blocks: SeqBlocks, carried_max: int | N
         out="max_before",
         include_current=False,
         distinct_on=["seq"],
+        materialize=materialize,
     )
     if carried_max is not None:
         result = result.withColumn("max_before", F.greatest(F.col("max_before"), F.lit(carried_max).cast("bigint")))
@@ -104,13 +109,14 @@ def reading_status(
     window_s: int = WINDOW_S,
     lateness_s: int = ALLOWED_LATENESS_S,
     carried_max: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Every reading with its watermark, window and status.
 
     Columns: ``seq, id, ts_s, num, wm_s, window_start, window_end, status``
     plus ``start_s`` (window start in epoch seconds, kept for grouping).
     """
-    wm = with_max_before(readings, blocks, carried_max)
+    wm = with_max_before(readings, blocks, carried_max, materialize)
     wm_s = F.try_subtract(F.col("max_before"), F.lit(delay_s).cast("bigint"))
     start_s = window_start_seconds(F.col("ts_s"), window_s)
     return (

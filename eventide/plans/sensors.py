@@ -63,8 +63,8 @@ def ascending_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.ascending_watermark(readings.valid_readings(lines), _blocks(lines))
 
 
-def _status(lines: DataFrame) -> DataFrame:
-    return lateness.reading_status(readings.valid_readings(lines), _blocks(lines))
+def _status(lines: DataFrame, blocks: SeqBlocks | None = None) -> DataFrame:
+    return lateness.reading_status(readings.valid_readings(lines), blocks or _blocks(lines))
 
 
 def reading_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 def allowed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every firing: one on-time firing per window, then one per accepted late reading."""
     lines = _lines(spark, tables_dir)
-    return lateness.firings(_status(lines), _blocks(lines))
+    blocks = _blocks(lines)
+    return lateness.firings(_status(lines, blocks), blocks)
 
 
 def late_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +132,8 @@ def sensor_min_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     ).write.mode("overwrite").parquet(f"{out}/rejects")
 
     valid = parsed.where(F.col("reason").isNull()).select("seq", "id", "ts_s", "num")
-    lateness.reading_status(valid, _blocks(parsed)).write.mode("overwrite").parquet(f"{out}/status")
+    status = lateness.reading_status(valid, _blocks(parsed), materialize=False)
+    status.write.mode("overwrite").parquet(f"{out}/status")
     status = spark.read.parquet(f"{out}/status")
 
     lateness.accepted_minima(status).write.mode("overwrite").parquet(f"{out}/minima")
