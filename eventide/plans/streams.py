@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.readings import parsed_reading
-from eventide.operators import topics, tokens
+from eventide.operators import process, tokens, topics
 from eventide.session import new_run_dir
 from eventide.sinks.kv import ChangeLogStore, decimal_text
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import keyed
+from eventide.streaming import process as stream_process
 from eventide.streaming.runner import latest_per_key, run_available, write_batch
 from eventide.streaming.sensor_min import SensorMinStream
 
@@ -156,3 +157,14 @@ def sensor_min_stream(spark: SparkSession, tables_dir: str, run_dir: str | None
 
 
 RESTARTABLE_COUNT_SQL = "SELECT feed, count(DISTINCT seq) AS lines FROM sensor_lines GROUP BY feed"
+
+
+def keyed_process_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The keyed callback on a stream: readings that rise above their sensor's previous one."""
+    readings = _valid_readings(stream_table(spark, tables_dir, "sensor_lines")).withColumn(
+        "ts_ms", F.col("ts_s") * 1000
+    )
+    result = stream_process.process_keyed_stream(
+        readings, process.rise_alert, ["id"], "seq", process.RISE_SCHEMA, time_ms="ts_ms"
+    )
+    return _run_file_sink(spark, result, "keyed_process_stream", run_dir)

@@ -24,6 +24,7 @@ CASES = [
     (streams.tumbling_sum_stream, text.TUMBLING_SUM_SQL),
     (streams.restartable_count, streams.RESTARTABLE_COUNT_SQL),
     (streams.sensor_min_stream, sensors.SENSOR_MIN_JOB_SQL),
+    (streams.keyed_process_stream, sensors.KEYED_PROCESS_SQL),
 ]
 
 
@@ -135,3 +136,19 @@ def test_replayed_batch_rewrites_same_rows(spark, odd, scratch):
     job.process(batches[2], 2)
     assert normalized(job.minima().collect()) == first
     assert_same_rows(job.minima(), sensors.SENSOR_MIN_JOB_SQL, odd)
+
+
+def test_keyed_process_stream_survives_restart(spark, odd, scratch):
+    from eventide.operators import process
+    from eventide.streaming.process import process_keyed_stream
+
+    _split_table(os.path.join(odd, "sensor_lines.parquet"), scratch, "sensor_lines", 4, repeat_seq=True)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+
+    def writer():
+        readings = streams._valid_readings(stream_table(spark, scratch, "sensor_lines", max_files_per_trigger=1))
+        result = process_keyed_stream(readings, process.rise_alert, ["id"], "seq", process.RISE_SCHEMA)
+        return result.writeStream.format("parquet").option("path", out)
+
+    _stop_and_resume(writer, cp)
+    assert_same_rows(spark.read.parquet(out), sensors.KEYED_PROCESS_SQL, odd)
