@@ -137,12 +137,20 @@ def tumbling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
     return latest_per_key(spark, f"{run}/totals", ["word", "window_start", "window_end"], ["cnt"])
 
 
+def arrivals_per_feed(lines: DataFrame, delay: str = REPLAY_DEDUP_DELAY) -> DataFrame:
+    """Running count of distinct arrivals (``seq``) per feed, for update-mode output.
+
+    A repeated delivery carries its original ``arrived_at``, so it is
+    recognised while that time is within ``delay`` of the newest arrival.
+    """
+    once = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
+    return once.groupBy("feed").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def restartable_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Lines received per feed, each arrival counted once across stops and restarts."""
     run = run_dir or new_run_dir(spark, "restartable_count")
-    lines = stream_table(spark, tables_dir, "sensor_lines")
-    once = lines.withWatermark("arrived_at", REPLAY_DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
-    counts = once.groupBy("feed").agg(F.count(F.lit(1)).alias("lines"))
+    counts = arrivals_per_feed(stream_table(spark, tables_dir, "sensor_lines"))
     _run_update_totals(spark, counts, run, lambda b, i: write_batch(b, f"{run}/counts", i))
     return latest_per_key(spark, f"{run}/counts", ["feed"], ["lines"])
 

@@ -37,6 +37,12 @@ class SensorMinStream:
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
+    def _open_from(self, carried_ts: int | None) -> int | None:
+        """Earliest window start that can still accept readings after ``carried_ts``."""
+        if carried_ts is None:
+            return None
+        return carried_ts - lateness.OUT_OF_ORDER_S - self.lateness_s - self.window_s
+
     def _carried(self, batch_id: int) -> tuple[int | None, int | None]:
         """Largest event time and seq of all readings in batches before ``batch_id``."""
         try:
@@ -65,7 +71,7 @@ class SensorMinStream:
             status = self.spark.read.parquet(self._path("status")).where(F.col("batch_id") == batch_id)
             write_batch(lateness.late_side_output(status), self._path("late"), batch_id)
 
-            self._update_minima(status, batch_id)
+            self._update_minima(status, batch_id, self._open_from(carried_ts))
 
             stats = valid.agg(F.max("ts_s").alias("max_ts"), F.max("seq").alias("max_seq")).select(
                 F.greatest("max_ts", F.lit(carried_ts).cast("bigint")).alias("max_ts"),
@@ -75,13 +81,17 @@ class SensorMinStream:
         finally:
             parsed.unpersist()
 
-    def _update_minima(self, status: DataFrame, batch_id: int) -> None:
+    def _update_minima(self, status: DataFrame, batch_id: int, open_from: int | None) -> None:
         accepted = status.where(F.col("status") != lateness.TOO_LATE)
         fresh = accepted.groupBy("id", "start_s").agg(
             F.min(F.struct("num", "seq", "ts_s")).alias("best")
         )
         try:
             log = self.spark.read.parquet(self._path("minima")).where(F.col("batch_id") < batch_id)
+            if open_from is not None:
+                # Only windows that can still accept readings can change; the
+                # filter lets row-group statistics skip closed windows.
+                log = log.where(F.col("start_s") >= F.lit(open_from))
             earlier = (
                 log.join(fresh.select("id", "start_s"), ["id", "start_s"], "left_semi")
                 .groupBy("id", "start_s")

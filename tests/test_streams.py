@@ -152,3 +152,17 @@ def test_keyed_process_stream_survives_restart(spark, odd, scratch):
 
     _stop_and_resume(writer, cp)
     assert_same_rows(spark.read.parquet(out), sensors.KEYED_PROCESS_SQL, odd)
+
+
+def test_feed_counts_survive_restart_and_replays(spark, odd, scratch):
+    from eventide.streaming.runner import latest_per_key, write_batch
+
+    _split_table(os.path.join(odd, "sensor_lines.parquet"), scratch, "sensor_lines", 4, repeat_seq=True)
+    out, cp = os.path.join(scratch, "counts"), os.path.join(scratch, "cp")
+
+    def writer():
+        counts = streams.arrivals_per_feed(stream_table(spark, scratch, "sensor_lines", max_files_per_trigger=1))
+        return counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i))
+
+    _stop_and_resume(writer, cp)
+    assert_same_rows(latest_per_key(spark, out, ["feed"], ["lines"]), streams.RESTARTABLE_COUNT_SQL, odd)
