@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.operators.process import KeyedContext, ProcessFn
+from eventide.streaming.runner import require_rocksdb_state
 
 _LAST_ORDER = "__last_order__"
 
@@ -62,7 +63,11 @@ def process_keyed_stream(
     schema: str,
     time_ms: str | None = None,
 ) -> DataFrame:
-    """Run ``fn(row, ctx)`` on every row of each key of a stream; emit what it yields."""
+    """Run ``fn(row, ctx)`` on every row of each key of a stream; emit what it yields.
+
+    Switches the session to the RocksDB state store if it uses another one.
+    """
+    require_rocksdb_state(stream.sparkSession)
     out_cols = [part.strip().split(" ")[0] for part in schema.split(",")]
     processor = CallbackProcessor(fn, order, out_cols, time_ms)
     return stream.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", "None")

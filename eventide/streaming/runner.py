@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def require_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store for queries started from now on.
+
+    ``transformWithState`` keeps several state variables per key, which only
+    the RocksDB provider supports; it also serves every other stateful query.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, max_batches: int | None = None, timeout_s: int = 600) -> None:
     """Run a query over everything available now, then stop.
 
