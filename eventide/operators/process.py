@@ -3,21 +3,20 @@
 The callback sees each row of a key in arrival order together with a
 context holding the key, the row's event time and a per-key state
 dictionary, and may emit any number of output rows. Rows reach Python
-sorted by the JVM, many keys per call (``map_sorted_groups``). A generic
-callback is sequential per key, so one key's rows run in one task.
+sorted by the JVM in Arrow batches. A generic callback is sequential per
+key, so one key's rows run in one task (streamed, never held in memory
+together).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from eventide.operators.grouped import map_sorted_groups
-
 
 @dataclass
 class KeyedContext:
@@ -37,22 +36,31 @@ def process_keyed(
     schema: str,
     time_ms: str | None = None,
 ) -> DataFrame:
-    """Run ``fn(row, ctx)`` on every row of each key, in ``order``; emit what it yields."""
+    """Run ``fn(row, ctx)`` on every row of each key, in ``order``; emit what it yields.
+
+    Rows are hash-partitioned on the keys and sorted by ``(keys, order)`` in
+    the JVM, then streamed through ``mapInPandas``: the context of the current
+    key is carried from one Arrow batch to the next, so a key's rows are never
+    held in memory together.
+    """
     keys, order = list(keys), list(order)
     out_cols = [part.strip().split(" ")[0] for part in schema.split(",")]
 
-    def run(chunk: pd.DataFrame) -> pd.DataFrame:
-        out: list[dict] = []
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx: KeyedContext | None = None
-        for row in chunk.to_dict("records"):
-            key = tuple(row[k] for k in keys)
-            if ctx is None or ctx.key != key:
-                ctx = KeyedContext(key)
-            ctx.timestamp_ms = None if time_ms is None else row[time_ms]
-            out.extend(fn(row, ctx))
-        return pd.DataFrame(out, columns=out_cols)
-
-    return map_sorted_groups(df, keys, order, run, schema)
+        for batch in batches:
+            out: list[dict] = []
+            for row in batch.to_dict("records"):
+                key = tuple(row[k] for k in keys)
+                if ctx is None or ctx.key != key:
+                    ctx = KeyedContext(key)
+                ctx.timestamp_ms = None if time_ms is None else row[time_ms]
+                out.extend(fn(row, ctx))
+            if out:
+                yield pd.DataFrame(out, columns=out_cols)
+
+    placed = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return placed.mapInPandas(run, schema)
 
 
 RISE_SCHEMA = "id int, seq bigint, ts_s bigint, prev_num int, num int"

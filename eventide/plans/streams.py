@@ -84,9 +84,9 @@ def count_window_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
 def topic_source_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every record of every declared topic from the earliest offset, as text, once each."""
     records = stream_table(spark, tables_dir, "topic_records")
-    declared = [r.topic for r in read_table(spark, tables_dir, "topic_layout").select("topic").collect()]
+    declared = topics.small_side(read_table(spark, tables_dir, "topic_layout").select("topic"))
     once = (
-        records.where(F.col("topic").isin(declared))
+        records.join(declared, "topic", "left_semi")
         .withWatermark("produced_at", RECORD_DEDUP_DELAY)
         .dropDuplicatesWithinWatermark(topics.RECORD_KEY)
     )

@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.topics import small_side
+
 KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "1"}
 
 
@@ -48,7 +50,7 @@ class TopicWriter:
         if layout is not None:
             counts = layout.select(F.col("topic").alias("_t"), "part_count")
             placed = (
-                records.join(F.broadcast(counts), records["topic"] == counts["_t"], "left")
+                records.join(small_side(counts), records["topic"] == counts["_t"], "left")
                 .withColumn(
                     "part_no",
                     F.coalesce(
