@@ -43,3 +43,17 @@ def print_rows(df: DataFrame, value: Column, label: str | None = None, folder: s
         text.write.mode("overwrite").text(folder)
     else:
         text.foreachPartition(_print_partition)
+
+
+def print_stream(stream: DataFrame, value: Column, label: str | None = None):
+    """A streaming print sink: every new row's text form, on the driver's console.
+
+    Returns the ``DataStreamWriter``; start it with a checkpoint location.
+    """
+    text = stream.select(printed_form(value, F.lit(label).cast("string")).alias("value"))
+    return (
+        text.writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", str(2**31 - 1))
+        .outputMode("append")
+    )
