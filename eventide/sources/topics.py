@@ -12,14 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KAFKA_COLUMNS = [
-    F.col("topic"),
-    F.col("partition").alias("part_no"),
-    F.col("offset").alias("log_offset"),
-    F.col("key").alias("msg_key"),
-    F.col("value").alias("msg_value"),
-    F.col("timestamp").alias("produced_at"),
-]
+
+
+def _record_columns() -> list:
+    """The connector's columns renamed to topic-record columns."""
+    return [
+        F.col("topic"),
+        F.col("partition").alias("part_no"),
+        F.col("offset").alias("log_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("produced_at"),
+    ]
 
 
 def stream_topics(
@@ -38,7 +42,7 @@ def stream_topics(
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load().select(*KAFKA_COLUMNS)
+    return reader.load().select(*_record_columns())
 
 
 def read_topics(
@@ -56,5 +60,5 @@ def read_topics(
         .option("startingOffsets", starting_offsets)
         .option("endingOffsets", ending_offsets)
         .load()
-        .select(*KAFKA_COLUMNS)
+        .select(*_record_columns())
     )
