@@ -103,7 +103,7 @@ def sensor_min_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """The sensor-minimum job, end to end, with its outputs written as tables.
 
     Under ``out_dir`` (a new folder under the shared checkpoint folder when
-    not given) it writes:
+    not given; existing outputs there are never replaced) it writes:
 
     * ``parsed``: every line parsed once, narrow (the raw line is kept only
       for invalid lines); later stages read this instead of the raw table;
@@ -124,20 +124,20 @@ def sensor_min_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         F.when(F.col("reason").isNotNull(), F.col("feed")).alias("feed"),
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
-    parsed.write.mode("overwrite").parquet(f"{out}/parsed")
+    parsed.write.parquet(f"{out}/parsed")
     parsed = spark.read.parquet(f"{out}/parsed")
 
     parsed.where(F.col("reason").isNotNull()).select("seq", "feed", "line", "reason").dropDuplicates(
         ["seq"]
-    ).write.mode("overwrite").parquet(f"{out}/rejects")
+    ).write.parquet(f"{out}/rejects")
 
     valid = parsed.where(F.col("reason").isNull()).select("seq", "id", "ts_s", "num")
     status = lateness.reading_status(valid, _blocks(parsed), materialize=False)
-    status.write.mode("overwrite").parquet(f"{out}/status")
+    status.write.parquet(f"{out}/status")
     status = spark.read.parquet(f"{out}/status")
 
-    lateness.accepted_minima(status).write.mode("overwrite").parquet(f"{out}/minima")
-    lateness.late_side_output(status).write.mode("overwrite").parquet(f"{out}/late")
+    lateness.accepted_minima(status).write.parquet(f"{out}/minima")
+    lateness.late_side_output(status).write.parquet(f"{out}/late")
     return spark.read.parquet(f"{out}/minima")
 
 

@@ -56,7 +56,7 @@ def token_count_job(spark: SparkSession, tables_dir: str, print_folder: str | No
     lines = _lines(spark, tables_dir)
     out = new_run_dir(spark, "token_count_job")
     running = tokens.running_token_count(tokens.tokenize(lines), _token_blocks(lines))
-    running.select("seq", "pos", "word", "cnt").write.mode("overwrite").parquet(f"{out}/counts")
+    running.select("seq", "pos", "word", "cnt").write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
     value = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")"))
     print_rows(counts, value, label="token_count", folder=print_folder or f"{out}/printed")
@@ -262,7 +262,7 @@ def window_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or new_run_dir(spark, "window_count_job")
     lines = _lines(spark, tables_dir)
-    tokens.tokenize(lines, keep=("seq", "event_time")).write.mode("overwrite").parquet(f"{out}/tokens")
+    tokens.tokenize(lines, keep=("seq", "event_time")).write.parquet(f"{out}/tokens")
     staged = spark.read.parquet(f"{out}/tokens")
     blocks = _token_blocks(lines)
     branches = {
@@ -273,7 +273,7 @@ def window_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "subtask_count": keyed.running_count(lines, _line_blocks(lines), key="part_id", keep=["seq", "part_id"]),
     }
     for name, df in branches.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     written = [
         spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("branch")) for name in branches
     ]

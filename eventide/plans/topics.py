@@ -67,9 +67,9 @@ def topic_produce_job(spark: SparkSession, tables_dir: str, writer: TopicWriter
     """
     out = new_run_dir(spark, "topic_produce_job")
     status = _request_status(spark, tables_dir)
-    status.write.mode("overwrite").parquet(f"{out}/requests")
+    status.write.parquet(f"{out}/requests")
     status = spark.read.parquet(f"{out}/requests")
-    topics.outbox_rejects(status).write.mode("overwrite").parquet(f"{out}/rejects")
+    topics.outbox_rejects(status).write.parquet(f"{out}/rejects")
     records = topics.sink_records(topics.valid_requests(status))
     (writer or TopicWriter(path=f"{out}/log")).write(records, _t(spark, tables_dir, "topic_layout"))
     return records.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"))
@@ -223,7 +223,7 @@ def topic_consume_job(
         .drop("start")
     )
     out = topics.decode_records(read).select(*topics.RECORD_KEY, "msg_key", "msg_value", "produced_at")
-    out.write.mode("overwrite").parquet(f"{run}/read")
+    out.write.parquet(f"{run}/read")
     out = spark.read.parquet(f"{run}/read")
     print_rows(out, F.col("msg_value"), label=None, folder=f"{run}/printed")
     (

@@ -34,13 +34,14 @@ def _print_partition(rows) -> None:
 def print_rows(df: DataFrame, value: Column, label: str | None = None, folder: str | None = None) -> None:
     """Print every row's text form, ``label> value``.
 
-    With ``folder`` the text goes to files there; otherwise to the standard
+    With ``folder`` (which must not exist yet) the text goes to files there;
+    otherwise to the standard
     output of the executor that holds the row. Interleaving across tasks is
     not ordered.
     """
     text = df.select(printed_form(value, F.lit(label).cast("string")).alias("value"))
     if folder:
-        text.write.mode("overwrite").text(folder)
+        text.write.text(folder)
     else:
         text.foreachPartition(_print_partition)
 
