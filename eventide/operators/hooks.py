@@ -8,6 +8,7 @@ runs on executors over Arrow batches (``pandas_udf``, ``mapInPandas``,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,7 +16,8 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf, udtf
 
 from eventide.operators.grouped import map_sorted_groups
 from eventide.operators.ordered import SeqBlocks
@@ -32,6 +34,50 @@ def map_column(df: DataFrame, fn: Callable[[Column], Column], column: str, out:
     return df.withColumn(out, fn(F.col(column)))
 
 
+# Example one-in, one-out function in Python: the reading parser as a
+# vectorized pandas UDF. The line must be three integers, then nothing or a
+# comma and anything; [0-9] is ASCII only and \Z is the very end.
+_READING = re.compile(r"(?s)^([+-]?[0-9]+),([+-]?[0-9]+),([+-]?[0-9]+)(?:,.*)?\Z")
+_INT_RANGE = (-(2**31), 2**31 - 1)
+_BIGINT_RANGE = (-(2**63), 2**63 - 1)
+
+
+def _bounded(texts: pd.Series, bounds: tuple[int, int]) -> pd.Series:
+    def convert(text):
+        if not isinstance(text, str):
+            return None
+        value = int(text)
+        return value if bounds[0] <= value <= bounds[1] else None
+
+    return texts.map(convert)
+
+
+READING_TYPE = T.StructType(
+    [
+        T.StructField("id", T.IntegerType()),
+        T.StructField("ts_s", T.LongType()),
+        T.StructField("num", T.IntegerType()),
+    ]
+)
+
+
+@pandas_udf(READING_TYPE)
+def parse_reading_pandas(lines: pd.Series) -> pd.DataFrame:
+    """Typed reading of each line (all null when invalid), computed in pandas."""
+    parts = lines.str.extract(_READING)
+    id_ = _bounded(parts[0], _INT_RANGE)
+    ts_s = _bounded(parts[1], _BIGINT_RANGE)
+    num = _bounded(parts[2], _INT_RANGE)
+    valid = id_.notna() & ts_s.notna() & num.notna()
+    return pd.DataFrame(
+        {
+            "id": id_.where(valid).astype("Int32"),
+            "ts_s": ts_s.where(valid).astype("Int64"),
+            "num": num.where(valid).astype("Int32"),
+        }
+    )
+
+
 # ---- map with per-task setup and keyed state -----------------------------
 
 

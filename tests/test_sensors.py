@@ -120,3 +120,12 @@ def test_repeated_delivery_counts_once(spark):
     status = lateness.reading_status(readings.valid_readings(df), blocks)
     assert status.count() == 2
     assert status.where(F.col("seq") == 2).first().wm_s == -5
+
+
+def test_pandas_parser_equals_built_in(spark, odd):
+    from eventide.operators import hooks
+
+    lines = sensors._lines(spark, odd)
+    mapped = hooks.map_column(lines, hooks.parse_reading_pandas, "line", "r")
+    got = mapped.where(F.col("r.id").isNotNull()).select("seq", "r.id", "r.ts_s", "r.num").dropDuplicates(["seq"])
+    assert_same_rows(got, sensors.PARSE_READINGS_SQL, odd)
