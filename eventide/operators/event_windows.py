@@ -45,7 +45,7 @@ def total_occurrences(windows: pd.DataFrame) -> pd.DataFrame:
     It receives complete windows (every token row of each (word, window) it
     is given) and returns one row per window.
     """
-    totals = windows.groupby(WINDOW_KEYS, sort=False)["cnt"].sum().astype("int64")
+    totals = windows.groupby(WINDOW_KEYS, sort=False, dropna=False)["cnt"].sum().astype("int64")
     return totals.rename("cnt").reset_index()
 
 

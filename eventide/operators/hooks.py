@@ -108,11 +108,11 @@ class KeyCounter(RichMap):
     def map(self, batch: pd.DataFrame) -> pd.DataFrame:
         # Vectorized within the batch: a cumulative count per key, offset by
         # the counts carried from earlier batches of the same task.
-        within = batch.groupby(self.key, sort=False).cumcount() + 1
+        within = batch.groupby(self.key, sort=False, dropna=False).cumcount() + 1
         offset = batch[self.key].map(self.counts).fillna(0).astype("int64")
         out = batch[self.keep].copy()
         out["cnt"] = (within + offset).astype("int64")
-        last = out.groupby(batch[self.key], sort=False)["cnt"].max()
+        last = out.groupby(batch[self.key], sort=False, dropna=False)["cnt"].max()
         self.counts.update(last.to_dict())
         return out
 
@@ -295,13 +295,13 @@ def accumulate(df: DataFrame, acc: Accumulator, keys: Sequence[str], value: str,
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [acc.add_all(batch.groupby(keys, sort=False)[value]) for batch in batches if len(batch)]
+        parts = [acc.add_all(batch.groupby(keys, sort=False, dropna=False)[value]) for batch in batches if len(batch)]
         if parts:
-            merged = acc.merge_all(pd.concat(parts).groupby(level=list(range(len(keys))), sort=False))
+            merged = acc.merge_all(pd.concat(parts).groupby(level=list(range(len(keys))), sort=False, dropna=False))
             yield merged.rename("_acc").reset_index()
 
     def merged(chunk: pd.DataFrame) -> pd.DataFrame:
-        totals = acc.merge_all(chunk.groupby(keys, sort=False)["_acc"])
+        totals = acc.merge_all(chunk.groupby(keys, sort=False, dropna=False)["_acc"])
         return totals.map(acc.result).rename(out).reset_index()
 
     part = df.select(*keys, value).mapInPandas(partials, f"{key_schema}, _acc {acc.acc_type}")
