@@ -1,0 +1,30 @@
+"""Fixed-width ordering keys, so aggregates that pick a row stay hash aggregates.
+
+``min(struct(num, seq))`` picks the row with the lowest ``num`` (then the
+smallest ``seq``), but a struct buffer has variable width and forces Spark
+into a sort-based aggregate, which sorts every map task's input. Packing the
+two integers into one DECIMAL(38,0) gives the same order with a fixed-width
+buffer, so ``min``/``min_by`` run as a hash aggregate with a map-side
+partial step.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_KEY = "decimal(38,0)"
+
+
+def _big(value: int) -> Column:
+    return F.lit(str(value)).cast(_KEY)
+
+
+def int_then_long_key(first: Column, second: Column) -> Column:
+    """Ordering key of ``(first INT, second BIGINT)``, compared field by field.
+
+    ``(first + 2^31) * 2^64 + (second + 2^63)``: both parts are shifted to be
+    non-negative and the second fits below 2^64, so the order is exactly the
+    lexicographic order of the pair (at most 2^96, within 38 digits).
+    """
+    return (first.cast(_KEY) + _big(2**31)) * _big(2**64) + (second.cast(_KEY) + _big(2**63))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.ordering import int_then_long_key
 from eventide.functions.windows import seconds_to_timestamp, window_start_seconds
 from eventide.operators.ordered import SeqBlocks, running_aggregate
 
@@ -152,6 +153,21 @@ def _minima_columns(best: str, window_s: int) -> list[Column]:
     ]
 
 
+def lowest_per_window(rows: DataFrame) -> DataFrame:
+    """Per ``(id, start_s)``: the row with the lowest ``num``, ties to the smaller ``seq``.
+
+    The pick is a hash aggregate over a fixed-width ordering key (see
+    ``functions.ordering``): ``num`` is the minimum itself, ``seq`` and
+    ``ts_s`` are taken from the row holding the smallest key. Output column
+    ``best`` is a struct ``(num, seq, ts_s)``.
+    """
+    keyed = rows.withColumn("_order", int_then_long_key(F.col("num"), F.col("seq")))
+    best = keyed.groupBy("id", "start_s").agg(
+        F.min("num").alias("num"), F.min_by("seq", "_order").alias("seq"), F.min_by("ts_s", "_order").alias("ts_s")
+    )
+    return best.select("id", "start_s", F.struct("num", "seq", "ts_s").alias("best"))
+
+
 def window_minima(readings: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Lowest reading per sensor per window; ties go to the smaller ``seq``.
 
@@ -160,15 +176,13 @@ def window_minima(readings: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     Columns: ``id, window_start, window_end, seq, ts_s, num``.
     """
     keyed = readings.withColumn("start_s", window_start_seconds(F.col("ts_s"), window_s))
-    best = keyed.groupBy("id", "start_s").agg(F.min(_lowest()).alias("best"))
-    return best.select(*_minima_columns("best", window_s))
+    return lowest_per_window(keyed).select(*_minima_columns("best", window_s))
 
 
 def accepted_minima(status: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
     """Final result of each window: the lowest accepted (not too late) reading."""
     accepted = status.where(F.col("status") != TOO_LATE)
-    best = accepted.groupBy("id", "start_s").agg(F.min(_lowest()).alias("best"))
-    return best.select(*_minima_columns("best", window_s))
+    return lowest_per_window(accepted).select(*_minima_columns("best", window_s))
 
 
 def late_side_output(status: DataFrame) -> DataFrame:
@@ -189,12 +203,9 @@ def firings(status: DataFrame, blocks: SeqBlocks, window_s: int = WINDOW_S) -> D
     accepted = status.where(F.col("status") != TOO_LATE).select(
         "seq", "id", "ts_s", "num", "start_s", "status"
     )
-    on_time = (
-        accepted.where(F.col("status") == ON_TIME)
-        .groupBy("id", "start_s")
-        .agg(F.min(_lowest()).alias("best"))
-        .select(*_minima_columns("best", window_s)[:3], F.lit(None).cast("bigint").alias("fired_by"),
-                *_minima_columns("best", window_s)[3:])
+    columns = _minima_columns("best", window_s)
+    on_time = lowest_per_window(accepted.where(F.col("status") == ON_TIME)).select(
+        *columns[:3], F.lit(None).cast("bigint").alias("fired_by"), *columns[3:]
     )
     running = running_aggregate(
         accepted.withColumn("_cand", _lowest()),
@@ -206,9 +217,7 @@ def firings(status: DataFrame, blocks: SeqBlocks, window_s: int = WINDOW_S) -> D
         out="best",
     )
     late = running.where(F.col("status") == LATE_ACCEPTED).select(
-        *_minima_columns("best", window_s)[:3],
-        F.col("seq").alias("fired_by"),
-        *_minima_columns("best", window_s)[3:],
+        *columns[:3], F.col("seq").alias("fired_by"), *columns[3:]
     )
     return on_time.unionByName(late)
 
