@@ -204,9 +204,6 @@ def firings(status: DataFrame, blocks: SeqBlocks, window_s: int = WINDOW_S) -> D
         "seq", "id", "ts_s", "num", "start_s", "status"
     )
     columns = _minima_columns("best", window_s)
-    on_time = lowest_per_window(accepted.where(F.col("status") == ON_TIME)).select(
-        *columns[:3], F.lit(None).cast("bigint").alias("fired_by"), *columns[3:]
-    )
     running = running_aggregate(
         accepted.withColumn("_cand", _lowest()),
         "_cand",
@@ -219,6 +216,11 @@ def firings(status: DataFrame, blocks: SeqBlocks, window_s: int = WINDOW_S) -> D
     late = running.where(F.col("status") == LATE_ACCEPTED).select(
         *columns[:3], F.col("seq").alias("fired_by"), *columns[3:]
     )
+    # The on-time firing reads the same materialized rows as the late ones,
+    # so the statuses are computed once.
+    on_time = lowest_per_window(running.where(F.col("status") == ON_TIME).drop("best")).select(
+        *columns[:3], F.lit(None).cast("bigint").alias("fired_by"), *columns[3:]
+    )
     return on_time.unionByName(late)
 
 
