@@ -37,7 +37,7 @@ TOO_LATE = "too_late"
 
 
 def with_max_before(
-    readings: DataFrame, blocks: SeqBlocks, carried_max: int | None = None, materialize: bool = True
+    readings: DataFrame, blocks: SeqBlocks, carried_max: int | None = None, materialize: bool | None = None
 ) -> DataFrame:
     """One row per arrival with ``max_before`` = largest ``ts_s`` of earlier readings.
 
@@ -110,7 +110,7 @@ def reading_status(
     window_s: int = WINDOW_S,
     lateness_s: int = ALLOWED_LATENESS_S,
     carried_max: int | None = None,
-    materialize: bool = True,
+    materialize: bool | None = None,
 ) -> DataFrame:
     """Every reading with its watermark, window and status.
 
@@ -212,6 +212,7 @@ def firings(status: DataFrame, blocks: SeqBlocks, window_s: int = WINDOW_S) -> D
         blocks=blocks,
         func="min",
         out="best",
+        materialize=True,
     )
     late = running.where(F.col("status") == LATE_ACCEPTED).select(
         *columns[:3], F.col("seq").alias("fired_by"), *columns[3:]

@@ -99,7 +99,7 @@ def running_aggregate(
     out: str = "running",
     include_current: bool = True,
     distinct_on: Sequence[str] | None = None,
-    materialize: bool = True,
+    materialize: bool | None = None,
 ) -> DataFrame:
     """Add ``out`` = ``func`` of ``value`` over the same-key rows up to this one.
 
@@ -114,7 +114,11 @@ def running_aggregate(
     once to the shared checkpoint folder: both the block totals and the
     final window then read them (keeping their hash partitioning) instead
     of scanning and shuffling the input twice, and a lost executor does not
-    force the input to be read again.
+    force the input to be read again. Without it, the block totals are a
+    map-side-combined aggregate straight from the input (only one row per
+    key and block crosses the network), which suits inputs that are cheap to
+    read twice. By default rows are materialized when repeats must be
+    dropped first (``distinct_on``) and not otherwise.
     """
     if func not in ("sum", "max", "min"):
         raise ValueError(f"unsupported running aggregate {func!r}")
@@ -123,14 +127,21 @@ def running_aggregate(
     agg = _agg(func)
     value_col = F.col(value) if isinstance(value, str) else value
 
-    rows = df.withColumn(_BLOCK, blocks.block()).repartition(*part)
+    if materialize is None:
+        materialize = bool(distinct_on)
+    blocked = df.withColumn(_BLOCK, blocks.block())
+    rows = blocked.repartition(*part)
     if distinct_on:
         rows = rows.dropDuplicates([*part, *distinct_on])
     if materialize:
         checkpoint_root(rows.sparkSession)
         rows = rows.checkpoint(eager=True)
 
-    totals = rows.groupBy(*part).agg(agg(value_col).alias(_BLOCK_TOTAL))
+    # A repeat cannot change a block's max or min, only its sum, so those
+    # totals may come straight from the input.
+    needs_distinct = bool(distinct_on) and func == "sum"
+    source = rows if materialize or needs_distinct else blocked
+    totals = source.groupBy(*part).agg(agg(value_col).alias(_BLOCK_TOTAL))
     prefix_window = (Window.partitionBy(*keys) if keys else Window).orderBy(_BLOCK)
     prefix_window = prefix_window.rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(*part, agg(_BLOCK_TOTAL).over(prefix_window).alias(_BEFORE))
