@@ -3,7 +3,9 @@
 Built-in column expressions stay in the JVM and should be preferred; these
 hooks accept Python where a caller's logic cannot be written as one. Python
 runs on executors over Arrow batches (``pandas_udf``, ``mapInPandas``,
-``applyInPandas``), never row at a time and never on the driver.
+Arrow-optimized table functions), never on the driver. Functions that are
+pairwise or per-row by nature (a fold, a callback) are called row by row
+inside those batches; everything around them is vectorized.
 """
 
 from __future__ import annotations
