@@ -73,15 +73,16 @@ def write_with_client(updates: DataFrame, make_client: Callable[[], object], bat
 
     def write_partition(rows) -> None:
         client = make_client()
-        pipe = client.pipeline() if hasattr(client, "pipeline") else client
+        batched = hasattr(client, "pipeline")
+        pipe = client.pipeline() if batched else client
         pending = 0
         for row in rows:
             pipe.set(row["kv_key"], row["kv_value"])
             pending += 1
-            if pending >= batch_size and pipe is not client:
+            if batched and pending >= batch_size:
                 pipe.execute()
                 pending = 0
-        if pending and pipe is not client:
+        if batched and pending:
             pipe.execute()
 
     updates.select("kv_key", "kv_value").foreachPartition(write_partition)
