@@ -68,17 +68,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset value is an error, because a machine-local folder would
     not survive the loss of an executor.
     """
+    sc = spark.sparkContext
     root = _configured_checkpoint_dir(spark)
     if root:
+        if not sc.getCheckpointDir():
+            # Configured but not yet registered: register it so that
+            # DataFrame.checkpoint() writes there too.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="eventide-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
