@@ -13,19 +13,19 @@ def window_start_seconds(ts_s: Column, size_s: int) -> Column:
     """Start of the half-open window [start, start + size) holding ``ts_s``.
 
     ``pmod`` keeps the remainder non-negative, so times before 1970 align
-    downwards too.
+    downwards too. Null when the start is beyond BIGINT (times near its
+    lower end), instead of failing the job.
     """
-    return ts_s - F.pmod(ts_s, F.lit(size_s).cast("bigint"))
+    return F.try_subtract(ts_s, F.pmod(ts_s, F.lit(size_s).cast("bigint")))
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:
     """UTC instant ``seconds`` after the epoch; null when out of TIMESTAMP range."""
-    return F.when(
-        F.abs(seconds) <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(seconds)
-    )
+    limit = F.lit(MAX_TIMESTAMP_SECONDS).cast("bigint")
+    return F.when((seconds >= -limit) & (seconds <= limit), F.timestamp_seconds(seconds))
 
 
 def window_bounds(ts_s: Column, size_s: int) -> tuple[Column, Column]:
     """``(window_start, window_end)`` as UTC timestamps for ``ts_s``."""
     start = window_start_seconds(ts_s, size_s)
-    return seconds_to_timestamp(start), seconds_to_timestamp(start + F.lit(size_s))
+    return seconds_to_timestamp(start), seconds_to_timestamp(F.try_add(start, F.lit(size_s).cast("bigint")))

@@ -98,7 +98,7 @@ def ascending_watermark(readings: DataFrame, blocks: SeqBlocks) -> DataFrame:
 def status_of(wm_s: Column, end_s: Column, lateness_s: int) -> Column:
     return (
         F.when(wm_s.isNull() | (wm_s < end_s), F.lit(ON_TIME))
-        .when(wm_s < end_s + F.lit(lateness_s), F.lit(LATE_ACCEPTED))
+        .when(wm_s < F.try_add(end_s, F.lit(lateness_s).cast("bigint")), F.lit(LATE_ACCEPTED))
         .otherwise(F.lit(TOO_LATE))
     )
 
@@ -130,8 +130,8 @@ def reading_status(
             "num",
             "wm_s",
             seconds_to_timestamp(F.col("start_s")).alias("window_start"),
-            seconds_to_timestamp(F.col("start_s") + F.lit(window_s)).alias("window_end"),
-            status_of(F.col("wm_s"), F.col("start_s") + F.lit(window_s), lateness_s).alias("status"),
+            seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint"))).alias("window_end"),
+            status_of(F.col("wm_s"), F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint")), lateness_s).alias("status"),
             "start_s",
         )
     )
@@ -146,7 +146,7 @@ def _minima_columns(best: str, window_s: int) -> list[Column]:
     return [
         "id",
         seconds_to_timestamp(F.col("start_s")).alias("window_start"),
-        seconds_to_timestamp(F.col("start_s") + F.lit(window_s)).alias("window_end"),
+        seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint"))).alias("window_end"),
         F.col(f"{best}.seq").alias("seq"),
         F.col(f"{best}.ts_s").alias("ts_s"),
         F.col(f"{best}.num").alias("num"),
@@ -246,7 +246,7 @@ def window_all(readings: DataFrame, window_s: int = 10) -> DataFrame:
     )
     return totals.select(
         seconds_to_timestamp(F.col("start_s")).alias("window_start"),
-        seconds_to_timestamp(F.col("start_s") + F.lit(window_s)).alias("window_end"),
+        seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint"))).alias("window_end"),
         "readings",
         "num_sum",
     )

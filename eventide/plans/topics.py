@@ -114,7 +114,7 @@ def topic_sensor_window_min(spark: SparkSession, tables_dir: str, window_s: int
     return best.select(
         "id",
         seconds_to_timestamp(F.col("start_s")).alias("window_start"),
-        seconds_to_timestamp(F.col("start_s") + F.lit(window_s)).alias("window_end"),
+        seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint"))).alias("window_end"),
         F.col("b.num").alias("num"),
         F.col("b.ts_s").alias("ts_s"),
         F.col("b.part_no").alias("part_no"),

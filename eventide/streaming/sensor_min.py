@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.windows import seconds_to_timestamp
 from eventide.operators import lateness
 from eventide.operators.ordered import plan_blocks
 from eventide.operators.readings import parse_lines
@@ -111,8 +112,8 @@ class SensorMinStream:
         w = self.window_s
         return latest.select(
             "id",
-            F.timestamp_seconds("start_s").alias("window_start"),
-            F.timestamp_seconds(F.col("start_s") + F.lit(w)).alias("window_end"),
+            seconds_to_timestamp(F.col("start_s")).alias("window_start"),
+            seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(w).cast("bigint"))).alias("window_end"),
             "seq",
             "ts_s",
             "num",

@@ -129,3 +129,41 @@ def test_pandas_parser_equals_built_in(spark, odd):
     mapped = hooks.map_column(lines, hooks.parse_reading_pandas, "line", "r")
     got = mapped.where(F.col("r.id").isNotNull()).select("seq", "r.id", "r.ts_s", "r.num").dropDuplicates(["seq"])
     assert_same_rows(got, sensors.PARSE_READINGS_SQL, odd)
+
+
+def test_window_edges(spark):
+    from eventide.functions.windows import seconds_to_timestamp, window_start_seconds
+
+    rows = [(-7,), (-15,), (0,), (14,), (15,), (9_223_372_036_854_775_000,)]
+    df = spark.createDataFrame(rows, "ts long")
+    got = df.select(
+        "ts",
+        window_start_seconds(F.col("ts"), 15).alias("start"),
+        seconds_to_timestamp(F.col("ts")).isNull().alias("unrepresentable"),
+    ).collect()
+    starts = {r.ts: r.start for r in got}
+    assert starts[-7] == -15 and starts[-15] == -15 and starts[0] == 0 and starts[14] == 0 and starts[15] == 15
+    assert [r.unrepresentable for r in got] == [False] * 5 + [True]
+
+
+def test_extreme_times_do_not_fail_the_watermark(spark):
+    rows = [(1, 1, 9_223_372_036_854_775_807, 1), (2, 1, -9_223_372_036_854_775_808, 2), (3, 2, 1500, 3)]
+    df = spark.createDataFrame(rows, "seq long, id int, ts_s long, num int")
+    wm = lateness.bounded_watermark(df, plan_blocks(df, "seq")).collect()
+    assert {r.seq: r.wm_ms for r in wm}[1] is None
+    assert {r.seq: r.wm_ms for r in wm}[2] is None
+
+
+def test_extreme_times_do_not_fail_status_or_minima(spark):
+    rows = [(1, 1, 9_223_372_036_854_775_807, 1), (2, 1, -9_223_372_036_854_775_808, 2), (3, 2, 1500, 3)]
+    df = spark.createDataFrame(rows, "seq long, id int, ts_s long, num int")
+    blocks = plan_blocks(df, "seq")
+    status = lateness.reading_status(df, blocks)
+    got = {r.seq: r.status for r in status.collect()}
+    # After a reading at the largest time every later window has expired.
+    assert got == {1: "on_time", 2: "too_late", 3: "too_late"}
+    assert lateness.accepted_minima(status).count() == 1
+    assert lateness.firings(status, blocks).count() == 1
+    assert lateness.window_minima(df).count() == 3
+    timed = {r.seq: r.event_time for r in readings.assign_event_time(df).collect()}
+    assert timed[1] is None and timed[2] is None and timed[3] is not None
