@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.ordering import int_then_long_key
 from eventide.functions.windows import seconds_to_timestamp, window_start_seconds
 from eventide.operators.ordered import SeqBlocks, running_aggregate
 
@@ -156,16 +155,11 @@ def _minima_columns(best: str, window_s: int) -> list[Column]:
 def lowest_per_window(rows: DataFrame) -> DataFrame:
     """Per ``(id, start_s)``: the row with the lowest ``num``, ties to the smaller ``seq``.
 
-    The pick is a hash aggregate over a fixed-width ordering key (see
-    ``functions.ordering``): ``num`` is the minimum itself, ``seq`` and
-    ``ts_s`` are taken from the row holding the smallest key. Output column
-    ``best`` is a struct ``(num, seq, ts_s)``.
+    The minimum of ``struct(num, seq, ts_s)`` compares field by field; the
+    aggregate has a map-side partial step. Output column ``best`` is that
+    struct.
     """
-    keyed = rows.withColumn("_order", int_then_long_key(F.col("num"), F.col("seq")))
-    best = keyed.groupBy("id", "start_s").agg(
-        F.min("num").alias("num"), F.min_by("seq", "_order").alias("seq"), F.min_by("ts_s", "_order").alias("ts_s")
-    )
-    return best.select("id", "start_s", F.struct("num", "seq", "ts_s").alias("best"))
+    return rows.groupBy("id", "start_s").agg(F.min(_lowest()).alias("best"))
 
 
 def window_minima(readings: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
