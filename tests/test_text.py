@@ -103,3 +103,17 @@ def test_approx_distinct_within_bounds(spark, odd):
         assert abs(e - n) <= max(0.25 * n, 2)
         close += abs(e - n) <= max(0.10 * n, 2)
     assert close >= 0.99 * len(exact)
+
+
+def test_printed_form_has_label_in_front(spark, odd, scratch):
+    import os
+    from collections import Counter
+
+    labelled, bare = os.path.join(scratch, "labelled"), os.path.join(scratch, "bare")
+    rows = text.print_sink(spark, odd, label="lines", folder=labelled)
+    text.print_sink(spark, odd, folder=bare)
+    lines = [r.line for r in rows.collect()]
+    assert {r.label for r in rows.collect()} == {"lines"}
+    read = lambda path: Counter(r.value for r in spark.read.option("lineSep", "\n").text(path).collect())
+    assert read(labelled) == Counter(f"lines> {line}" for line in lines)
+    assert read(bare) == Counter(lines)
