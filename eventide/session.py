@@ -8,7 +8,6 @@ without the setting gets a fresh private temporary folder, as tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,17 +50,8 @@ def build_session(
     return spark
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    value = sc.getConf().get(CHECKPOINT_DIR_KEY) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    return value or None
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+    """The shared folder for checkpoints and job outputs, as a qualified path.
 
     Reads ``spark.checkpoint.dir``. When it is unset and the session runs in
     local mode, a new private temporary folder is made and registered; on a
@@ -69,28 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = _configured_checkpoint_dir(spark)
-    if root:
-        if not sc.getCheckpointDir():
-            # Configured but not yet registered: register it so that
-            # DataFrame.checkpoint() writes there too.
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="eventide-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        root = sc.getConf().get(CHECKPOINT_DIR_KEY) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
+            root = tempfile.mkdtemp(prefix="eventide-")
+        sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name for one run of ``job`` under the shared folder; writers create it."""
+    return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
