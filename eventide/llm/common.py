@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,3 +53,23 @@ def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
     if "://" not in uri:
         return pafs.LocalFileSystem(), os.path.abspath(uri)
     return pafs.FileSystem.from_uri(uri)
+
+
+def publish(files: DataFrame, folder: str) -> DataFrame:
+    """Give the files listed in ``files`` their final names and return the list, written once.
+
+    ``files`` has a ``temporary`` and a ``file`` name per row and comes from the
+    attempts that succeeded; what other attempts left is never named in it. A
+    repeated attempt finds the file moved already.
+    """
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_folder(folder)
+        for batch in batches:
+            for temporary, final in zip(batch["temporary"].to_pylist(), batch["file"].to_pylist()):
+                if store.get_file_info(f"{root}/{temporary}").type != pafs.FileType.NotFound:
+                    store.move(f"{root}/{temporary}", f"{root}/{final}")
+            yield batch
+
+    written = stage(files, "written-files")
+    return stage(written.mapInArrow(move, written.schema), "manifest").drop("temporary")
