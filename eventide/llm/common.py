@@ -17,14 +17,14 @@ from eventide.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def stage(df: DataFrame, name: str, level: int = 3) -> DataFrame:
+    """Write ``df`` to the shared folder, compressed at ``level``, and read it back.
 
     Cuts the lineage: later steps read the files, so neither a second use nor
     a lost executor computes ``df`` again.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", str(level)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ ROUNDS = 6
 SEQUENCES = "part long, position long, doc_ids array<long>, tokens int, ids binary"
 WRITTEN = "temporary string, file string, slot long, byte_offset long, sequence long, tokens int, doc_ids array<long>, crc32 long"
 READ_SLOTS = 1024
+# Sequences are stored and shuffled compressed, which takes less disk than it costs time.
+LEVEL = 9
 
 
 def _scramble(x: np.ndarray, key: int) -> np.ndarray:
@@ -96,7 +99,7 @@ def write_shards(
     empty texts hold just the end token; repeated rows are written as often as
     they come; an empty table gives no files.
     """
-    cut = stage(sequences(docs, tokenizer, length, end_id), "sequences")
+    cut = stage(sequences(docs, tokenizer, length, end_id), "sequences", LEVEL)
     parts = cut.groupBy("part").agg(F.count(F.lit(1)).alias("n"))  # one row per task
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
     numbered = cut.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
@@ -107,13 +110,18 @@ def write_shards(
     def slot_of(numbers: pa.Array) -> pa.Array:
         return pa.array(permute(numbers.to_numpy(), size, key))
 
+    @F.arrow_udf("binary")
+    def pressed(ids: pa.Array) -> pa.Array:
+        press = zstandard.ZstdCompressor(LEVEL).compress
+        return pa.array([press(i) for i in ids.to_pylist()], pa.binary())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
         store.create_dir(root, recursive=True)
-        shard, out, temporary = None, None, ""
+        shard, out, temporary, unpress = None, None, "", zstandard.ZstdDecompressor().decompress
         for batch in batches:
             slots, rows = batch["slot"].to_pylist(), []
-            for slot, ids in zip(slots, batch["ids"].to_pylist()):
+            for slot, ids in zip(slots, map(unpress, batch["ids"].to_pylist())):
                 if slot // per_file != shard:
                     if out is not None:
                         out.close()
@@ -132,7 +140,7 @@ def write_shards(
             out.close()
 
     slots = numbered.withColumn("sequence", F.col("before") + F.col("position")).withColumn("slot", slot_of("sequence"))
-    placed = slots.select("slot", "sequence", "tokens", "doc_ids", "ids").withColumn("shard", F.floor(F.col("slot") / per_file))
+    placed = slots.select("slot", "sequence", "tokens", "doc_ids", pressed("ids").alias("ids")).withColumn("shard", F.floor(F.col("slot") / per_file))
     ordered = placed.repartition(size // per_file + 1, "shard").sortWithinPartitions("slot").drop("shard")
     written = stage(ordered.mapInArrow(write, WRITTEN), "slots")
     publish(written.select("temporary", "file").distinct(), folder)
