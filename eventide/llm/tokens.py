@@ -9,6 +9,7 @@ gives for the same vocabulary; encoding from ranks is several times faster.
 from __future__ import annotations
 
 import base64
+import re
 from functools import cache
 
 import numpy as np
@@ -16,15 +17,19 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before merging: words with the space before
+# them, and white space. Only a run of white space needs the look-ahead that
+# leaves its last space to the next word; other texts split faster without it.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+SPLIT, SPLIT_RUNS = rf"{WORDS}|\s+", rf"{WORDS}|\s+(?!\S)|\s+"
+RUN = re.compile(r"\s\s")
 
 
 @cache
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=merges, special_tokens={})
 
 
 class Tokenizer:
@@ -40,4 +45,5 @@ class Tokenizer:
         """Ids as unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return np.zeros(0, np.uint32)
-        return _encoding(self._ranks.value).encode_to_numpy(text, disallowed_special=())
+        encoding = _encoding(self._ranks.value, SPLIT_RUNS if RUN.search(text) else SPLIT)
+        return np.array(encoding.encode_ordinary(text), np.uint32)

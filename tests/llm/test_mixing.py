@@ -46,10 +46,10 @@ def test_targets_and_taken_words(spark):
     mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA)).drop("row_key")
     found = mixed.collect()
     assert len(found) == len(rows)
-    by_id = {i: (s, len((t or "").replace(" ", "_").replace(" ", "_").split())) for i, t, s, _ in rows}
+    by_id = {i: (s, len((t or "").encode().split())) for i, t, s, _ in rows}
     sizes, taken, target = Counter(), Counter(), {}
     for i, t, s, _ in rows:
-        sizes[s] += len((t or "").replace(" ", "_").replace(" ", "_").split())
+        sizes[s] += len((t or "").encode().split())
     for r in found:
         assert 0 <= r.taken <= 3 * r.size
         if r.doc_id is not None:
@@ -87,7 +87,7 @@ def test_rows_of_the_mix_hold_the_words_taken(spark):
     assert rebuilt.columns == docs.columns
     words = defaultdict(int)
     for r in rebuilt.collect():
-        words[r.doc_id] += len(r.text.replace(" ", "_").replace(" ", "_").split())
+        words[r.doc_id] += len(r.text.encode().split())
     assert {k: v for k, v in taken.items() if v} == {k: v for k, v in words.items() if v}
 
 
