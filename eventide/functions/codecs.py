@@ -14,11 +14,6 @@ def decode_utf8(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-def is_valid_utf8(data: Column) -> Column:
-    """True when the bytes are well-formed UTF-8 (null for null)."""
-    return F.is_valid_utf8(data.cast("string"))
-
-
 def encode_utf8(text: Column) -> Column:
     """Text to its UTF-8 bytes; null stays null."""
     return text.cast("binary")

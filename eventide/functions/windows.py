@@ -23,9 +23,3 @@ def seconds_to_timestamp(seconds: Column) -> Column:
     """UTC instant ``seconds`` after the epoch; null when out of TIMESTAMP range."""
     limit = F.lit(MAX_TIMESTAMP_SECONDS).cast("bigint")
     return F.when((seconds >= -limit) & (seconds <= limit), F.timestamp_seconds(seconds))
-
-
-def window_bounds(ts_s: Column, size_s: int) -> tuple[Column, Column]:
-    """``(window_start, window_end)`` as UTC timestamps for ``ts_s``."""
-    start = window_start_seconds(ts_s, size_s)
-    return seconds_to_timestamp(start), seconds_to_timestamp(F.try_add(start, F.lit(size_s).cast("bigint")))

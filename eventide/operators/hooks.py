@@ -51,7 +51,8 @@ def _bounded(texts: pd.Series, bounds: tuple[int, int]) -> pd.Series:
         value = int(text)
         return value if bounds[0] <= value <= bounds[1] else None
 
-    return texts.map(convert)
+    # Built as nullable integers: a plain column with nulls would turn into floats.
+    return pd.Series(pd.array([convert(t) for t in texts], dtype="Int64"), index=texts.index)
 
 
 READING_TYPE = T.StructType(
@@ -105,17 +106,18 @@ class KeyCounter(RichMap):
         self.keep = list(keep)
 
     def open(self) -> None:
-        self.counts: dict[Any, int] = {}
+        self.last: tuple[Any, int] | None = None
 
     def map(self, batch: pd.DataFrame) -> pd.DataFrame:
-        # Vectorized within the batch: a cumulative count per key, offset by
-        # the counts carried from earlier batches of the same task.
-        within = batch.groupby(self.key, sort=False, dropna=False).cumcount() + 1
-        offset = batch[self.key].map(self.counts).fillna(0).astype("int64")
+        # Rows come sorted by key, so only the last key can go on in the next batch.
+        keys = batch[self.key]
         out = batch[self.keep].copy()
-        out["cnt"] = (within + offset).astype("int64")
-        last = out.groupby(batch[self.key], sort=False, dropna=False)["cnt"].max()
-        self.counts.update(last.to_dict())
+        out["cnt"] = (batch.groupby(self.key, sort=False, dropna=False).cumcount() + 1).astype("int64")
+        if self.last is not None and len(batch):
+            key, count = self.last
+            out.loc[keys.isna() if pd.isna(key) else keys == key, "cnt"] += count
+        if len(batch):
+            self.last = (keys.iloc[-1], int(out["cnt"].iloc[-1]))
         return out
 
 

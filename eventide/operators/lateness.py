@@ -95,9 +95,11 @@ def ascending_watermark(readings: DataFrame, blocks: SeqBlocks) -> DataFrame:
 
 
 def status_of(wm_s: Column, end_s: Column, lateness_s: int) -> Column:
+    # An end beyond BIGINT is null here and lies after any watermark.
+    closes = F.try_add(end_s, F.lit(lateness_s).cast("bigint"))
     return (
-        F.when(wm_s.isNull() | (wm_s < end_s), F.lit(ON_TIME))
-        .when(wm_s < F.try_add(end_s, F.lit(lateness_s).cast("bigint")), F.lit(LATE_ACCEPTED))
+        F.when(wm_s.isNull() | end_s.isNull() | (wm_s < end_s), F.lit(ON_TIME))
+        .when(closes.isNull() | (wm_s < closes), F.lit(LATE_ACCEPTED))
         .otherwise(F.lit(TOO_LATE))
     )
 

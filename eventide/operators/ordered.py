@@ -13,7 +13,7 @@ Here arrival order is cut into contiguous *blocks* of ``seq``:
    many tasks as it has blocks;
 2. each ``(key, block)`` gets its total (a map-side-combined aggregate);
 3. a per-key prefix over block totals gives what came before each block;
-   a key has at most ``max_blocks`` blocks, so that window is bounded;
+   a key has little over ``max_blocks`` blocks, so that window is bounded;
 4. rows are joined back to their block's prefix (co-partitioned with step 1)
    and finish with a window inside the block.
 
@@ -43,16 +43,27 @@ _BLOCK_TOTAL = "_block_total"
 _BEFORE = "_before_block"
 
 
+# Where the order column is cut first. The outer cuts part off a few extreme
+# values, which would otherwise stretch the blocks over an empty range.
+CUTS = (0.0001, 0.001, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999, 0.9999)
+
+
 @dataclass(frozen=True)
 class SeqBlocks:
-    """Contiguous ranges of an integer order column: block = (col - base) div span."""
+    """Contiguous ranges of an integer order column, in pieces ``(low, first block, span)``.
+
+    In a piece, block = first block + (column - low) div span.
+    """
 
     column: str
-    base: int
-    span: int
+    pieces: tuple[tuple[int, int, int], ...]
 
     def block(self) -> Column:
-        return F.expr(f"(`{self.column}` - ({self.base}L)) div {self.span}L")
+        cases = [f"{first}L + (`{self.column}` - ({low}L)) div {span}L" for low, first, span in self.pieces]
+        whens = " ".join(
+            f"WHEN `{self.column}` < {nxt[0]}L THEN {case}" for case, nxt in zip(cases, self.pieces[1:])
+        )
+        return F.expr(f"CASE {whens} ELSE {cases[-1]} END" if whens else cases[-1])
 
 
 def plan_blocks(
@@ -61,19 +72,30 @@ def plan_blocks(
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
     max_blocks: int = DEFAULT_MAX_BLOCKS,
 ) -> SeqBlocks:
-    """Choose blocks for ``df`` from one aggregate pass over ``column``.
+    """Choose blocks of similar row counts for ``df`` from one aggregate pass over ``column``.
 
-    Only the minimum, maximum and count of one column reach the driver.
+    Quantiles cut the column into pieces, and each piece has as many blocks as
+    its rows need (one at least). Only these few numbers reach the driver.
     """
     row = df.select(
-        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")
+        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n"),
+        F.percentile_approx(column, list(CUTS), 100_000).alias("cuts"),
     ).first()
     if row is None or row["lo"] is None:
-        return SeqBlocks(column, 0, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    n_blocks = max(1, min(max_blocks, math.ceil(n / max(1, rows_per_block))))
-    span = max(1, math.ceil((hi - lo + 1) / n_blocks))
-    return SeqBlocks(column, lo, span)
+        return SeqBlocks(column, ((0, 0, 1),))
+    target = max(rows_per_block, row["n"] / max_blocks, 1)
+    ends = {int(row["hi"]) + 1: 1.0}
+    for share, cut in sorted(zip(CUTS, row["cuts"]), reverse=True):
+        if cut > row["lo"]:
+            ends[int(cut)] = share
+    pieces, low, before, first = [], int(row["lo"]), 0.0, 0
+    for end, share in sorted(ends.items()):
+        count = max(1, math.ceil((share - before) * row["n"] / target))
+        span = max(1, math.ceil((end - low) / count))
+        pieces.append((low, first, span))
+        first += math.ceil((end - low) / span)
+        low, before = end, share
+    return SeqBlocks(column, tuple(pieces))
 
 
 def _agg(func: str):
@@ -146,7 +168,7 @@ def running_aggregate(
     prefix_window = prefix_window.rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(*part, agg(_BLOCK_TOTAL).over(prefix_window).alias(_BEFORE))
     if not keys:
-        # One row per block, at most max_blocks rows: a proven bound.
+        # One row per block, about max_blocks rows: a proven bound.
         prior = F.broadcast(prior)
 
     row_window = (

@@ -24,16 +24,6 @@ PINNED = "pinned"
 BY_KEY = "key"
 SPREAD = "spread"
 
-# Largest lookup table (rows) that is broadcast to every task; above it the
-# join shuffles like any other.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it small, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record position."""
     return records.dropDuplicates(RECORD_KEY)
@@ -65,7 +55,7 @@ def request_status(outbox: DataFrame, layout: DataFrame) -> DataFrame:
     partition count.
     """
     requests = outbox.dropDuplicates(["request_id"])
-    topics = small_side(layout.select(F.col("topic").alias("_topic"), "part_count"))
+    topics = layout.select(F.col("topic").alias("_topic"), "part_count")
     joined = requests.join(topics, requests["topic"] == topics["_topic"], "left")
     reason = F.when(F.col("_topic").isNull(), F.lit(UNKNOWN_TOPIC)).when(
         F.col("part_no").isNotNull() & ((F.col("part_no") < 0) | (F.col("part_no") >= F.col("part_count"))),

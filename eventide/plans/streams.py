@@ -24,19 +24,15 @@ from eventide.streaming import process as stream_process
 from eventide.streaming.runner import latest_per_key, run_available, write_batch
 from eventide.streaming.sensor_min import SensorMinStream
 
-# Event-time disorder a streaming window keeps state for. Text lines are at
-# most minutes out of order, so no line is dropped for lateness.
-WINDOW_STATE_DELAY = "1 hour"
-# Repeated deliveries of sensor lines carry their original arrival time;
-# state that recognises them is kept this long.
-REPLAY_DEDUP_DELAY = "1 hour"
-# Topic records are produced at most an hour late.
-RECORD_DEDUP_DELAY = "2 hours"
+# No query here sets a watermark: Spark drops rows older than one, and files
+# may land in any order. State therefore grows with the distinct keys, which
+# RocksDB keeps on disk.
 
 
 def _valid_readings(stream: DataFrame) -> DataFrame:
     parsed = stream.select("seq", parsed_reading(F.col("line")).alias("r")).where(F.col("r.reason").isNull())
-    return parsed.select("seq", "r.id", "r.ts_s", "r.num")
+    # Repeats go here, so that the keyed operators can tell a row out of order from one.
+    return parsed.select("seq", "r.id", "r.ts_s", "r.num").dropDuplicates(["seq"])
 
 
 def _run_file_sink(spark: SparkSession, result: DataFrame, job: str, run_dir: str | None = None) -> DataFrame:
@@ -84,21 +80,17 @@ def count_window_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
 def topic_source_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every record of every declared topic from the earliest offset, as text, once each."""
     records = stream_table(spark, tables_dir, "topic_records")
-    declared = topics.small_side(read_table(spark, tables_dir, "topic_layout").select("topic"))
-    once = (
-        records.join(declared, "topic", "left_semi")
-        .withWatermark("produced_at", RECORD_DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(topics.RECORD_KEY)
-    )
+    declared = read_table(spark, tables_dir, "topic_layout").select("topic")
+    once = records.join(declared, "topic", "left_semi").dropDuplicates(topics.RECORD_KEY)
     result = topics.decode_records(once).select(*topics.RECORD_KEY, "msg_key", "msg_value", "produced_at")
     return _run_file_sink(spark, result, "topic_source_stream", run_dir)
 
 
-def _run_update_totals(spark: SparkSession, totals: DataFrame, run: str, handle) -> None:
+def _run_update_totals(spark: SparkSession, totals: DataFrame, run: str, handle, max_batches: int | None = None) -> None:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, batch_id)
 
-    run_available(totals.writeStream.outputMode("update").foreachBatch(each_batch), f"{run}/checkpoint")
+    run_available(totals.writeStream.outputMode("update").foreachBatch(each_batch), f"{run}/checkpoint", max_batches)
 
 
 def token_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -128,7 +120,7 @@ def tumbling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
     """Per word and 10 s event-time window, totals updated per micro-batch."""
     run = run_dir or new_run_dir(spark, "tumbling_sum_stream")
     lines = stream_table(spark, tables_dir, "text_lines").where(F.col("event_time").isNotNull())
-    words = tokens.tokenize(lines, keep=("seq", "event_time")).withWatermark("event_time", WINDOW_STATE_DELAY)
+    words = tokens.tokenize(lines, keep=("seq", "event_time"))
     win = F.window("event_time", "10 seconds")
     totals = words.groupBy("word", win.alias("w")).agg(F.count(F.lit(1)).alias("cnt")).select(
         "word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"
@@ -137,21 +129,18 @@ def tumbling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
     return latest_per_key(spark, f"{run}/totals", ["word", "window_start", "window_end"], ["cnt"])
 
 
-def arrivals_per_feed(lines: DataFrame, delay: str = REPLAY_DEDUP_DELAY) -> DataFrame:
-    """Running count of distinct arrivals (``seq``) per feed, for update-mode output.
-
-    A repeated delivery carries its original ``arrived_at``, so it is
-    recognised while that time is within ``delay`` of the newest arrival.
-    """
-    once = lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def arrivals_per_feed(lines: DataFrame) -> DataFrame:
+    """Running count of distinct arrivals (``seq``) per feed, for update-mode output."""
+    once = lines.select("seq", "feed").dropDuplicates(["seq"])
     return once.groupBy("feed").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def restartable_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Lines received per feed, each arrival counted once across stops and restarts."""
+    """Lines received per feed, each arrival counted once: stops after a micro-batch and resumes."""
     run = run_dir or new_run_dir(spark, "restartable_count")
-    counts = arrivals_per_feed(stream_table(spark, tables_dir, "sensor_lines"))
-    _run_update_totals(spark, counts, run, lambda b, i: write_batch(b, f"{run}/counts", i))
+    for batches in (1, None):
+        counts = arrivals_per_feed(stream_table(spark, tables_dir, "sensor_lines"))
+        _run_update_totals(spark, counts, run, lambda b, i: write_batch(b, f"{run}/counts", i), batches)
     return latest_per_key(spark, f"{run}/counts", ["feed"], ["lines"])
 
 

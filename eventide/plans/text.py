@@ -49,8 +49,8 @@ def token_count_job(spark: SparkSession, tables_dir: str, print_folder: str | No
     """Running count per token: every occurrence with its word's total so far.
 
     The counts are written once as a table under the shared folder and each
-    one is printed as ``token_count> (word,cnt)`` from that table (as text
-    files in ``print_folder``, by default beside the table). Returns the
+    one is printed as ``token_count> (word,cnt)`` from that table: to the
+    console, or as text files in ``print_folder``. Returns the
     written counts.
     """
     lines = _lines(spark, tables_dir)
@@ -59,7 +59,7 @@ def token_count_job(spark: SparkSession, tables_dir: str, print_folder: str | No
     running.select("seq", "pos", "word", "cnt").write.parquet(f"{out}/counts")
     counts = spark.read.parquet(f"{out}/counts")
     value = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")"))
-    print_rows(counts, value, label="token_count", folder=print_folder or f"{out}/printed")
+    print_rows(counts, value, label="token_count", folder=print_folder)
     return counts
 
 
@@ -175,7 +175,7 @@ def broadcast(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
 def print_sink(spark: SparkSession, tables_dir: str, label: str | None = None, folder: str | None = None) -> DataFrame:
     """Print every line as ``label> line`` (or the line alone); return what was printed."""
     rows = with_label(_lines(spark, tables_dir).select("seq", "line"), label).select("seq", "label", "line")
-    print_rows(rows, F.col("line"), label=label, folder=folder or f"{new_run_dir(spark, 'print_sink')}/printed")
+    print_rows(rows, F.col("line"), label=label, folder=folder)
     return rows
 
 

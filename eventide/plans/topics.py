@@ -144,7 +144,7 @@ def topic_token_upsert(spark: SparkSession, tables_dir: str, log_path: str | Non
 
 def _reader_status(spark: SparkSession, tables_dir: str, positions: DataFrame, records: DataFrame) -> DataFrame:
     """Per (group, topic, partition) commit: start, unread count and position after reading."""
-    layout = topics.small_side(_t(spark, tables_dir, "topic_layout").select(F.col("topic").alias("_t"), "part_count"))
+    layout = _t(spark, tables_dir, "topic_layout").select(F.col("topic").alias("_t"), "part_count")
     commits = topics.current_commits(positions)
     declared = commits.join(layout, (commits["topic"] == layout["_t"]) & (commits["part_no"] < layout["part_count"]))
     extent = topics.partition_extent(records)
@@ -155,7 +155,7 @@ def _reader_status(spark: SparkSession, tables_dir: str, positions: DataFrame, r
         topics.resume_start(F.col("commit_offset"), F.col("first_offset"), F.col("end_offset")).alias("start_offset"),
         F.coalesce(F.col("end_offset"), F.lit(0).cast("bigint")).alias("end_offset"),
     )
-    starts = topics.small_side(readers.select("group_id", "topic", "part_no", "start_offset"))
+    starts = readers.select("group_id", "topic", "part_no", "start_offset")
     unread = (
         records.join(starts, ["topic", "part_no"])
         .where(F.col("log_offset") >= F.col("start_offset"))
@@ -172,10 +172,20 @@ def _reader_status(spark: SparkSession, tables_dir: str, positions: DataFrame, r
     )
 
 
-def topic_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every named reader and partition: resume point, unread count, position after."""
+def topic_resume(spark: SparkSession, tables_dir: str, commit_log: str | None = None) -> DataFrame:
+    """For every named reader and partition: resume point, unread count, position after.
+
+    The positions after are appended to ``commit_log`` (by default in the run's
+    own folder) once the result has been written.
+    """
+    run = new_run_dir(spark, "topic_resume")
     records = topics.distinct_records(_t(spark, tables_dir, "topic_records").select(*topics.RECORD_KEY))
-    return _reader_status(spark, tables_dir, _t(spark, tables_dir, "reader_positions"), records)
+    status = _reader_status(spark, tables_dir, _t(spark, tables_dir, "reader_positions"), records)
+    status.write.parquet(f"{run}/status")
+    status = spark.read.schema(status.schema).parquet(f"{run}/status")
+    positions = status.select("group_id", "topic", "part_no", "next_offset", F.current_timestamp().alias("committed_at"))
+    positions.write.mode("append").parquet(commit_log or f"{run}/commits")
+    return status
 
 
 def topic_consume_job(
@@ -218,14 +228,14 @@ def topic_consume_job(
         )
     )
     read = (
-        records.join(topics.small_side(starts), ["topic", "part_no"])
+        records.join(starts, ["topic", "part_no"])
         .where(F.col("log_offset") >= F.col("start"))
         .drop("start")
     )
     out = topics.decode_records(read).select(*topics.RECORD_KEY, "msg_key", "msg_value", "produced_at")
     out.write.parquet(f"{run}/read")
     out = spark.read.parquet(f"{run}/read")
-    print_rows(out, F.col("msg_value"), label=None, folder=f"{run}/printed")
+    print_rows(out, F.col("msg_value"), label=None)
     (
         out.groupBy("topic", "part_no")
         .agg((F.max("log_offset") + 1).alias("next_offset"))

@@ -35,13 +35,17 @@ BASE_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "eventide",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create or get a session with the settings the jobs expect."""
+    """Create or get a session with the settings the jobs expect.
+
+    The number of shuffle partitions stays as the cluster has it unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(BASE_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

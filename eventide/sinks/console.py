@@ -9,7 +9,9 @@ output or, for jobs whose output must be kept, as text files in a folder
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ def with_label(df: DataFrame, label: str | None) -> DataFrame:
     return df.withColumn("label", F.lit(label).cast("string"))
 
 
-def _print_partition(rows) -> None:
-    out = sys.stdout
-    for row in rows:
-        out.write(f"{row[0]}\n")
-    out.flush()
+def _print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sys.stdout.write("".join(f"{text}\n" for text in batch[0].to_pylist()))
+        sys.stdout.flush()
+        yield batch.slice(0, 0)
 
 
 def print_rows(df: DataFrame, value: Column, label: str | None = None, folder: str | None = None) -> None:
@@ -43,7 +45,7 @@ def print_rows(df: DataFrame, value: Column, label: str | None = None, folder: s
     if folder:
         text.write.text(folder)
     else:
-        text.foreachPartition(_print_partition)
+        text.mapInArrow(_print_batches, text.schema).write.format("noop").mode("overwrite").save()
 
 
 def print_stream(stream: DataFrame, value: Column, label: str | None = None):

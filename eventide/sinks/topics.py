@@ -11,18 +11,32 @@ Placement when a record has no pinned partition: Kafka's producer hashes the
 key or spreads keyless records itself, so ``partition`` is left null. The
 file log assigns a partition the same way in spirit: a hash of the key modulo
 the topic's partition count keeps a key's records together, and keyless
-records are spread by a hash of the whole record. (Spark's hash is not
-Kafka's; only the grouping by key carries over.)
+records are spread evenly. (Spark's hash is not Kafka's; only the grouping by key carries
+over.) A caller's ``partitioner`` decides instead where one is given.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.topics import small_side
+# Partition of a record from its key, its value and the topic's partition count.
+Partitioner = Callable[[Column, Column, Column], Column]
+
+
+def spread_by_key(key: Column, value: Column, count: Column) -> Column:
+    """Equal keys together, records without a key in turn over all partitions."""
+    turn = F.pmod(F.monotonically_increasing_id(), count).cast("int")
+    return F.when(key.isNotNull(), F.pmod(F.hash(key), count)).otherwise(turn)
+
+
+def first_partition(key: Column, value: Column, count: Column) -> Column:
+    """Example of a caller's partitioner: every record in partition 0."""
+    return F.lit(0)
+
 
 KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "1"}
 
@@ -32,11 +46,20 @@ class TopicWriter:
     format: str = "parquet"
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    partitioner: Partitioner | None = None
+
+    def _place(self, records: DataFrame, layout: DataFrame) -> DataFrame:
+        """Give every record without a pinned partition the one that the partitioner names."""
+        counts = layout.select(F.col("topic").alias("_t"), "part_count")
+        choose = self.partitioner or spread_by_key
+        part = F.coalesce("part_no", choose(F.col("msg_key"), F.col("msg_value"), F.col("part_count")))
+        return records.join(counts, records["topic"] == counts["_t"], "left").withColumn("part_no", part).drop("_t", "part_count")
 
     def write(self, records: DataFrame, layout: DataFrame | None = None) -> None:
         """Write ``records`` once; raises if the write fails."""
         if self.format == "kafka":
-            out = records.select(
+            placed = records if self.partitioner is None or layout is None else self._place(records, layout)
+            out = placed.select(
                 "topic",
                 F.col("part_no").alias("partition"),
                 F.col("msg_key").alias("key"),
@@ -46,21 +69,7 @@ class TopicWriter:
             return
         if self.path is None:
             raise ValueError("a file topic log needs a path")
-        placed = records
-        if layout is not None:
-            counts = layout.select(F.col("topic").alias("_t"), "part_count")
-            placed = (
-                records.join(small_side(counts), records["topic"] == counts["_t"], "left")
-                .withColumn(
-                    "part_no",
-                    F.coalesce(
-                        F.col("part_no"),
-                        F.pmod(F.hash(F.col("msg_key")), F.col("part_count")),
-                        F.pmod(F.xxhash64("topic", "msg_value"), F.col("part_count")).cast("int"),
-                    ),
-                )
-                .drop("_t", "part_count")
-            )
+        placed = records if layout is None else self._place(records, layout)
         placed.write.format(self.format).options(**self.options).mode("append").partitionBy("topic").save(
             self.path
         )

@@ -7,10 +7,9 @@ the checkpoint with the source offsets, so a restarted query resumes with
 exactly the counts it had committed. Counters never expire.
 
 Each key's rows of one micro-batch are sorted by arrival order before they
-are applied. Arrival order across batches must follow the order columns;
-under that premise a repeated delivery (equal order value) is recognised
-from the key's last applied order value and skipped, also when it comes in a
-later batch or after a restart.
+are applied. Across batches a key's rows must come in that order: a row that
+comes after a later one stops the query with ``OutOfOrderError``, since its
+total could no longer be right. Repeated deliveries have to be removed before.
 """
 
 from __future__ import annotations
@@ -22,8 +21,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+
+class OutOfOrderError(ValueError):
+    """A key's row arrived after one that follows it."""
+
+
+def _in_order(first: int, last: int | None, key_values: tuple) -> None:
+    if last is not None and first <= last:
+        raise OutOfOrderError(f"row {first} of key {key_values} arrived after row {last}; land files in arrival order")
+
+
 RUNNING_STATE = "total long, last_order long"
-WINDOW_STATE = "seen long"
+WINDOW_STATE = "seen long, last_order long"
 
 
 def running_total_stream(
@@ -35,20 +44,13 @@ def running_total_stream(
     keep: Sequence[str] = (),
     output_schema: str = "",
 ) -> DataFrame:
-    """Each row with ``out`` = its key's total of ``value`` (or count of rows) so far.
-
-    Repeated deliveries of an ``order`` value are applied once.
-    """
+    """Each row with ``out`` = its key's total of ``value`` (or count of rows) so far."""
     cols = list(dict.fromkeys([*keep, out]))
 
     def apply(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total, last = state.get if state.exists else (0, None)
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        rows = rows.drop_duplicates(subset=[order])
-        if last is not None:
-            rows = rows[rows[order] > last]
-        if rows.empty:
-            return
+        _in_order(int(rows[order].iloc[0]), last, key_values)
         step = rows[value].astype("int64") if value else pd.Series(np.ones(len(rows), dtype="int64"), index=rows.index)
         rows = rows.assign(**{out: total + step.cumsum()})
         state.update((int(rows[out].iloc[-1]), int(rows[order].iloc[-1])))
@@ -70,10 +72,11 @@ def count_window_stream(tokens: DataFrame, size: int = 10) -> DataFrame:
     """
 
     def apply(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (seen,) = state.get if state.exists else (0,)
+        seen, last = state.get if state.exists else (0, None)
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+        _in_order(int(rows["seq"].iloc[0]), last, key_values)
         n = seen + np.arange(1, len(rows) + 1, dtype="int64")
-        state.update((int(seen + len(rows)),))
+        state.update((int(seen + len(rows)), int(rows["seq"].iloc[-1])))
         full = rows[n % size == 0]
         if full.empty:
             return

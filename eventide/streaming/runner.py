@@ -23,40 +23,33 @@ def require_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, max_batches: int | None = None, timeout_s: int = 600) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str, max_batches: int | None = None, timeout_s: float | None = None) -> None:
     """Run a query over everything available now, then stop.
 
-    With ``max_batches`` the query is stopped after that many non-empty
-    micro-batches instead, as a stop midway would; running it again with the
-    same ``checkpoint`` resumes where it stopped.
+    With ``max_batches`` the query is stopped once that many micro-batches with
+    rows are done, or at the end of the input; running it again with the same
+    ``checkpoint`` resumes where it stopped. Only with ``timeout_s`` does a
+    query that takes longer fail.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if max_batches is None:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(timeout_s)
-        if query.isActive:
-            query.stop()
-            raise TimeoutError(f"stream did not finish within {timeout_s}s")
-        if query.exception():
-            raise query.exception()
-        return
-    query = writer.trigger(processingTime="0 seconds").start()
-    deadline = time.time() + timeout_s
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    deadline = None if timeout_s is None else time.time() + timeout_s
     try:
-        while time.time() < deadline:
-            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= max_batches or query.exception() or not query.isActive:
+        while not query.awaitTermination(0.2):
+            if max_batches is not None and sum(p.get("numInputRows", 0) > 0 for p in query.recentProgress) >= max_batches:
                 break
-            time.sleep(0.2)
+            if deadline is not None and time.time() > deadline:
+                raise TimeoutError(f"stream did not finish within {timeout_s}s")
     finally:
         query.stop()
-    if query.exception():
-        raise query.exception()
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], value_cols: list[str]) -> DataFrame:
     """From a change log partitioned by ``batch_id``: each key's values in its latest batch."""
-    log = spark.read.parquet(path)
+    return latest_of(spark.read.parquet(path), keys, value_cols)
+
+
+def latest_of(log: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
+    """The same from a log that has been read already."""
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_latest"))
     return latest.select(*keys, *(F.col(f"_latest.{c}").alias(c) for c in value_cols))
 

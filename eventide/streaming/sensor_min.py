@@ -20,12 +20,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.windows import seconds_to_timestamp
 from eventide.operators import lateness
 from eventide.operators.ordered import plan_blocks
 from eventide.operators.readings import parse_lines
-from eventide.streaming.runner import latest_per_key, write_batch
+from eventide.streaming.runner import latest_of, write_batch
+
+MINIMA = T.StructType(
+    [
+        T.StructField("id", T.IntegerType()),
+        T.StructField("start_s", T.LongType()),
+        T.StructField("num", T.IntegerType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts_s", T.LongType()),
+    ]
+)
 
 
 class SensorMinStream:
@@ -38,6 +49,10 @@ class SensorMinStream:
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
+    def _log(self, name: str, schema: T.StructType) -> DataFrame:
+        """All batches of an output; its columns are declared, since a batch may have no rows."""
+        return self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self._path(name))
+
     def _open_from(self, carried_ts: int | None) -> int | None:
         """Earliest window start that can still accept readings after ``carried_ts``."""
         if carried_ts is None:
@@ -69,12 +84,14 @@ class SensorMinStream:
             valid = parsed.where(F.col("reason").isNull()).select("seq", "id", "ts_s", "num")
             status = lateness.reading_status(valid, plan_blocks(valid, "seq"), carried_max=carried_ts)
             write_batch(status, self._path("status"), batch_id)
-            status = self.spark.read.parquet(self._path("status")).where(F.col("batch_id") == batch_id)
+            status = self._log("status", status.schema).where(F.col("batch_id") == batch_id)
             write_batch(lateness.late_side_output(status), self._path("late"), batch_id)
 
             self._update_minima(status, batch_id, self._open_from(carried_ts))
 
-            stats = valid.agg(F.max("ts_s").alias("max_ts"), F.max("seq").alias("max_seq")).select(
+            # Rejected lines count for seq too, so that their repeats are recognised.
+            read_ts = F.max(F.when(F.col("reason").isNull(), F.col("ts_s")))
+            stats = parsed.agg(read_ts.alias("max_ts"), F.max("seq").alias("max_seq")).select(
                 F.greatest("max_ts", F.lit(carried_ts).cast("bigint")).alias("max_ts"),
                 F.greatest("max_seq", F.lit(carried_seq).cast("bigint")).alias("max_seq"),
             )
@@ -88,7 +105,7 @@ class SensorMinStream:
             F.min(F.struct("num", "seq", "ts_s")).alias("best")
         )
         try:
-            log = self.spark.read.parquet(self._path("minima")).where(F.col("batch_id") < batch_id)
+            log = self._log("minima", MINIMA).where(F.col("batch_id") < batch_id)
             if open_from is not None:
                 # Only windows that can still accept readings can change; the
                 # filter lets row-group statistics skip closed windows.
@@ -108,7 +125,7 @@ class SensorMinStream:
 
     def minima(self) -> DataFrame:
         """Current minimum of every window: ``id, window_start, window_end, seq, ts_s, num``."""
-        latest = latest_per_key(self.spark, self._path("minima"), ["id", "start_s"], ["num", "seq", "ts_s"])
+        latest = latest_of(self._log("minima", MINIMA), ["id", "start_s"], ["num", "seq", "ts_s"])
         w = self.window_s
         return latest.select(
             "id",

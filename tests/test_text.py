@@ -54,16 +54,16 @@ def test_token_rules(spark):
 
 
 def test_sample_line_counts(spark):
-    line = "oak|4040|elm|oak|oak|fir|山|fir|fir|河流|河流|河流|森林"
+    line = "ash|7|ash|birch|月|7|ash|larch|月|ash|rowan"
     df = spark.createDataFrame([(1, line)], "seq long, line string")
     toks = tokens.tokenize(df)
     blocks = plan_blocks(df, "seq")
     running = [r.cnt for r in tokens.running_token_count(toks, blocks).orderBy("pos").collect()]
-    assert running == [1, 1, 1, 2, 3, 1, 1, 2, 3, 1, 2, 3, 1]
+    assert running == [1, 1, 2, 1, 1, 2, 3, 1, 2, 4, 1]
     totals = {r.word: r.cnt for r in tokens.word_count(toks).collect()}
-    assert totals["oak"] == totals["fir"] == totals["河流"] == 3 and len(totals) == 7
+    assert totals == {"ash": 4, "7": 2, "月": 2, "birch": 1, "larch": 1, "rowan": 1}
     assert tokens.count_window(toks, blocks, 10).count() == 0
-    assert [r.cnt for r in tokens.count_window(toks, blocks, 2).collect()] == [2, 2, 2]
+    assert [r.cnt for r in tokens.count_window(toks, blocks, 2).collect()] == [2, 2, 2, 2]
 
 
 def test_running_count_independent_of_blocks(spark):
