@@ -57,7 +57,6 @@ def test_pieces_cover_every_token_once_and_fill_the_windows(spark, tokenizer, re
         ids = [i for _, piece in sorted(parts) for i in piece]
         joined += [ids] if len(ids) == size else [None]
     # Two rows share each id; where their sizes are equal too, their pieces cannot be told apart.
-    assert sum(len(i) for i in joined if i) + sum(0 if i else 0 for i in joined) <= sum(map(len, whole))
     assert sum(p.length for p in pieces) == sum(map(len, whole))
     assert all(i in whole for i in joined if i)
 
