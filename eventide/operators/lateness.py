@@ -94,12 +94,15 @@ def ascending_watermark(readings: DataFrame, blocks: SeqBlocks) -> DataFrame:
     )
 
 
+def _later(seconds: Column, by: int) -> Column:
+    """``seconds`` + ``by``, at most the largest BIGINT."""
+    return F.coalesce(F.try_add(seconds, F.lit(by).cast("bigint")), F.when(seconds.isNotNull(), F.lit(2**63 - 1)))
+
+
 def status_of(wm_s: Column, end_s: Column, lateness_s: int) -> Column:
-    # An end beyond BIGINT is null here and lies after any watermark.
-    closes = F.try_add(end_s, F.lit(lateness_s).cast("bigint"))
     return (
-        F.when(wm_s.isNull() | end_s.isNull() | (wm_s < end_s), F.lit(ON_TIME))
-        .when(closes.isNull() | (wm_s < closes), F.lit(LATE_ACCEPTED))
+        F.when(wm_s.isNull() | (wm_s < end_s), F.lit(ON_TIME))
+        .when(wm_s < _later(end_s, lateness_s), F.lit(LATE_ACCEPTED))
         .otherwise(F.lit(TOO_LATE))
     )
 
@@ -132,7 +135,7 @@ def reading_status(
             "wm_s",
             seconds_to_timestamp(F.col("start_s")).alias("window_start"),
             seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint"))).alias("window_end"),
-            status_of(F.col("wm_s"), F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint")), lateness_s).alias("status"),
+            status_of(F.col("wm_s"), _later(F.col("start_s"), window_s), lateness_s).alias("status"),
             "start_s",
         )
     )

@@ -167,3 +167,9 @@ def test_extreme_times_do_not_fail_status_or_minima(spark):
     assert lateness.window_minima(df).count() == 3
     timed = {r.seq: r.event_time for r in readings.assign_event_time(df).collect()}
     assert timed[1] is None and timed[2] is None and timed[3] is not None
+
+
+def test_two_readings_at_the_largest_time_are_both_on_time(spark):
+    rows = [(1, 1, 9_223_372_036_854_775_807, 1), (2, 1, 9_223_372_036_854_775_807, 2)]
+    df = spark.createDataFrame(rows, "seq long, id int, ts_s long, num int")
+    assert [r.status for r in lateness.reading_status(df, plan_blocks(df, "seq")).collect()] == ["on_time"] * 2
