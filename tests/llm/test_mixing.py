@@ -38,7 +38,7 @@ def made_up_docs(n=400):
     for i in range(n):
         source = "tiny" if i == 0 else rng.choice(sources[:5] + ["hot"] * 5)
         rows.append((i, " ".join(["w"] * rng.choice([0, 3, 50, 400])) if i else "one two three", source, 1))
-    return rows + [(None, None, "a", None), (1, " x y  z", "a", 1), rows[5], rows[5]]
+    return rows + [(None, None, "a", None), (9999, "\u00a0x y\u00a0 z", "a", 1), rows[5], rows[5]]
 
 
 def test_targets_and_taken_words(spark):
