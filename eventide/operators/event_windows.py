@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.grouped import map_sorted_groups
@@ -36,6 +36,16 @@ def tumbling_sum(tokens: DataFrame, size: str = DEFAULT_WINDOW) -> DataFrame:
     )
 
 
+def top_per_window(totals: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most frequent words of every window as ``rank_no`` 1 to ``k``; ties go by code point.
+
+    Spark keeps only ``k`` rows of a window per task before it shuffles them.
+    """
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("cnt"), "word")
+    ranked = totals.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= k)
+    return ranked.select("window_start", "window_end", "rank_no", "word", "cnt")
+
+
 WINDOW_KEYS = ["word", "window_start", "window_end"]
 
 

@@ -18,7 +18,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.windows import seconds_to_timestamp, window_start_seconds
@@ -196,32 +196,66 @@ def firings(status: DataFrame, blocks: SeqBlocks, window_s: int = WINDOW_S) -> D
     (``fired_by`` null). Each accepted late reading fires it again with the
     minimum over the on-time readings and the late readings up to it
     (``fired_by`` = its seq). The watermark never decreases, so a window's
-    on-time readings all arrive before its late ones, and the late firings
-    are a running minimum over the accepted readings in seq order.
+    on-time readings all arrive before its late ones: only late readings need
+    a running minimum, which the on-time minimum then joins.
+
+    ``status`` is read more than once and should be a written table.
     """
-    accepted = status.where(F.col("status") != TOO_LATE).select(
-        "seq", "id", "ts_s", "num", "start_s", "status"
-    )
     columns = _minima_columns("best", window_s)
-    running = running_aggregate(
-        accepted.withColumn("_cand", _lowest()),
+    on_time = lowest_per_window(status.where(F.col("status") == ON_TIME))
+    late = running_aggregate(
+        status.where(F.col("status") == LATE_ACCEPTED).select("seq", "id", "start_s", _lowest().alias("_cand")),
         "_cand",
         keys=["id", "start_s"],
         order=["seq"],
         blocks=blocks,
         func="min",
-        out="best",
-        materialize=True,
+        out="_late",
     )
-    late = running.where(F.col("status") == LATE_ACCEPTED).select(
-        *columns[:3], F.col("seq").alias("fired_by"), *columns[3:]
-    )
-    # The on-time firing reads the same materialized rows as the late ones,
-    # so the statuses are computed once.
-    on_time = lowest_per_window(running.where(F.col("status") == ON_TIME).drop("best")).select(
-        *columns[:3], F.lit(None).cast("bigint").alias("fired_by"), *columns[3:]
+    late = late.join(on_time, ["id", "start_s"], "left").withColumn("best", F.least("best", "_late"))
+    first = on_time.select(*columns[:3], F.lit(None).cast("bigint").alias("fired_by"), *columns[3:])
+    return first.unionByName(late.select(*columns[:3], F.col("seq").alias("fired_by"), *columns[3:]))
+
+
+def repaired_windows(status: DataFrame) -> DataFrame:
+    """Per ``(id, start_s)``: too-late readings, the minimum without them (``old_num``) and ``best`` of all."""
+    accepted = F.when(F.col("status") != TOO_LATE, F.col("num"))
+    return status.groupBy("id", "start_s").agg(
+        F.count_if(F.col("status") == TOO_LATE).alias("too_late"), F.min(accepted).alias("old_num"), F.min(_lowest()).alias("best")
     )
-    return on_time.unionByName(late)
+
+
+def repaired_minima(windows: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
+    """Minimum of every window with its too-late readings; other windows keep theirs."""
+    return windows.select(*_minima_columns("best", window_s))
+
+
+def repair_report(windows: DataFrame, window_s: int = WINDOW_S) -> DataFrame:
+    """What the windows with too-late readings held before and after the repair."""
+    bounds = _minima_columns("best", window_s)[:3]
+    return windows.where("too_late > 0").select(*bounds, "too_late", "old_num", F.col("best.num").alias("new_num"))
+
+
+def active_spans(status: DataFrame, max_silence: int) -> DataFrame:
+    """First and last accepted reading of a sensor in every stretch of ``max_silence`` seconds.
+
+    No two readings of a stretch lie more than ``max_silence`` apart, so
+    silences lie between stretches, and a busy sensor is combined map-side.
+    """
+    whole = F.expr(f"ts_s div {max_silence}L")
+    stretch = whole - F.when((F.col("ts_s") < 0) & (F.col("ts_s") % max_silence != 0), 1).otherwise(0)
+    accepted = status.where(F.col("status") != TOO_LATE).select("id", "ts_s", stretch.alias("stretch"))
+    return accepted.groupBy("id", "stretch").agg(F.min("ts_s").alias("first"), F.max("ts_s").alias("last"))
+
+
+def silences(spans: DataFrame, max_silence: int) -> DataFrame:
+    """``id, from_s, to_s`` of silences over ``max_silence`` seconds; ``to_s`` is null for one that lasts."""
+    end = spans.agg(F.max("last")).first()[0]
+    following = F.lead("first").over(Window.partitionBy("id").orderBy("stretch"))
+    gaps = spans.select("id", F.col("last").alias("from_s"), following.alias("to_s"))
+    # A distance beyond BIGINT is a silence too.
+    distance = F.try_subtract(F.coalesce("to_s", F.lit(end).cast("bigint")), "from_s")
+    return gaps.where(F.coalesce(distance > max_silence, F.lit(True)))
 
 
 def lateness_report(status: DataFrame) -> DataFrame:

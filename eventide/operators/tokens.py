@@ -52,7 +52,11 @@ def count_window(tokens: DataFrame, blocks: SeqBlocks, size: int = DEFAULT_COUNT
     a multiple of ``size``; a last group of fewer occurrences never fires.
     Each row is ``word, window_no, cnt, last_seq, last_pos``.
     """
-    running = running_token_count(tokens, blocks)
+    return full_groups(running_token_count(tokens, blocks), size)
+
+
+def full_groups(running: DataFrame, size: int = DEFAULT_COUNT_WINDOW) -> DataFrame:
+    """The occurrences among running counts ``cnt`` that complete a group of ``size``."""
     return running.where(F.col("cnt") % size == 0).select(
         "word",
         (F.col("cnt") / size - 1).cast("bigint").alias("window_no"),

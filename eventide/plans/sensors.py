@@ -63,8 +63,19 @@ def ascending_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.ascending_watermark(readings.valid_readings(lines), _blocks(lines))
 
 
-def _status(lines: DataFrame, blocks: SeqBlocks | None = None) -> DataFrame:
-    return lateness.reading_status(readings.valid_readings(lines), blocks or _blocks(lines))
+def _status(lines: DataFrame) -> DataFrame:
+    """Statuses computed from a written table of the parsed readings, so that lines are parsed once."""
+    path = f"{new_run_dir(lines.sparkSession, "reading_status")}/readings"
+    valid = readings.valid_readings(lines)
+    valid.write.parquet(path)
+    valid = lines.sparkSession.read.schema(valid.schema).parquet(path)
+    return lateness.reading_status(valid, _blocks(valid), materialize=False)
+
+
+def _written_status(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    status = _status(_lines(spark, tables_dir))
+    status.write.parquet(f"{out}/status")
+    return spark.read.schema(status.schema).parquet(f"{out}/status")
 
 
 def reading_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,9 +90,8 @@ def window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allowed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every firing: one on-time firing per window, then one per accepted late reading."""
-    lines = _lines(spark, tables_dir)
-    blocks = _blocks(lines)
-    return lateness.firings(_status(lines, blocks), blocks)
+    status = _written_status(spark, tables_dir, new_run_dir(spark, "allowed_lateness"))
+    return lateness.firings(status, _blocks(status.where(F.col("status") == lateness.LATE_ACCEPTED)))
 
 
 def late_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +104,28 @@ def lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.lateness_report(_status(_lines(spark, tables_dir)))
 
 
+def late_repair_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair published minima with the readings that came too late for them.
+
+    Writes the minima of all windows to ``minima`` under ``out_dir`` and
+    returns what each affected window held before and after.
+    """
+    out = out_dir or new_run_dir(spark, "late_repair_job")
+    windows = lateness.repaired_windows(_status(_lines(spark, tables_dir)))
+    windows.write.parquet(f"{out}/windows")
+    windows = spark.read.schema(windows.schema).parquet(f"{out}/windows")
+    lateness.repaired_minima(windows).write.parquet(f"{out}/minima")
+    return lateness.repair_report(windows)
+
+
+def sensor_gap_job(spark: SparkSession, tables_dir: str, max_silence: int = 600) -> DataFrame:
+    """Stretches of over ``max_silence`` seconds in which a sensor sent nothing usable."""
+    out = new_run_dir(spark, "sensor_gap_job")
+    spans = lateness.active_spans(_status(_lines(spark, tables_dir)), max_silence)
+    spans.write.parquet(f"{out}/spans")
+    return lateness.silences(spark.read.schema(spans.schema).parquet(f"{out}/spans"), max_silence)
+
+
 def window_all(spark: SparkSession, tables_dir: str, size_s: int = 10) -> DataFrame:
     """Readings count and value total per window, all sensors together."""
     return lateness.window_all(readings.parse_readings(_lines(spark, tables_dir)), size_s)
@@ -261,6 +293,18 @@ SELECT id, count(*) FILTER (WHERE status = 'on_time') AS on_time,
 FROM ({STATUS_SQL}) GROUP BY id
 """
 
+LATE_REPAIR_JOB_SQL = f"""
+SELECT id, window_start, window_end, count(*) FILTER (status = 'too_late') AS too_late,
+       min(num) FILTER (status <> 'too_late') AS old_num, min(num) AS new_num
+FROM ({STATUS_SQL}) GROUP BY id, window_start, window_end HAVING too_late > 0
+"""
+
+SENSOR_GAP_JOB_SQL = f"""
+WITH moments AS (SELECT DISTINCT id, ts_s FROM ({STATUS_SQL}) WHERE status <> 'too_late'),
+next AS (SELECT id, ts_s AS from_s, lead(ts_s) OVER (PARTITION BY id ORDER BY ts_s) AS to_s FROM moments)
+SELECT id, from_s, to_s FROM next WHERE coalesce(to_s, (SELECT max(ts_s) FROM moments)) - from_s > 600
+"""
+
 WINDOW_ALL_SQL = f"""
 SELECT make_timestamp(start_s * 1000000) AS window_start,
        make_timestamp((start_s + 10) * 1000000) AS window_end,

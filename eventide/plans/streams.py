@@ -41,40 +41,41 @@ def _run_file_sink(spark: SparkSession, result: DataFrame, job: str, run_dir: st
     return spark.read.parquet(f"{run}/out")
 
 
+def _run_totals(rows: DataFrame, totals: keyed.RunningTotals, checkpoint: str) -> DataFrame:
+    run_available(rows.writeStream.foreachBatch(totals.process), checkpoint)
+    return rows.sparkSession.read.parquet(f"{totals.out}/rows")
+
+
 def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Per reading, its sensor's running total, with per-sensor totals kept as state."""
-    readings = _valid_readings(stream_table(spark, tables_dir, "sensor_lines"))
-    result = keyed.running_total_stream(
-        readings, key="id", order="seq", out="num_sum", value="num",
-        keep=["seq", "id", "num"], output_schema="seq long, id int, num int, num_sum long",
-    )
-    return _run_file_sink(spark, result, "rolling_sum_stream", run_dir)
+    """Per reading, its sensor's running total, carried from batch to batch."""
+    run = run_dir or new_run_dir(spark, "rolling_sum_stream")
+    readings = _valid_readings(stream_table(spark, tables_dir, "sensor_lines")).select("seq", "id", "num")
+    totals = keyed.RunningTotals(f"{run}/out", key="id", order=["seq"], name="num_sum", value="num")
+    return _run_totals(readings, totals, f"{run}/checkpoint").select("seq", "id", "num", "num_sum")
+
+
+def _running_count_stream(spark: SparkSession, tables_dir: str, key: str, run: str) -> DataFrame:
+    lines = stream_table(spark, tables_dir, "text_lines").select("seq", key)
+    totals = keyed.RunningTotals(f"{run}/out", key=key, order=["seq"], name="cnt")
+    return _run_totals(lines, totals, f"{run}/checkpoint").select("seq", key, "cnt")
 
 
 def keyed_running_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Per line, how many rows with that exact line arrived so far, as keyed state."""
-    lines = stream_table(spark, tables_dir, "text_lines").select("seq", "line")
-    result = keyed.running_total_stream(
-        lines, key="line", order="seq", out="cnt", keep=["seq", "line"],
-        output_schema="seq long, line string, cnt long",
-    )
-    return _run_file_sink(spark, result, "keyed_running_count_stream", run_dir)
+    """Per line, how many rows with that exact line arrived so far."""
+    return _running_count_stream(spark, tables_dir, "line", run_dir or new_run_dir(spark, "keyed_running_count_stream"))
 
 
 def partition_running_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per subtask (``part_id``), how many rows it has seen so far, restored after restarts."""
-    lines = stream_table(spark, tables_dir, "text_lines").select("seq", "part_id")
-    result = keyed.running_total_stream(
-        lines, key="part_id", order="seq", out="cnt", keep=["seq", "part_id"],
-        output_schema="seq long, part_id int, cnt long",
-    )
-    return _run_file_sink(spark, result, "partition_running_count_stream", run_dir)
+    return _running_count_stream(spark, tables_dir, "part_id", run_dir or new_run_dir(spark, "partition_running_count_stream"))
 
 
 def count_window_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Full groups of ten occurrences per word, with each word's open group as state."""
-    words = tokens.tokenize(stream_table(spark, tables_dir, "text_lines"), keep=("seq",))
-    return _run_file_sink(spark, keyed.count_window_stream(words), "count_window_stream", run_dir)
+    """Full groups of ten occurrences per word; open groups go on in the next batch."""
+    run = run_dir or new_run_dir(spark, "count_window_stream")
+    words = tokens.tokenize(stream_table(spark, tables_dir, "text_lines")).select("seq", "pos", "word")
+    totals = keyed.RunningTotals(f"{run}/out", key="word", order=["seq", "pos"], name="cnt")
+    return tokens.full_groups(_run_totals(words, totals, f"{run}/checkpoint"))
 
 
 def topic_source_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -116,6 +117,20 @@ def source_count_upsert_stream(spark: SparkSession, tables_dir: str, run_dir: st
     return store.read()
 
 
+def topic_latest_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The newest value per topic, partition and message key, without deleted keys.
+
+    Records count by ``log_offset`` whatever order they arrive in; a newest
+    record without a value deletes its key until a newer one brings it back.
+    """
+    run = run_dir or new_run_dir(spark, "topic_latest_stream")
+    records = stream_table(spark, tables_dir, "topic_records").where(F.col("msg_key").isNotNull())
+    key, value = ["topic", "part_no", "msg_key"], ["log_offset", "msg_value", "produced_at"]
+    newest = topics.decode_records(records).groupBy(*key).agg(F.max(F.struct(*value)).alias("newest")).select(*key, "newest.*")
+    _run_update_totals(spark, newest, run, lambda b, i: write_batch(b, f"{run}/newest", i))
+    return latest_per_key(spark, f"{run}/newest", key, value).where(F.col("msg_value").isNotNull())
+
+
 def tumbling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per word and 10 s event-time window, totals updated per micro-batch."""
     run = run_dir or new_run_dir(spark, "tumbling_sum_stream")

@@ -112,6 +112,11 @@ def tumbling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_windows.tumbling_sum(_timed_tokens(spark, tables_dir))
 
 
+def top_tokens_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Trending tokens: the ``k`` most frequent ones of every 10 s event-time window."""
+    return event_windows.top_per_window(tumbling_sum(spark, tables_dir), k)
+
+
 def tumbling_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-window function per word per 10 s window (the example totals occurrences)."""
     return event_windows.tumbling_apply(_timed_tokens(spark, tables_dir))
@@ -242,6 +247,12 @@ FROM ({TOKENS_SQL}) WHERE event_time IS NOT NULL
 GROUP BY ALL
 """
 
+TOP_TOKENS_JOB_SQL = f"""
+SELECT window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word) AS INTEGER) AS rank_no, word, cnt
+FROM ({TUMBLING_SUM_SQL}) QUALIFY rank_no <= 10
+"""
+
 TEXT_ROWS_SQL = "SELECT seq, part_id, file_name, event_time, line FROM text_lines"
 
 BROADCAST_SQL = """

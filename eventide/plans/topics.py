@@ -19,7 +19,7 @@ from eventide.operators.readings import parse_readings
 from eventide.session import new_run_dir
 from eventide.sinks.console import print_rows
 from eventide.sinks.kv import ChangeLogStore, decimal_text
-from eventide.sinks.topics import TopicWriter
+from eventide.sinks.topics import Partitioner, TopicWriter, first_partition
 from eventide.sources.tables import READER_POSITIONS, read_table
 
 SENSOR_TOPIC = "sensor-readings"
@@ -75,6 +75,25 @@ def topic_produce_job(spark: SparkSession, tables_dir: str, writer: TopicWriter
     return records.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"))
 
 
+def udf_partitioner(
+    spark: SparkSession, tables_dir: str, partitioner: Partitioner = first_partition, writer: TopicWriter | None = None
+) -> DataFrame:
+    """Send valid requests to the partitions that a caller's ``partitioner`` names.
+
+    It decides for every request without a pinned partition. The choices are
+    written once and records are sent from there, so that the returned
+    ``request_id, topic, part_no`` are where the records went.
+    """
+    out = new_run_dir(spark, "udf_partitioner")
+    valid = topics.valid_requests(_request_status(spark, tables_dir))
+    chosen = partitioner(F.col("topic"), F.col("msg_key"), F.col("msg_value"), F.col("part_count"))
+    placed = valid.withColumn("part_no", F.coalesce("part_no", chosen).cast("int"))
+    placed.write.parquet(f"{out}/placed")
+    placed = spark.read.schema(placed.schema).parquet(f"{out}/placed")
+    (writer or TopicWriter(path=f"{out}/log")).write(topics.sink_records(placed))
+    return placed.select("request_id", "topic", "part_no")
+
+
 def reading_publish(spark: SparkSession, tables_dir: str, writer: TopicWriter | None = None) -> DataFrame:
     """Publish each valid reading to the sensor topic, keyed by sensor id."""
     readings = parse_readings(_t(spark, tables_dir, "sensor_lines"))
@@ -270,6 +289,10 @@ SELECT request_id, topic, part_no,
 FROM ({_REQUEST_STATUS_SQL}) WHERE reason IS NULL
 """
 
+UDF_PARTITIONER_SQL = f"""
+SELECT request_id, topic, coalesce(part_no, 0) AS part_no FROM ({_REQUEST_STATUS_SQL}) WHERE reason IS NULL
+"""
+
 TOPIC_SINK_SQL = f"""
 SELECT topic, part_no, encode(msg_key) AS msg_key, encode(msg_value) AS msg_value
 FROM ({_REQUEST_STATUS_SQL}) WHERE reason IS NULL

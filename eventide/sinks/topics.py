@@ -23,17 +23,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Partition of a record from its key, its value and the topic's partition count.
-Partitioner = Callable[[Column, Column, Column], Column]
+# Partition of a record from its topic, key and value and the topic's partition count.
+Partitioner = Callable[[Column, Column, Column, Column], Column]
 
 
-def spread_by_key(key: Column, value: Column, count: Column) -> Column:
+def spread_by_key(topic: Column, key: Column, value: Column, count: Column) -> Column:
     """Equal keys together, records without a key in turn over all partitions."""
     turn = F.pmod(F.monotonically_increasing_id(), count).cast("int")
     return F.when(key.isNotNull(), F.pmod(F.hash(key), count)).otherwise(turn)
 
 
-def first_partition(key: Column, value: Column, count: Column) -> Column:
+def first_partition(topic: Column, key: Column, value: Column, count: Column) -> Column:
     """Example of a caller's partitioner: every record in partition 0."""
     return F.lit(0)
 
@@ -52,7 +52,7 @@ class TopicWriter:
         """Give every record without a pinned partition the one that the partitioner names."""
         counts = layout.select(F.col("topic").alias("_t"), "part_count")
         choose = self.partitioner or spread_by_key
-        part = F.coalesce("part_no", choose(F.col("msg_key"), F.col("msg_value"), F.col("part_count")))
+        part = F.coalesce("part_no", choose(records["topic"], F.col("msg_key"), F.col("msg_value"), F.col("part_count")))
         return records.join(counts, records["topic"] == counts["_t"], "left").withColumn("part_no", part).drop("_t", "part_count")
 
     def write(self, records: DataFrame, layout: DataFrame | None = None) -> None:

@@ -1,96 +1,73 @@
-"""Per-key state on streams: running totals and count windows, one output row per input row.
-
-Spark's streaming aggregations emit one row per changed key per micro-batch;
-per-row output needs keyed state, so these use ``applyInPandasWithState``.
-State lives in the state store (RocksDB by default here) and is versioned in
-the checkpoint with the source offsets, so a restarted query resumes with
-exactly the counts it had committed. Counters never expire.
-
-Each key's rows of one micro-batch are sorted by arrival order before they
-are applied. Across batches a key's rows must come in that order: a row that
-comes after a later one stops the query with ``OutOfOrderError``, since its
-total could no longer be right. Repeated deliveries have to be removed before.
-"""
-
-from __future__ import annotations
+"""Running totals per key on streams, one output row per input row.
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-class OutOfOrderError(ValueError):
-    """A key's row arrived after one that follows it."""
+Spark's streaming aggregations emit one row per changed key per micro-batch.
+Here each micro-batch (``foreachBatch``) runs the same blockwise running
+aggregate as batch jobs, so a key that holds most of a batch is spread over
+many tasks. Totals of earlier batches take part as one row per key that comes
+before the new rows.
 
+Every batch writes its rows and the totals of all keys after it under its own
+batch id. Batch N starts from the totals of batch N-1 alone, so a batch replayed
+after a failure or a restart rewrites the same rows.
 
-def _in_order(first: int, last: int | None, key_values: tuple) -> None:
-    if last is not None and first <= last:
-        raise OutOfOrderError(f"row {first} of key {key_values} arrived after row {last}; land files in arrival order")
-
+A key's rows must come in order across batches: a row that comes after a later
+one stops the query with ``OutOfOrderError``, since its total could no longer
+be right. Repeated deliveries have to be removed before.
+"""
 
-RUNNING_STATE = "total long, last_order long"
-WINDOW_STATE = "seen long, last_order long"
+from __future__ import annotations
 
+from collections.abc import Sequence
 
-def running_total_stream(
-    stream: DataFrame,
-    key: str,
-    order: str,
-    out: str,
-    value: str | None = None,
-    keep: Sequence[str] = (),
-    output_schema: str = "",
-) -> DataFrame:
-    """Each row with ``out`` = its key's total of ``value`` (or count of rows) so far."""
-    cols = list(dict.fromkeys([*keep, out]))
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-    def apply(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, last = state.get if state.exists else (0, None)
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        _in_order(int(rows[order].iloc[0]), last, key_values)
-        step = rows[value].astype("int64") if value else pd.Series(np.ones(len(rows), dtype="int64"), index=rows.index)
-        rows = rows.assign(**{out: total + step.cumsum()})
-        state.update((int(rows[out].iloc[-1]), int(rows[order].iloc[-1])))
-        yield rows[cols]
+from eventide.operators.ordered import DEFAULT_ROWS_PER_BLOCK, plan_blocks, running_aggregate
+from eventide.streaming.runner import stage_batch
 
-    return stream.groupBy(key).applyInPandasWithState(
-        apply, output_schema, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+_STEP, _NEW = "_step", "_new"
 
 
-COUNT_WINDOW_SCHEMA = "word string, window_no long, cnt long, last_seq long, last_pos int"
+class OutOfOrderError(ValueError):
+    """A key's row arrived after one that follows it."""
 
 
-def count_window_stream(tokens: DataFrame, size: int = 10) -> DataFrame:
-    """Full groups of ``size`` occurrences per word, across micro-batches and restarts.
+class RunningTotals:
+    """Adds ``name`` = the total of ``value`` (or the count of rows) of each row's ``key`` so far.
 
-    State per word is the number of occurrences seen; a group fires when its
-    ``size``-th occurrence arrives and an incomplete group never fires.
+    ``order`` is a unique arrival order that begins with a BIGINT column. Use
+    ``process`` with ``foreachBatch``; rows are written to ``<out>/rows``.
     """
 
-    def apply(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen, last = state.get if state.exists else (0, None)
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-        _in_order(int(rows["seq"].iloc[0]), last, key_values)
-        n = seen + np.arange(1, len(rows) + 1, dtype="int64")
-        state.update((int(seen + len(rows)), int(rows["seq"].iloc[-1])))
-        full = rows[n % size == 0]
-        if full.empty:
-            return
-        k = n[n % size == 0]
-        yield pd.DataFrame(
-            {
-                "word": full["word"].to_numpy(),
-                "window_no": k // size - 1,
-                "cnt": np.full(len(full), size, dtype="int64"),
-                "last_seq": full["seq"].to_numpy(),
-                "last_pos": full["pos"].to_numpy(),
-            }
+    def __init__(
+        self, out: str, key: str, order: Sequence[str], name: str, value: str | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    ):
+        self.out, self.key, self.order, self.name, self.value = out, key, list(order), name, value
+        self.rows_per_block = rows_per_block
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        first = self.order[0]
+        fresh = stage_batch(batch, f"{self.out}/input", batch_id)
+        step = F.col(self.value).cast("bigint") if self.value else F.lit(1).cast("bigint")
+        rows = fresh.select("*", step.alias(_STEP), F.lit(True).alias(_NEW))
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(f"{self.out}/totals/batch_id={batch_id - 1}")
+            earlier = before.select(self.key, F.col("last").alias(first), F.col("total").alias(_STEP), F.lit(False).alias(_NEW))
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+
+        totals = rows.groupBy(self.key).agg(
+            F.sum(_STEP).alias("total"),
+            F.max(first).alias("last"),
+            F.min(F.when(F.col(_NEW), F.col(first))).alias("next"),
+            F.max(F.when(~F.col(_NEW), F.col(first))).alias("previous"),
         )
-
-    return tokens.groupBy("word").applyInPandasWithState(
-        apply, COUNT_WINDOW_SCHEMA, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+        broken = stage_batch(totals, f"{self.out}/totals", batch_id).where("next <= previous").first()
+        if broken is not None:
+            raise OutOfOrderError(
+                f"row {broken['next']} of key {broken[self.key]!r} arrived after row {broken['previous']}; land files in arrival order"
+            )
+        running = running_aggregate(
+            rows, _STEP, keys=[self.key], order=self.order, out=self.name,
+            blocks=plan_blocks(rows.select(first), first, rows_per_block=self.rows_per_block),
+        )
+        stage_batch(running.where(_NEW).select(*batch.columns, self.name), f"{self.out}/rows", batch_id)

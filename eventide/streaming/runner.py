@@ -54,6 +54,13 @@ def latest_of(log: DataFrame, keys: list[str], value_cols: list[str]) -> DataFra
     return latest.select(*keys, *(F.col(f"_latest.{c}").alias(c) for c in value_cols))
 
 
+def stage_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows to a folder of their own and read only these back."""
+    folder = f"{path}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch_id``; a replay overwrites it."""
     (

@@ -25,6 +25,8 @@ CASES = [
     (sensors.rolling_sum, sensors.ROLLING_SUM_SQL),
     (sensors.udf_map, sensors.PARSE_READINGS_SQL),
     (sensors.keyed_process, sensors.KEYED_PROCESS_SQL),
+    (sensors.late_repair_job, sensors.LATE_REPAIR_JOB_SQL),
+    (sensors.sensor_gap_job, sensors.SENSOR_GAP_JOB_SQL),
 ]
 
 
@@ -33,6 +35,20 @@ def test_matches_sql_on_odd_tables(spark, odd, query, sql):
     assert assert_same_rows(query(spark, odd), sql, odd) > 0
 
 
+def test_late_repair_writes_the_minima_of_all_windows(spark, odd, scratch):
+    sensors.late_repair_job(spark, odd, out_dir=f"{scratch}/repair")
+    assert_same_rows(spark.read.parquet(f"{scratch}/repair/minima"), sensors.WINDOW_MIN_BY_SQL, odd)
+
+
+def test_silences_of_exactly_the_limit_do_not_count(spark):
+    low, high = -(2**63), 2**63 - 1
+    times = {1: [-11, -1, 0, 10, 21, 22], 2: [5], 3: [22, 12], 4: [low, high - 5, high]}
+    for ids, want in (([1, 2, 3], [(1, 10, 21), (2, 5, None)]), ([4], [(4, low, high - 5)])):
+        rows = [(i, t, lateness.ON_TIME) for i in ids for t in times[i]] + [(ids[0], 15, lateness.TOO_LATE)]
+        spans = lateness.active_spans(spark.createDataFrame(rows, "id int, ts_s long, status string"), 10)
+        assert sorted(tuple(r) for r in lateness.silences(spans, 10).collect()) == want
+
+
 @pytest.mark.parametrize("query, sql", CASES[:3] + CASES[6:9], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_matches_sql_at_sf001(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)

@@ -65,49 +65,55 @@ def _stop_and_resume(writer_factory, checkpoint: str) -> None:
     run_available(writer_factory(), checkpoint)
 
 
-def test_keyed_state_survives_restart(spark, odd, scratch):
-    _split_table(os.path.join(odd, "text_lines.parquet"), scratch, "text_lines", 5)
-    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+def _totals_across_restart(spark, scratch, table, rows, order=("seq",), **settings):
+    """Running totals of ``rows`` of a table read in several batches with a stop between them."""
+    totals = keyed.RunningTotals(os.path.join(scratch, "out"), order=order, rows_per_block=200, **settings)
 
     def writer():
-        lines = stream_table(spark, scratch, "text_lines", max_files_per_trigger=1).select("seq", "line")
-        result = keyed.running_total_stream(
-            lines, key="line", order="seq", out="cnt", keep=["seq", "line"], output_schema="seq long, line string, cnt long"
-        )
-        return result.writeStream.format("parquet").option("path", out)
+        return rows(stream_table(spark, scratch, table, max_files_per_trigger=1)).writeStream.foreachBatch(totals.process)
 
-    _stop_and_resume(writer, cp)
-    got = spark.read.parquet(out)
-    assert_same_rows(got, text.KEYED_RUNNING_COUNT_SQL, odd)
+    _stop_and_resume(writer, os.path.join(scratch, "cp"))
+    return spark.read.parquet(os.path.join(scratch, "out", "rows")).drop("batch_id")
 
 
-def test_count_window_survives_restart(spark, odd, scratch):
-    _split_table(os.path.join(odd, "text_lines.parquet"), scratch, "text_lines", 4)
-    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+def test_running_counts_survive_restart(spark, odd, scratch):
+    _split_table(os.path.join(odd, "text_lines.parquet"), scratch, "text_lines", 5)
+    got = _totals_across_restart(spark, scratch, "text_lines", lambda s: s.select("seq", "line"), key="line", name="cnt")
+    assert_same_rows(got, text.KEYED_RUNNING_COUNT_SQL, odd)
 
-    def writer():
-        words = tokens.tokenize(stream_table(spark, scratch, "text_lines", max_files_per_trigger=1))
-        return keyed.count_window_stream(words).writeStream.format("parquet").option("path", out)
 
-    _stop_and_resume(writer, cp)
-    assert_same_rows(spark.read.parquet(out), text.COUNT_WINDOW_SQL, odd)
+def test_count_windows_survive_restart(spark, odd, scratch):
+    _split_table(os.path.join(odd, "text_lines.parquet"), scratch, "text_lines", 4)
+    got = _totals_across_restart(
+        spark, scratch, "text_lines", lambda s: tokens.tokenize(s).drop("cnt"), order=("seq", "pos"), key="word", name="cnt"
+    )
+    assert_same_rows(tokens.full_groups(got), text.COUNT_WINDOW_SQL, odd)
 
 
 def test_rolling_sum_skips_replayed_rows_across_batches(spark, odd, scratch):
     _split_table(os.path.join(odd, "sensor_lines.parquet"), scratch, "sensor_lines", 4, repeat_seq=True)
-    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    got = _totals_across_restart(
+        spark, scratch, "sensor_lines", lambda s: streams._valid_readings(s).select("seq", "id", "num"), key="id", name="num_sum", value="num"
+    )
+    assert_same_rows(got, sensors.ROLLING_SUM_SQL, odd)
 
-    def writer():
-        stream = stream_table(spark, scratch, "sensor_lines", max_files_per_trigger=1)
-        readings = streams._valid_readings(stream)
-        result = keyed.running_total_stream(
-            readings, key="id", order="seq", out="num_sum", value="num",
-            keep=["seq", "id", "num"], output_schema="seq long, id int, num int, num_sum long",
-        )
-        return result.writeStream.format("parquet").option("path", out)
 
-    _stop_and_resume(writer, cp)
-    assert_same_rows(spark.read.parquet(out), sensors.ROLLING_SUM_SQL, odd)
+def test_newest_values_equal_those_of_all_records_at_once(spark, odd, scratch):
+    records = pd.read_parquet(os.path.join(odd, "topic_records.parquet"))
+    folder, run = os.path.join(scratch, "topic_records.parquet"), os.path.join(scratch, "run")
+    os.makedirs(folder)
+    want = {}
+    for r in records.itertuples():
+        if r.msg_key is not None:
+            at = (r.topic, r.part_no, r.msg_key.decode("utf-8", "replace"))
+            value = None if r.msg_value is None else r.msg_value.decode("utf-8", "replace")
+            want[at] = max(want.get(at, (-1, None)), (r.log_offset, value), key=lambda v: v[0])
+    newest_first = records.sort_values("log_offset", ascending=False)
+    for part in range(2):
+        newest_first.iloc[part::2].to_parquet(os.path.join(folder, f"part-{part}.parquet"), index=False)
+        got = streams.topic_latest_stream(spark, scratch, run_dir=run)
+    found = {(r.topic, r.part_no, r.msg_key): (r.log_offset, r.msg_value) for r in got.collect()}
+    assert found == {k: v for k, v in want.items() if v[1] is not None}
 
 
 def test_sensor_min_stream_equals_batch_across_restart(spark, odd, scratch):

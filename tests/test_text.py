@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventide.operators import keyed, tokens
 from eventide.operators.ordered import plan_blocks
 from eventide.plans import text
-from tests.oracle import assert_same_rows, duckdb_rows
+from tests.oracle import assert_same_rows, duckdb_rows, duckdb_rows
 
 CASES = [
     (text.tokenize, text.TOKENIZE_SQL),
@@ -30,6 +30,7 @@ CASES = [
     (text.shuffle, text.TEXT_ROWS_SQL),
     (text.broadcast, text.BROADCAST_SQL),
     (text.print_sink, text.PRINT_SINK_SQL),
+    (text.top_tokens_job, text.TOP_TOKENS_JOB_SQL),
 ]
 
 
@@ -38,6 +39,21 @@ def test_matches_sql_on_odd_tables(spark, odd, query, sql):
     assert assert_same_rows(query(spark, odd), sql, odd) > 0
 
 
+def test_every_counting_branch_writes_its_rows(spark, odd, scratch):
+    branches = {
+        "running_count": text.TOKEN_COUNT_JOB_SQL,
+        "window_sum": text.TUMBLING_SUM_SQL,
+        "count_window": text.COUNT_WINDOW_SQL,
+        "line_count": text.KEYED_RUNNING_COUNT_SQL,
+        "subtask_count": text.PARTITION_RUNNING_COUNT_SQL,
+    }
+    written = {r.branch: r.rows for r in text.window_count_job(spark, odd, out_dir=f"{scratch}/counts").collect()}
+    for name, sql in branches.items():
+        columns = duckdb_rows(sql, odd)[0]
+        assert assert_same_rows(spark.read.parquet(f"{scratch}/counts/{name}").select(columns), sql, odd) == written.pop(name)
+    assert not written
+
+
 def test_token_rules(spark):
     lines = ["a||b", "|a", "a||", "||", "", "A| a", "x|\n", "山|河流"]
     df = spark.createDataFrame(list(enumerate(lines)), "seq long, line string")

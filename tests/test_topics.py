@@ -17,6 +17,7 @@ CASES = [
     (plans.topic_route, plans.TOPIC_ROUTE_SQL),
     (plans.topic_sink, plans.TOPIC_SINK_SQL),
     (plans.topic_produce_job, plans.TOPIC_PRODUCE_JOB_SQL),
+    (plans.udf_partitioner, plans.UDF_PARTITIONER_SQL),
     (plans.topic_resume, plans.TOPIC_RESUME_SQL),
     (plans.source_count_upsert_job, plans.SOURCE_COUNT_UPSERT_JOB_SQL),
 ]
@@ -27,6 +28,20 @@ def test_matches_sql_on_odd_tables(spark, odd, query, sql):
     assert assert_same_rows(query(spark, odd), sql, odd) > 0
 
 
+def test_records_go_where_a_callers_partitioner_sends_them(spark, odd, scratch):
+    def last(topic, key, value, count):
+        return count - 1
+
+    placed = plans.udf_partitioner(spark, odd, last, TopicWriter(path=f"{scratch}/log"))
+    log = spark.read.parquet(f"{scratch}/log")
+    per_part = [sorted(map(tuple, d.groupBy("topic", "part_no").count().collect())) for d in (placed, log)]
+    assert per_part[0] == per_part[1]
+    pinned = spark.read.parquet(f"{odd}/outbox.parquet").select("request_id", F.col("part_no").alias("pinned"))
+    counts = spark.read.parquet(f"{odd}/topic_layout.parquet").select("topic", "part_count")
+    wrong = placed.join(pinned, "request_id").join(counts, "topic").where("part_no <> coalesce(pinned, part_count - 1)")
+    assert wrong.isEmpty()
+
+
 def _records(tables_dir: str) -> pd.DataFrame:
     df = pd.read_parquet(os.path.join(tables_dir, "topic_records.parquet"))
     return df.drop_duplicates(["topic", "part_no", "log_offset"]).reset_index(drop=True)
