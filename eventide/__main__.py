@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
-    python -m eventide JOB TABLES_DIR [--out FOLDER] [--master URL] [--show N]
+    python -m eventide JOB TABLES_DIR [--out FOLDER] [--master URL] [--show N] [--set NAME=VALUE ...]
 
 JOB is the name of a public function in ``eventide.plans`` (``sensors``,
 ``text``, ``topics`` or ``streams``), for example ``sensor_min_job``. The
 result is written as Parquet to ``--out`` (which must not exist yet) or its
-first rows are shown.
+first rows are shown. ``--set`` passes a text parameter of the job, for example
+``--set commit_log=FOLDER`` so that the next ``topic_consume_job`` goes on where
+this one stopped, or ``--set run_dir=FOLDER`` to resume a stream.
 """
 
 from __future__ import annotations
@@ -39,11 +41,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings")
     args = parser.parse_args(argv)
+    settings = dict(setting.partition("=")[::2] for setting in args.settings)
+    if unknown := settings.keys() - inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
 
     spark = build_session(master=args.master, app_name=f"eventide-{args.job}")
     try:
-        result = available[args.job](spark, args.tables_dir)
+        result = available[args.job](spark, args.tables_dir, **settings)
         if args.out:
             result.write.parquet(args.out)
         else:

@@ -191,15 +191,22 @@ def _reader_status(spark: SparkSession, tables_dir: str, positions: DataFrame, r
     )
 
 
-def topic_resume(spark: SparkSession, tables_dir: str, commit_log: str | None = None) -> DataFrame:
+def topic_resume(
+    spark: SparkSession, tables_dir: str, commit_log: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """For every named reader and partition: resume point, unread count, position after.
 
     The positions after are appended to ``commit_log`` (by default in the run's
-    own folder) once the result has been written.
+    own folder) once the result has been written. ``records`` may come from a
+    live topic (``sources.topics.read_topics``) instead of the table.
     """
     run = new_run_dir(spark, "topic_resume")
-    records = topics.distinct_records(_t(spark, tables_dir, "topic_records").select(*topics.RECORD_KEY))
-    status = _reader_status(spark, tables_dir, _t(spark, tables_dir, "reader_positions"), records)
+    records = _t(spark, tables_dir, "topic_records") if records is None else records
+    # Written once, as both the ends of the partitions and the unread counts need them.
+    offsets = topics.distinct_records(records.select(*topics.RECORD_KEY))
+    offsets.write.parquet(f"{run}/offsets")
+    offsets = spark.read.schema(offsets.schema).parquet(f"{run}/offsets")
+    status = _reader_status(spark, tables_dir, _t(spark, tables_dir, "reader_positions"), offsets)
     status.write.parquet(f"{run}/status")
     status = spark.read.schema(status.schema).parquet(f"{run}/status")
     positions = status.select("group_id", "topic", "part_no", "next_offset", F.current_timestamp().alias("committed_at"))
@@ -213,6 +220,7 @@ def topic_consume_job(
     group: str = DASHBOARD_GROUP,
     topic: str = SENSOR_TOPIC,
     commit_log: str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """A named reader reads one topic from its committed position, prints, then commits.
 
@@ -221,6 +229,7 @@ def topic_consume_job(
     it is within [0, end], else at the earliest record. The records read are
     written and printed first; only then is ``largest offset read + 1`` per
     partition appended to the commit log, so a second run returns no rows.
+    ``records`` may come from a live topic instead of the table.
     """
     run = new_run_dir(spark, "topic_consume_job")
     commit_log = commit_log or f"{run}/commits"
@@ -234,7 +243,8 @@ def topic_consume_job(
 
     layout = _t(spark, tables_dir, "topic_layout").where(F.col("topic") == topic)
     partitions = layout.select("topic", F.explode(F.sequence(F.lit(0), F.col("part_count") - 1)).alias("part_no"))
-    records = topics.distinct_records(_t(spark, tables_dir, "topic_records").where(F.col("topic") == topic))
+    records = _t(spark, tables_dir, "topic_records") if records is None else records
+    records = topics.distinct_records(records.where(F.col("topic") == topic))
     commits = topics.current_commits(positions)
     extent = topics.partition_extent(records.select(*topics.RECORD_KEY))
     starts = (

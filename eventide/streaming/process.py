@@ -4,8 +4,9 @@ The same callback contract as ``operators.process``: ``fn(row, ctx)`` sees
 each row of a key in arrival order with a context holding the key, the
 row's event time and a per-key state dictionary, and yields output rows.
 Here the state dictionary survives across micro-batches and restarts in a
-``ValueState`` (JSON text) of the state store. Rows repeated from an earlier
-batch (arrival order at or below the key's last applied row) are skipped.
+``ValueState`` (JSON text) of the state store. A row that comes after a later
+one of its key stops the query with ``OutOfOrderError``, since the callback has
+seen the later one already. Repeated deliveries have to be removed before.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.operators.process import KeyedContext, ProcessFn
+from eventide.streaming.keyed import OutOfOrderError
 from eventide.streaming.runner import require_rocksdb_state
 
 _LAST_ORDER = "__last_order__"
@@ -37,9 +39,8 @@ class CallbackProcessor(StatefulProcessor):
         state = json.loads(self.saved.get()[0]) if self.saved.exists() else {}
         last = state.pop(_LAST_ORDER, None)
         batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        batch = batch.drop_duplicates(subset=[self.order])
-        if last is not None:
-            batch = batch[batch[self.order] > last]
+        if last is not None and len(batch) and batch[self.order].iloc[0] <= last:
+            raise OutOfOrderError(f"row {batch[self.order].iloc[0]} of key {key!r} arrived after row {last}; land files in arrival order")
         ctx = KeyedContext(tuple(key), state=state)
         out: list[dict] = []
         for row in batch.to_dict("records"):

@@ -2,7 +2,9 @@
 
 Each micro-batch (``foreachBatch``) is judged against the global watermark
 carried from earlier batches, exactly as the batch job judges every reading
-against all earlier readings, provided lines arrive in ``seq`` order:
+against all earlier readings. Lines must arrive in ``seq`` order across
+batches: a repeated delivery is skipped, any other line that comes after a
+later one stops the query with ``OutOfOrderError``.
 
 * invalid lines go to ``rejects``; every reading with its watermark and
   status goes to ``status``; too-late readings also go to ``late``;
@@ -10,10 +12,11 @@ against all earlier readings, provided lines arrive in ``seq`` order:
   is appended to the ``minima`` change log: an on-time result first, then a
   correction for every batch that brings accepted late readings.
 
-Every output is written as partition ``batch_id`` with overwrite, and the
-carried watermark of batch N is derived only from batches before N, so a
-batch replayed after a failure rewrites the same rows. The current minima
-are each window's latest row in the change log.
+Every batch writes its outputs to folders of its own with overwrite, and batch N
+starts from the watermark and the open windows that batch N-1 left, so a batch
+replayed after a failure rewrites the same rows, and its cost does not grow with
+the age of the stream. The current minima are each window's latest row in the
+change log.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from eventide.functions.windows import seconds_to_timestamp
 from eventide.operators import lateness
 from eventide.operators.ordered import plan_blocks
 from eventide.operators.readings import parse_lines
-from eventide.streaming.runner import latest_of, write_batch
+from eventide.streaming.keyed import OutOfOrderError
+from eventide.streaming.runner import latest_of, stage_batch
 
 MINIMA = T.StructType(
     [
@@ -37,6 +41,7 @@ MINIMA = T.StructType(
         T.StructField("ts_s", T.LongType()),
     ]
 )
+PROGRESS = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField("max_seq", T.LongType())])
 
 
 class SensorMinStream:
@@ -53,39 +58,50 @@ class SensorMinStream:
         """All batches of an output; its columns are declared, since a batch may have no rows."""
         return self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(self._path(name))
 
-    def _open_from(self, carried_ts: int | None) -> int | None:
+    def _before(self, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """What the batch before ``batch_id`` left in an output; nothing before the first."""
+        if batch_id == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self._path(name)}/batch_id={batch_id - 1}")
+
+    def _open_from(self, carried_ts: int | None) -> int:
         """Earliest window start that can still accept readings after ``carried_ts``."""
         if carried_ts is None:
-            return None
-        return carried_ts - lateness.OUT_OF_ORDER_S - self.lateness_s - self.window_s
-
-    def _carried(self, batch_id: int) -> tuple[int | None, int | None]:
-        """Largest event time and seq of all readings in batches before ``batch_id``."""
-        try:
-            progress = self.spark.read.parquet(self._path("progress"))
-        except Exception as exc:  # first batch: nothing carried yet
-            if "PATH_NOT_FOUND" in str(exc):
-                return None, None
-            raise
-        row = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ts"), F.max("max_seq")).first()
-        return row[0], row[1]
+            return -(2**63)
+        return max(carried_ts - lateness.OUT_OF_ORDER_S - self.lateness_s - self.window_s, -(2**63))
+
+    def _without_repeats(self, lines: DataFrame, batch_id: int, carried_seq: int | None) -> DataFrame:
+        """The lines that no earlier batch has applied.
+
+        A line at or below the last ``seq`` is skipped only when an earlier
+        batch wrote it; any other one came out of order and stops the query.
+        """
+        if carried_seq is None:
+            return lines
+        again = lines.where(F.col("seq") <= carried_seq)
+        lowest = again.agg(F.min("seq")).first()[0]
+        if lowest is None:
+            return lines
+        seqs = T.StructType([T.StructField("seq", T.LongType())])
+        applied = self._log("status", seqs).unionByName(self._log("rejects", seqs))
+        applied = applied.where((F.col("batch_id") < batch_id) & (F.col("seq") >= lowest))
+        unknown = again.join(applied, "seq", "left_anti").first()
+        if unknown is not None:
+            raise OutOfOrderError(f"line {unknown['seq']} arrived after line {carried_seq}; land files in arrival order")
+        return lines.where(F.col("seq") > carried_seq)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        carried_ts, carried_seq = self._carried(batch_id)
-        parsed = parse_lines(batch.select("seq", "feed", "line"))
-        if carried_seq is not None:
-            # A line repeated after a restart has a seq at or below one already applied.
-            parsed = parsed.where(F.col("seq") > F.lit(carried_seq))
-        parsed = parsed.persist()
+        carried_ts, carried_seq = self._before("progress", PROGRESS, batch_id).first() or (None, None)
+        lines = self._without_repeats(batch.select("seq", "feed", "line"), batch_id, carried_seq)
+        parsed = parse_lines(lines).persist()
         try:
             rejects = parsed.where(F.col("reason").isNotNull()).select("seq", "feed", "line", "reason")
-            write_batch(rejects.dropDuplicates(["seq"]), self._path("rejects"), batch_id)
+            stage_batch(rejects.dropDuplicates(["seq"]), self._path("rejects"), batch_id)
 
             valid = parsed.where(F.col("reason").isNull()).select("seq", "id", "ts_s", "num")
             status = lateness.reading_status(valid, plan_blocks(valid, "seq"), carried_max=carried_ts)
-            write_batch(status, self._path("status"), batch_id)
-            status = self._log("status", status.schema).where(F.col("batch_id") == batch_id)
-            write_batch(lateness.late_side_output(status), self._path("late"), batch_id)
+            status = stage_batch(status, self._path("status"), batch_id)
+            stage_batch(lateness.late_side_output(status), self._path("late"), batch_id)
 
             self._update_minima(status, batch_id, self._open_from(carried_ts))
 
@@ -95,33 +111,24 @@ class SensorMinStream:
                 F.greatest("max_ts", F.lit(carried_ts).cast("bigint")).alias("max_ts"),
                 F.greatest("max_seq", F.lit(carried_seq).cast("bigint")).alias("max_seq"),
             )
-            write_batch(stats, self._path("progress"), batch_id)
+            stage_batch(stats, self._path("progress"), batch_id)
         finally:
             parsed.unpersist()
 
-    def _update_minima(self, status: DataFrame, batch_id: int, open_from: int | None) -> None:
+    def _update_minima(self, status: DataFrame, batch_id: int, open_from: int) -> None:
+        """Combine new readings with the windows still open, and log the windows that got any."""
         accepted = status.where(F.col("status") != lateness.TOO_LATE)
-        fresh = accepted.groupBy("id", "start_s").agg(
-            F.min(F.struct("num", "seq", "ts_s")).alias("best")
+        before = self._before("open", MINIMA, batch_id).where(F.col("start_s") >= open_from)
+        best = F.struct("num", "seq", "ts_s").alias("best")
+        current = (
+            accepted.select("id", "start_s", best, F.lit(True).alias("fresh"))
+            .unionByName(before.select("id", "start_s", best, F.lit(False).alias("fresh")))
+            .groupBy("id", "start_s")
+            .agg(F.min("best").alias("best"), F.max("fresh").alias("fresh"))
+            .select("id", "start_s", "best.num", "best.seq", "best.ts_s", "fresh")
         )
-        try:
-            log = self._log("minima", MINIMA).where(F.col("batch_id") < batch_id)
-            if open_from is not None:
-                # Only windows that can still accept readings can change; the
-                # filter lets row-group statistics skip closed windows.
-                log = log.where(F.col("start_s") >= F.lit(open_from))
-            earlier = (
-                log.join(fresh.select("id", "start_s"), ["id", "start_s"], "left_semi")
-                .groupBy("id", "start_s")
-                .agg(F.max_by(F.struct("num", "seq", "ts_s"), "batch_id").alias("prev"))
-            )
-            fresh = fresh.join(earlier, ["id", "start_s"], "left").select(
-                "id", "start_s", F.least("best", "prev").alias("best")
-            )
-        except Exception as exc:  # first batch: no minima yet
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-        write_batch(fresh.select("id", "start_s", "best.num", "best.seq", "best.ts_s"), self._path("minima"), batch_id)
+        current = stage_batch(current, self._path("open"), batch_id)
+        stage_batch(current.where("fresh").drop("fresh"), self._path("minima"), batch_id)
 
     def minima(self) -> DataFrame:
         """Current minimum of every window: ``id, window_start, window_end, seq, ts_s, num``."""

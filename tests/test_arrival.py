@@ -14,6 +14,7 @@ from eventide.operators.ordered import plan_blocks
 from eventide.plans import streams, text
 from eventide.session import BASE_CONF
 from eventide.sinks.topics import TopicWriter, first_partition
+from eventide.streaming.keyed import OutOfOrderError
 from eventide.streaming.sensor_min import SensorMinStream
 from tests.oracle import assert_same_rows
 
@@ -86,6 +87,16 @@ def test_sensor_stream_may_begin_with_rejected_lines_only(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "out", "rejects")).count() == 2
 
 
+def test_sensor_stream_stops_at_a_line_out_of_order(spark, scratch):
+    job = SensorMinStream(spark, os.path.join(scratch, "out"))
+    schema = "seq long, feed string, line string"
+    job.process(spark.createDataFrame([(1, "f", "1,100,9"), (5, "f", "1,101,8")], schema), 0)
+    job.process(spark.createDataFrame([(1, "f", "1,100,9"), (6, "f", "1,102,9")], schema), 1)
+    with pytest.raises(OutOfOrderError, match="line 3 "):
+        job.process(spark.createDataFrame([(3, "f", "1,100,2"), (7, "f", "1,103,9")], schema), 2)
+    assert [r.num for r in job.minima().collect()] == [8]
+
+
 def test_large_values_stay_exact_beside_invalid_ones():
     found = _bounded(pd.Series(["9007199254740993", None]), (-(2**63), 2**63 - 1))
     assert found[0] == 9007199254740993 and pd.isna(found[1])

@@ -74,6 +74,22 @@ def test_consume_reads_then_commits(spark, odd, scratch):
     assert plans.topic_consume_job(spark, odd, commit_log=log).count() == 0
 
 
+def test_resume_writes_every_readers_position_after_its_output(spark, odd, scratch):
+    log = os.path.join(scratch, "commits")
+    status = plans.topic_resume(spark, odd, commit_log=log).collect()
+    written = spark.read.parquet(log).collect()
+    key = ("group_id", "topic", "part_no", "next_offset")
+    assert written and sorted(tuple(r[k] for k in key) for r in written) == sorted(tuple(r[k] for k in key) for r in status)
+
+
+def test_positions_stay_where_they_are_when_the_output_fails(spark, odd, scratch):
+    log = os.path.join(scratch, "commits")
+    broken = plans.read_table(spark, odd, "topic_records").withColumn("log_offset", F.raise_error(F.lit("no output")).cast("long"))
+    with pytest.raises(Exception, match="no output"):
+        plans.topic_resume(spark, odd, commit_log=log, records=broken)
+    assert not os.path.exists(log)
+
+
 def test_consume_start_positions(spark, odd, scratch):
     recs = _records(odd)
     recs = recs[recs.topic == "sensor-readings"]
