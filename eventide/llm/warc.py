@@ -106,18 +106,20 @@ def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = S
     shards = F.broadcast(_shard_of(rows.withColumn("range", in_range), shard_bytes))  # RANGES + 1 rows at most
 
     stored = rows.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Null ids cannot refer to themselves, so they count as smaller than any id.
-    revisits = rows.join(stored.drop("n"), "sha").where("page_id IS NULL OR page_id < refers_to").where("refers_to IS NOT NULL")
-    revisits = revisits.select(F.coalesce("page_id", F.lit(-1)).alias("of"), F.col("page_id").isNull().alias("unnamed"), "sha", "refers_to").distinct()
-    marked = known.select(
-        "*", F.sha1("payload").alias("sha"), F.coalesce("page_id", F.lit(-1)).alias("of"), F.col("page_id").isNull().alias("unnamed")
-    ).join(revisits, ["of", "unnamed", "sha"], "left")
-    placed = marked.withColumn("range", in_range).join(shards, "range").select("shard", "page_id", "url", "payload", "sha", "refers_to")
+    # Null ids cannot be referred to, so they count as smaller than any id.
+    revisits = rows.join(stored.drop("n"), "sha").where("page_id < refers_to OR page_id IS NULL AND refers_to IS NOT NULL")
+    # A row that names the response goes just before the pages that refer to it,
+    # so that payloads are shuffled once, to their shard, and never for a join.
+    named = known.withColumn("sha", F.sha1("payload")).unionByName(
+        revisits.select("page_id", "sha", "refers_to").distinct(), allowMissingColumns=True
+    )
+    placed = named.withColumn("range", in_range).join(shards, "range").drop("range", "bytes")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
         store.create_dir(root, recursive=True)
         shard, number, out, name, row, last = None, 0, None, "", None, None
+        referring, response = None, None
 
         def close() -> Iterator[pa.RecordBatch]:
             if out is not None:
@@ -127,6 +129,10 @@ def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = S
 
         for batch in batches:
             for page in batch.to_pylist():
+                own = (page["page_id"], page["sha"])
+                if page["refers_to"] is not None:
+                    referring, response = own, page["refers_to"]
+                    continue
                 if page["shard"] != shard or out.tell() >= file_bytes:
                     yield from close()
                     number = number + 1 if page["shard"] == shard else 0
@@ -134,16 +140,15 @@ def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = S
                     name = f"pages-{shard:06d}-{number:04d}.warc.gz"
                     row = {"temporary": f"{name}.{uuid.uuid4().hex}.tmp", "file": name, "shard": shard, "records": 0, "bytes": 0}
                     out = store.open_output_stream(f"{root}/{row['temporary']}", compression=None)
-                own = (page["page_id"], page["sha"])
                 again = own == last
-                refers_to = page["refers_to"] if page["refers_to"] is not None else page["page_id"] if again else None
+                refers_to = response if own == referring else page["page_id"] if again else None
                 out.write(encode_record(page["page_id"], page["url"], page["payload"], refers_to, again or refers_to is not None, date))
                 row["records"] += 1
                 last = own
         yield from close()
 
     tasks = max(rows.agg(F.sum("bytes")).first()[0] or 0, 1) // shard_bytes + 1
-    ordered = placed.repartition(tasks, "shard").sortWithinPartitions("shard", "page_id", "sha", "url")
+    ordered = placed.repartition(tasks, "shard").sortWithinPartitions("shard", "page_id", "sha", F.asc_nulls_last("refers_to"), "url")
     return publish(ordered.mapInArrow(write, FILES), folder)
 
 
