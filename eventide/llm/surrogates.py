@@ -17,8 +17,8 @@ the same one throughout the corpus:
 Surrogates are checked over the whole corpus. Where two values share one, or one
 is somebody's real value, all but the first value get another until none is left.
 
-Everything is DataFrame expressions. Only values that were found are shuffled
-for this, not texts.
+Everything is DataFrame expressions. Finding and checking shuffles only the
+values; texts are shuffled once, to meet their replacements.
 """
 
 from __future__ import annotations
@@ -178,5 +178,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     woven = F.zip_with(between, F.col("new_"), lambda gap, new: F.concat(gap, F.coalesce(new["surrogate"], F.lit(""))))
     text = F.when(F.col("new_").isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
     count = F.coalesce(F.size("new_"), F.lit(0))
-    joined = keyed.join(stage(replaced, "replacements"), "row_key_", "left")
+    # Replacements grow with the texts, so they are never broadcast, however few there are.
+    joined = keyed.join(stage(replaced, "replacements").hint("merge"), "row_key_", "left")
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], F.greatest(count, F.lit(0)).alias("replaced"))
