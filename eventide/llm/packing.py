@@ -1,8 +1,9 @@
 """Pack tokenized documents into training windows beside lexically similar ones.
 
-Documents are taken in shards with a BM25 inverted index each; document
-frequencies and the mean length cover the whole corpus. The first document of a
-window is its seed: it asks the index for its nearest neighbours not used yet,
+Documents are first put in order of the terms that tell most about them, so that
+similar ones stand together wherever in the corpus they come from. In that order
+they are taken in shards with a BM25 inverted index each; document frequencies
+and the mean length cover the whole corpus. The first document of a window is its seed: it asks the index for its nearest neighbours not used yet,
 which fill the window in that order. A document that does not fit is cut, and
 its rest opens the next window. Only the last window of a task stays partly
 empty, since an open window goes on into the next shard.
@@ -14,18 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import stage
 from eventide.llm.tokens import Tokenizer
 
-SHARD_DOCS = 256
+SHARD_DOCS = 512
 # A shard also ends here, so that very long documents do not add up in memory.
 SHARD_TOKENS = 4_000_000
 # BM25's usual term saturation and length normalisation.
 K1, B = 1.2, 0.75
+# So many terms place a document in the order of the corpus.
+TOPIC_TERMS = 8
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -63,6 +66,19 @@ class CorpusStatistics:
         # Terms in over half of all documents tell none apart and weigh nothing.
         self.idf = np.maximum(np.log((docs - frequency + 0.5) / (frequency + 0.5)), 0.0)
         self.mean_tokens = max(tokens / docs, 1.0)
+        # Terms of a single document bring it near no other.
+        self.shared_idf = np.where(frequency > 1, self.idf, 0.0)
+        self.rank = np.empty(vocabulary, ">u4")
+        self.rank[np.argsort(-frequency, kind="stable")] = np.arange(vocabulary)
+
+    def topic(self, ids: np.ndarray) -> bytes:
+        """Sort key of a document: its heaviest terms, those of most documents first."""
+        terms, times = np.unique(ids, return_counts=True)
+        weight = self.shared_idf[terms] * (times / (times + K1))
+        if len(terms) > TOPIC_TERMS:
+            best = np.argpartition(weight, -TOPIC_TERMS)[-TOPIC_TERMS:]
+            terms, weight = terms[best], weight[best]
+        return np.sort(self.rank[terms[weight > 0]]).tobytes()
 
 
 class ShardIndex:
@@ -136,6 +152,17 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
         yield doc_ids, docs
 
 
+def by_topic(tokenized: DataFrame, statistics: Broadcast[CorpusStatistics]) -> DataFrame:
+    """``tokenized`` in order of topic; a topic of many documents goes on over several partitions."""
+
+    @F.arrow_udf("binary")
+    def topic(ids: pa.Array) -> pa.Array:
+        return pa.array([statistics.value.topic(np.frombuffer(i.as_buffer(), "<u4")) for i in ids], pa.binary())
+
+    keyed = tokenized.select("doc_id", "ids", topic("ids").alias("topic"), F.monotonically_increasing_id().alias("row"))
+    return keyed.repartitionByRange("topic", "row").sortWithinPartitions("topic", "row").select("doc_id", "ids")
+
+
 def pack(docs: DataFrame, tokenizer: Tokenizer, window: int = 1024, end_id: int = 0) -> DataFrame:
     """Pack all of ``docs`` (``doc_id``, ``text``) into windows of ``window`` tokens.
 
@@ -165,4 +192,4 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, window: int = 1024, end_id: int
                 names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
 
-    return tokenized.mapInArrow(run, PIECES)
+    return by_topic(tokenized, statistics).mapInArrow(run, PIECES)

@@ -3,9 +3,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Reference
 
 from eventide.llm import jobs, packing
@@ -91,6 +93,31 @@ def test_similar_documents_share_windows(spark, tokenizer):
     assert sum(len(kinds) == 1 for kinds in windows.values()) > 0.8 * len(windows)
 
 
+def test_similar_documents_from_distant_files_share_windows(spark, tokenizer):
+    words = "apple stone river cloud horse glass paper metal bread chair table plant sugar ocean tiger piano robot lemon tower candle".split()
+    topics = [f"{a} {b} {c} " * 20 for a, b, c in combinations(words, 3)]
+    # Each topic has one document in the first half and one in the second, 1,140 rows apart.
+    docs = spark.createDataFrame(list(enumerate(topics * 2)), "doc_id long, text string").repartitionByRange(4, "doc_id")
+    windows = defaultdict(set)
+    for p in packing.pack(docs, tokenizer, window=256).collect():
+        windows[p.doc_id].add(p.sequence_id)
+    together = sum(bool(windows[i] & windows[i + len(topics)]) for i in range(len(topics)))
+    assert together > 0.8 * len(topics)
+
+
+def test_one_topic_is_spread_over_partitions(spark, tokenizer):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("apple pear plum").alias("text"))
+    other = spark.range(4000, 9000).select(F.col("id").alias("doc_id"), F.concat(F.lit("stone iron "), "id").alias("text"))
+    tokenized = packing.tokenize(docs.unionByName(other), tokenizer)
+    statistics = spark.sparkContext.broadcast(packing.CorpusStatistics(tokenized, tokenizer.vocabulary))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = packing.by_topic(tokenized, statistics).where("doc_id < 4000").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(parts) > 2 and sum(p["count"] for p in parts) == 4000
+
+
 def test_empty_table(spark, tokenizer, scratch):
     assert packing.pack(docs_of(spark).limit(0), tokenizer).count() == 0
     assert write_shards(docs_of(spark).limit(0), tokenizer, scratch).count() == 0
