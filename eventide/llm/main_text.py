@@ -37,7 +37,7 @@ BLOCKS = frozenset(
     """.split()
 )
 # Elements that hold no text of the page.
-SILENT = "script|style|head|title|noscript|template|textarea|svg|math|iframe|object|canvas|audio|video"
+SILENT = "script|style|title|noscript|template|textarea|svg|math|iframe|object|canvas|audio|video"
 # Elements whose text is never main text.
 ASIDE = frozenset("nav aside footer form menu dialog select button fieldset search".split())
 # The same by an element's class, id or role.

@@ -26,6 +26,10 @@ def test_main_text_is_the_article():
     assert main_text(PAGE).split("\n\n") == ["Fish & chips", f"{PROSE} More of it.", "Short.", f"A link <b> {PROSE}"]
 
 
+def test_page_without_end_of_head_keeps_its_text():
+    assert main_text(f"<head><title>T</title><meta charset=utf-8><style>p{{}}</style><body><p>{PROSE}") == PROSE
+
+
 def test_odd_pages_have_text_or_none(spark):
     pages = [None, "", "plain words", "<p", "<a href='", "<p>" * 5000 + "deep", "<script>x", "<p>" + PROSE * 5000]
     found = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
