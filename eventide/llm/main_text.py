@@ -5,6 +5,9 @@ navigation, and a longer run of prose with stop words means main text. Blocks
 inside elements that mark menus, adverts, forms, comments and the like are
 never main text. Short blocks and those without stop words stay open. The
 second pass gives each open block the label of its nearest decided neighbours.
+
+Names and forms also wrap whole pages. What such an element holds stands aside
+only if there is more prose around it, or far more in another one.
 """
 
 from __future__ import annotations
@@ -39,7 +42,9 @@ BLOCKS = frozenset(
 # Elements that hold no text of the page.
 SILENT = "script|style|title|noscript|template|textarea|svg|math|iframe|object|canvas|audio|video"
 # Elements whose text is never main text.
-ASIDE = frozenset("nav aside footer form menu dialog select button fieldset search".split())
+ASIDE = frozenset("nav aside footer menu dialog select button search".split())
+# Elements that mostly hold no main text, but may wrap all of it.
+FORMS = frozenset("form fieldset".split())
 # The same by an element's class, id or role.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|"
@@ -48,6 +53,10 @@ ASIDE_NAMES = re.compile(
     r"search|toolbar|pagination|pager)(?:$|[\s_-])",
     re.I,
 )
+# Names that tell what the layout has or lacks, such as has-sidebar.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.I)
+# Comments can be longer than the text they are about.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|respond|repl(?:y|ies))(?:$|[\s_-])", re.I)
 ATTRIBUTE = re.compile(r"""([a-z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|$)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*>""",
@@ -62,32 +71,71 @@ LINK_TEXT = 0.5
 GOOD, BAD, OPEN = 1, 0, -1
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+# What an element is: part of the text around it, aside, or aside unless it wraps the text.
+PLAIN, APART, WRAPPER, COMMENTS = range(4)
+
+
+def _role(tag: str, attributes: str, in_article: bool) -> int:
     if tag in ASIDE or (tag == "header" and not in_article):
-        return True
+        return APART
+    role = WRAPPER if tag in FORMS else PLAIN
     if not attributes or tag in ("body", "html", "main"):
-        return False
+        return role
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
-        if name in ("class", "id", "role") and ASIDE_NAMES.search(value):
-            return True
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and "display:none" in value.replace(" ", "")):
-            return True
-    return False
+            return APART
+        if name in ("class", "id", "role"):
+            value = LAYOUT.sub("", value)
+            if ASIDE_NAMES.search(value):
+                role = max(role, COMMENTS if COMMENT_NAMES.search(value) else WRAPPER)
+    return role
+
+
+def _wrappers_of_text(around: list[int], comments: list[bool], prose: list[int]) -> list[bool]:
+    """Which wrappers hold main text; the first is the page, and each other one stands in ``around``."""
+    kept, total = [True], [prose[0]]
+    largest = max(p for p, c in zip(prose, comments) if not c)
+    for i in range(1, len(around)):
+        outside = total[around[i]]
+        kept.append(not comments[i] and prose[i] > max(outside, largest // 2))
+        total.append(outside + prose[i] * kept[i])
+    if not any(p for p, k in zip(prose, kept) if k):  # nothing but comments
+        return [True if p else k for p, k in zip(prose, kept)]
+    return kept
 
 
 def text_blocks(page: str) -> list[tuple[str, float, bool]]:
     """The page's blocks in order: text, share of it inside links, and whether it stands aside."""
     blocks, pieces, linked, in_link = [], [], 0, False
-    opened: list[tuple[str, bool, bool]] = []  # element, aside, within an article
+    opened: list[tuple[str, int, bool]] = []  # element, its wrapper or -1 if aside, within an article
+    around, forms, comments, prose = [0], [False], [False], [0]  # of each wrapper; the first is the page
 
     def close() -> None:
         nonlocal pieces, linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((text, linked / len(text), bool(opened) and opened[-1][1]))
+            wrapper, link_share = opened[-1][1] if opened else 0, linked / len(text)
+            blocks.append((text, link_share, wrapper))
+            if wrapper >= 0 and first_label(text, link_share, False) == GOOD:
+                prose[wrapper] += len(text)
         pieces, linked = [], 0
 
+    def enter(tag: str, attributes: str, wrapper: int, article: bool) -> int:
+        role = _role(tag, attributes, article)
+        if wrapper < 0 or role == APART:
+            return -1
+        if role != PLAIN:
+            around.append(wrapper)
+            forms.append(tag in FORMS)
+            comments.append(role == COMMENTS)
+            prose.append(0)
+            return len(around) - 1
+        # The main element is never part of an aside, and an article never part of a form.
+        while wrapper and (tag == "main" or (tag == "article" and forms[wrapper])):
+            wrapper = around[wrapper]
+        return wrapper
+
     def add(text: str) -> None:
         nonlocal linked
         pieces.append(text)
@@ -110,15 +158,17 @@ def text_blocks(page: str) -> list[tuple[str, float, bool]]:
                 in_link = False
                 while any(o[0] == tag for o in opened) and opened.pop()[0] != tag:
                     pass
-            elif tag not in ("p", "hr"):
-                aside, article = opened[-1][1:] if opened else (False, False)
-                article = article or tag in ("article", "main")
-                opened.append((tag, aside or _is_aside(tag, mark[4], article), article))
-            elif tag == "p" and _is_aside(tag, mark[4], True):
-                opened.append((tag, True, True))
+            else:
+                wrapper, article = opened[-1][1:] if opened else (0, False)
+                if tag not in ("p", "hr"):
+                    article = article or tag in ("article", "main")
+                    opened.append((tag, enter(tag, mark[4], wrapper, article), article))
+                elif tag == "p" and _role(tag, mark[4], True) != PLAIN:
+                    opened.append((tag, enter(tag, mark[4], wrapper, True), True))
     add(page[end:])
     close()
-    return blocks
+    kept = _wrappers_of_text(around, comments, prose)
+    return [(text, link_share, wrapper < 0 or not kept[wrapper]) for text, link_share, wrapper in blocks]
 
 
 def first_label(text: str, link_share: float, aside: bool) -> int:

@@ -30,6 +30,17 @@ def test_page_without_end_of_head_keeps_its_text():
     assert main_text(f"<head><title>T</title><meta charset=utf-8><style>p{{}}</style><body><p>{PROSE}") == PROSE
 
 
+def test_wrappers_do_not_hide_the_text():
+    article = f"<p>{PROSE}</p>" * 5
+    text = "\n\n".join([PROSE] * 5)
+    for wrapper in ("div class='content has-sidebar'", "div class=no-sidebar", "div class='social page'", "form action=/", "form id=search"):
+        tag = wrapper.split()[0]
+        for inner in (article, f"<article>{article}</article>", f"<main>{article}</main>"):
+            page = f"<body><{wrapper}>{inner}<div class=comments>{article * 3}</div></{tag}><div class=sidebar><p>{PROSE}</p></div>"
+            assert main_text(page) == text, (wrapper, inner[:9])
+    assert main_text(f"<form><article>{article}</article></form>{article}") == f"{text}\n\n{text}"
+
+
 def test_odd_pages_have_text_or_none(spark):
     pages = [None, "", "plain words", "<p", "<a href='", "<p>" * 5000 + "deep", "<script>x", "<p>" + PROSE * 5000]
     found = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
