@@ -1,9 +1,10 @@
 """Extract the main text of web pages by classifying their text blocks twice.
 
 The first pass decides blocks by what they hold: much link text means
-navigation, and a longer run of prose with stop words means main text. Blocks
+navigation, and a longer run of prose means main text: by its stop words, or in
+any language by its length and few links. Blocks
 inside elements that mark menus, adverts, forms, comments and the like are
-never main text. Short blocks and those without stop words stay open. The
+never main text. Short blocks stay open. The
 second pass gives each open block the label of its nearest decided neighbours.
 
 Names and forms also wrap whole pages. What such an element holds stands aside
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = frozenset(
     """
     a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they
@@ -29,6 +30,12 @@ STOP_WORDS = frozenset(
     als auch auf aus bei das dass dem den der die ein eine einen er es für hat ich im ist mit nicht noch sich sie sind
     so und von war wie zu
     al como con del el ella ellos entre era esta está este ha las lo los más muy no o para pero por su sus una y
+    alla anche che col da dal della delle di gli ho il loro nel nella non per più questo sono tra un
+    ao aos as com da das do dos ela ele em foi isso já mais mas na nas não nos os ou pela pelo são se seu sua um uma
+    aan dat deze dit door een het hij maar met naar niet nog om ook op te van voor werd wij ze zijn
+    ale był była być dla do jak jako jego jej jest już ma na nie od oraz po pod przez się są tak tego to tym w z za że
+    а без бы был была были было в во вы где для до его ее если есть же за и из или их к как когда мы на не но о об он
+    она они от по при с так также то только у уже что это я
     """.split()
 )
 # Elements that begin and end a block of text.
@@ -63,10 +70,16 @@ MARKUP = re.compile(
     re.I | re.S,
 )
 WORDS = re.compile(r"[^\W\d_]+")
+# Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese. Two make about a word.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
+SENTENCE_END = re.compile(r"[.!?…。！？।۔؟։]['\"”’»)\]」』]*$")
 
 PROSE_WORDS = 10
 PROSE_STOP_WORDS = 0.1
 LINK_TEXT = 0.5
+# Blocks with fewer links than this are prose in any language if they are long or end like a sentence.
+LONG_WORDS = 20
+PROSE_LINK_TEXT = 0.2
 
 GOOD, BAD, OPEN = 1, 0, -1
 
@@ -176,9 +189,12 @@ def first_label(text: str, link_share: float, aside: bool) -> int:
     if aside or link_share > LINK_TEXT:
         return BAD
     words = WORDS.findall(text.lower())
-    if len(words) >= PROSE_WORDS and sum(w in STOP_WORDS for w in words) >= PROSE_STOP_WORDS * len(words):
+    size = len(words) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
+    if size < PROSE_WORDS:
+        return OPEN
+    if sum(w in STOP_WORDS for w in words) >= PROSE_STOP_WORDS * size:
         return GOOD
-    return OPEN
+    return GOOD if link_share <= PROSE_LINK_TEXT and (size >= LONG_WORDS or SENTENCE_END.search(text)) else OPEN
 
 
 def inherit(labels: list[int], fixed: list[bool]) -> list[bool]:

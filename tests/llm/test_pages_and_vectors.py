@@ -41,6 +41,17 @@ def test_wrappers_do_not_hide_the_text():
     assert main_text(f"<form><article>{article}</article></form>{article}") == f"{text}\n\n{text}"
 
 
+def test_prose_of_any_language_stays_beside_linked_headlines():
+    prose = [
+        "Смотритель маяка стоял у двери и ждал лодку с лампой в руке, пока ветер не стих.",
+        "Latarnik stał przy drzwiach i czekał na łódź z lampą w ręku, aż wiatr ucichł.",
+        "灯塔看守人站在门口，手里提着灯，等待着小船在风停之后回到港口。",
+        "Majakanvartija seisoi ovella ja odotti venettä lamppu kädessään, kunnes tuuli viimein tyyntyi illalla.",
+    ]
+    for text in prose:
+        assert main_text(f"<h2><a href=a>{text[:12]}</a></h2><p>{text}</p><p>{text}</p>") == f"{text}\n\n{text}"
+
+
 def test_odd_pages_have_text_or_none(spark):
     pages = [None, "", "plain words", "<p", "<a href='", "<p>" * 5000 + "deep", "<script>x", "<p>" + PROSE * 5000]
     found = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
