@@ -44,6 +44,22 @@ SYLLABLES = {
 
 _ANY_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names.split())
 _FAMILY = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+# Telephone numbers have a country code, an area code in brackets or a national form;
+# dates and numbers in groups of thousands have none of these.
+PHONES = [
+    r"\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{1,8}(?:[ .-]\d{2,8}){0,5}",
+    r"\+\d{8,15}",
+    # A year in brackets is no area code.
+    r"(?:[178][ .-]?)?\((?!(?:19|20)\d\d\))(?=\d{2,5}\)(?:[ .-]?\d){5})\d{2,5}\)[ .-]?\d{2,8}(?:[ .-]\d{2,8}){0,4}",
+    # North America; Spain and Poland; Russia.
+    r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"\d{3}-\d{3}-\d{3}",
+    r"8[ -]\d{3}[ -]\d{3}[ -]\d{2}[ -]\d{2}",
+    # Countries that dial 0 before the area code.
+    r"(?!\d\d[.-]\d\d[.-]\d{4}(?!\d))(?=(?:[ ./-]?\d){9})0\d{1,5}(?:[ .-]|/(?=\d{5}))\d{2,8}(?:[ .-]\d{2,8}){0,4}",
+    # Denmark and Norway.
+    r"(?<!\d[ .-])\d\d(?: \d\d){3}(?![ .-]?\d)",
+]
 # Kinds of values in the order in which they are tried, each as a Java regular expression.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}\b",
@@ -52,8 +68,7 @@ KINDS = {
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\d-])",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w-])"
-    r"|(?<![\w.+-])\+\d{8,15}(?!\d)",
+    "phone": rf"(?<![\w.+-])(?:{'|'.join(PHONES)})(?![\w-])",
     "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_ANY_GIVEN})(?= {_FAMILY})",
     "family": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:(?:{TITLES})\.?|{_ANY_GIVEN}) ){_FAMILY}",
 }

@@ -122,3 +122,17 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert all(0 < int(o) < 255 for o in ip.split("."))
     assert not any(x in " ".join(t for t in texts.values() if t) for x in ("Keller", "anna.k", "555-0100", "10.0.0.12", "Петров"))
     assert {r.text for r in replace_personal_data(docs, key="other").collect() if r.doc_id == 1} != {texts[1]}
+
+
+def test_phone_numbers_are_told_from_dates_and_amounts(spark):
+    # All numbers here are made up.
+    phones = "+49 30 1234567|+44 7700 900123|+44 (0)20 7946 0958|+493012345678|0049 30 1234567|(030) 1234567|030/1234567|0171 2345678|01 23 45 67 89|555-010-1234|8 (495) 123-45-67|12 34 56 78"
+    others = "2024-01-15|15.01.2024|01-02-2024|10 000 000|1.000.000|1 234 567 890|(2019) 12 345|2019-2020"
+    rows = [(i, f"It says {v}, here.") for i, v in enumerate(f"{phones}|{others}".split("|"))]
+    found = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), key="k").collect()}
+    for i, text in rows:
+        if i <= phones.count("|"):
+            assert found[i].replaced == 1 and found[i].text != text, text
+            assert re.sub(r"\d", "9", found[i].text) == re.sub(r"\d", "9", text)
+        else:
+            assert found[i].text == text
