@@ -18,6 +18,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,26 +123,55 @@ def reading_status(
     Columns: ``seq, id, ts_s, num, wm_s, window_start, window_end, status``
     plus ``start_s`` (window start in epoch seconds, kept for grouping).
     """
-    wm = with_max_before(readings, blocks, carried_max, materialize)
-    wm_s = F.try_subtract(F.col("max_before"), F.lit(delay_s).cast("bigint"))
-    start_s = window_start_seconds(F.col("ts_s"), window_s)
-    return (
-        wm.withColumn("wm_s", wm_s)
-        .withColumn("start_s", start_s)
-        .select(
-            "seq",
-            "id",
-            "ts_s",
-            "num",
-            "wm_s",
-            seconds_to_timestamp(F.col("start_s")).alias("window_start"),
-            seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint"))).alias("window_end"),
-            status_of(F.col("wm_s"), _later(F.col("start_s"), window_s), lateness_s).alias("status"),
-            "start_s",
-        )
+    return judged(with_max_before(readings, blocks, carried_max, materialize), delay_s, window_s, lateness_s).select(
+        "seq",
+        "id",
+        "ts_s",
+        "num",
+        "wm_s",
+        seconds_to_timestamp(F.col("start_s")).alias("window_start"),
+        seconds_to_timestamp(F.try_add(F.col("start_s"), F.lit(window_s).cast("bigint"))).alias("window_end"),
+        "status",
+        "start_s",
     )
 
 
+def judged(
+    met: DataFrame, delay_s: int = OUT_OF_ORDER_S, window_s: int = WINDOW_S, lateness_s: int = ALLOWED_LATENESS_S
+) -> DataFrame:
+    """Add ``wm_s``, ``start_s`` and ``status`` to readings with ``max_before``."""
+    placed = met.withColumns(
+        {
+            "wm_s": F.try_subtract(F.col("max_before"), F.lit(delay_s).cast("bigint")),
+            "start_s": window_start_seconds(F.col("ts_s"), window_s),
+        }
+    )
+    return placed.withColumn("status", status_of(F.col("wm_s"), _later(F.col("start_s"), window_s), lateness_s))
+
+
+def plan_lateness(met: DataFrame, delays: Sequence[int], latenesses: Sequence[int], window_s: int = WINDOW_S) -> DataFrame:
+    """Counts per status under every pair of watermark delay and allowed lateness.
+
+    One pass over readings with ``max_before``: a window is open to a reading
+    while the greatest time before it is below the window's end plus the delay,
+    and accepts it while that is below the end plus delay and lateness.
+    """
+    end_s = _later(window_start_seconds(F.col("ts_s"), window_s), window_s)
+    before = F.col("max_before")
+    bounds = sorted({d + l for d in delays for l in (0, *latenesses)})
+    counts = met.agg(
+        F.count(F.lit(1)).alias("all"), *(F.count_if(before.isNull() | (before < _later(end_s, b))).alias(f"within_{b}") for b in bounds)
+    )
+    pairs = [
+        F.struct(
+            F.lit(d).alias("delay_s"), F.lit(l).alias("lateness_s"), F.col(f"within_{d}").alias(ON_TIME),
+            (F.col(f"within_{d + l}") - F.col(f"within_{d}")).alias(LATE_ACCEPTED), (F.col("all") - F.col(f"within_{d + l}")).alias(TOO_LATE),
+        )
+        for d in delays for l in latenesses
+    ]
+    return counts.select(F.inline(F.array(*pairs)))
+
+
 def _lowest(num: str = "num", seq: str = "seq", ts_s: str = "ts_s") -> Column:
     # Compared field by field: lowest num, then the earlier arrival.
     return F.struct(F.col(num).alias("num"), F.col(seq).alias("seq"), F.col(ts_s).alias("ts_s"))

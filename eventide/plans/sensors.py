@@ -13,12 +13,14 @@ compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.readings import parsed_reading
-from eventide.operators import hooks, keyed, lateness, process, readings
-from eventide.operators.ordered import SeqBlocks, plan_blocks
+from eventide.operators import hooks, keyed, lateness, process, readings, rollups
+from eventide.operators.ordered import SeqBlocks, plan_blocks, running_aggregate
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
 
@@ -63,12 +65,16 @@ def ascending_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.ascending_watermark(readings.valid_readings(lines), _blocks(lines))
 
 
-def _status(lines: DataFrame) -> DataFrame:
-    """Statuses computed from a written table of the parsed readings, so that lines are parsed once."""
-    path = f"{new_run_dir(lines.sparkSession, "reading_status")}/readings"
+def _written_readings(lines: DataFrame, job: str) -> DataFrame:
+    path = f"{new_run_dir(lines.sparkSession, job)}/readings"
     valid = readings.valid_readings(lines)
     valid.write.parquet(path)
-    valid = lines.sparkSession.read.schema(valid.schema).parquet(path)
+    return lines.sparkSession.read.schema(valid.schema).parquet(path)
+
+
+def _status(lines: DataFrame) -> DataFrame:
+    """Statuses computed from a written table of the parsed readings, so that lines are parsed once."""
+    valid = _written_readings(lines, "reading_status")
     return lateness.reading_status(valid, _blocks(valid), materialize=False)
 
 
@@ -126,6 +132,57 @@ def sensor_gap_job(spark: SparkSession, tables_dir: str, max_silence: int = 600)
     return lateness.silences(spark.read.schema(spans.schema).parquet(f"{out}/spans"), max_silence)
 
 
+def lateness_plan_job(
+    spark: SparkSession, tables_dir: str, delays: Sequence[int] = (0, 5, 15, 30, 60), latenesses: Sequence[int] = (0, 60, 300)
+) -> DataFrame:
+    """How many readings would be on time, accepted late or lost under each pair of settings."""
+    valid = _written_readings(_lines(spark, tables_dir), "lateness_plan_job")
+    return lateness.plan_lateness(lateness.with_max_before(valid, _blocks(valid), materialize=False), delays, latenesses)
+
+
+def late_file_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in one feed after another and correct the running totals published before it.
+
+    After each feed all totals are written anew to ``totals/step=N`` under
+    ``out_dir``, beside the value ``published`` so far. Returns per feed its
+    readings and how many earlier totals it revised.
+    """
+    out = out_dir or new_run_dir(spark, "late_file_job")
+    names = [row["feed"] for row in _lines(spark, tables_dir).select("feed").distinct().orderBy("feed").collect()]
+    feeds = spark.createDataFrame(list(enumerate(names)), "step int, feed string")
+    parsed = readings.parse_lines(_lines(spark, tables_dir).select("seq", "feed", "line")).where("id IS NOT NULL")
+    arrived = parsed.select("seq", "feed", "id", "num").dropDuplicates(["seq"]).join(F.broadcast(feeds), "feed")
+    arrived.select("step", "seq", "id", "num", F.lit(None).cast("bigint").alias("published")).write.partitionBy("step").parquet(f"{out}/readings")
+    arrived = spark.read.parquet(f"{out}/readings")
+
+    blocks, totals = _blocks(arrived), None
+    for step in range(len(names)):
+        rows = arrived.where(F.col("step") == step).drop("step")
+        if totals is not None:
+            rows = rows.unionByName(totals.select("seq", "id", "num", F.col("num_sum").alias("published")))
+        current = running_aggregate(rows, F.col("num").cast("bigint"), keys=["id"], order=["seq"], blocks=blocks, out="num_sum")
+        current.write.parquet(f"{out}/totals/step={step}")
+        totals = spark.read.schema(current.schema).parquet(f"{out}/totals/step={step}")
+    if totals is None:
+        return feeds.select("feed", F.lit(0).cast("bigint").alias("readings"), F.lit(0).cast("bigint").alias("revised"))
+    changes = spark.read.parquet(f"{out}/totals").groupBy("step").agg(
+        F.count_if(F.col("published").isNull()).alias("readings"), F.count_if(F.col("published") != F.col("num_sum")).alias("revised")
+    )
+    return feeds.join(changes, "step", "left").select("feed", F.coalesce("readings", F.lit(0)).alias("readings"), F.coalesce("revised", F.lit(0)).alias("revised"))
+
+
+def reading_rollup_job(spark: SparkSession, tables_dir: str, span_s: int = 3600, out_dir: str | None = None) -> DataFrame:
+    """Readings, sensors and value quantiles per hour, merged from stored ten-second summaries.
+
+    The summaries go to ``summaries`` under ``out_dir``;
+    ``operators.rollups.merge_summaries`` turns them into any longer span.
+    """
+    out = out_dir or new_run_dir(spark, "reading_rollup_job")
+    summaries = rollups.summarize(readings.parse_readings(_lines(spark, tables_dir)))
+    summaries.write.parquet(f"{out}/summaries")
+    return rollups.merge_summaries(spark.read.schema(summaries.schema).parquet(f"{out}/summaries"), span_s)
+
+
 def window_all(spark: SparkSession, tables_dir: str, size_s: int = 10) -> DataFrame:
     """Readings count and value total per window, all sensors together."""
     return lateness.window_all(readings.parse_readings(_lines(spark, tables_dir)), size_s)
@@ -347,3 +404,25 @@ SELECT id, seq, ts_s, prev_num, num FROM (
   FROM ({PARSE_READINGS_SQL}))
 WHERE num > prev_num
 """
+
+LATENESS_PLAN_JOB_SQL = f"""
+WITH met AS (SELECT {_MAX_BEFORE} AS before, ts_s - ((ts_s % 15) + 15) % 15 + 15 AS end_s FROM ({PARSE_READINGS_SQL})),
+pairs AS (SELECT CAST(d AS INTEGER) AS delay_s, CAST(l AS INTEGER) AS lateness_s
+          FROM (SELECT unnest([0, 5, 15, 30, 60]) AS d), (SELECT unnest([0, 60, 300]) AS l))
+SELECT delay_s, lateness_s,
+  count(*) FILTER (before IS NULL OR before - delay_s < end_s) AS on_time,
+  count(*) FILTER (before - delay_s >= end_s AND before - delay_s < end_s + lateness_s) AS late_accepted,
+  count(*) FILTER (before - delay_s >= end_s + lateness_s) AS too_late
+FROM pairs, met GROUP BY delay_s, lateness_s
+"""
+
+LATE_FILE_JOB_SQL = f"""
+WITH r AS (SELECT feed, seq, id, num FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL),
+feeds AS (SELECT DISTINCT feed FROM sensor_lines),
+changed AS (
+  SELECT f.feed, r.feed AS own,
+         sum(CASE WHEN r.feed = f.feed THEN r.num ELSE 0 END) OVER (PARTITION BY f.feed, r.id ORDER BY r.seq) AS change
+  FROM feeds f JOIN r ON r.feed <= f.feed)
+SELECT f.feed, count(*) FILTER (own = f.feed) AS readings, count(*) FILTER (own <> f.feed AND change <> 0) AS revised
+FROM feeds f LEFT JOIN changed USING (feed) GROUP BY f.feed
+"""

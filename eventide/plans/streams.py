@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 
 from eventide.functions.readings import parsed_reading
 from eventide.operators import process, tokens, topics
+from eventide.plans.sensors import STATUS_SQL
+from eventide.plans.text import TOKENIZE_SQL
 from eventide.session import new_run_dir
 from eventide.sinks.kv import ChangeLogStore, decimal_text
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming import keyed
+from eventide.streaming import closing, keyed, silence
 from eventide.streaming import process as stream_process
-from eventide.streaming.runner import latest_per_key, run_available, write_batch
+from eventide.streaming.runner import latest_per_key, run_available, run_batches, saved_state, write_batch
+from eventide.streaming.seen import first_arrivals
 from eventide.streaming.sensor_min import SensorMinStream
 
-# No query here sets a watermark: Spark drops rows older than one, and files
-# may land in any order. State therefore grows with the distinct keys, which
-# RocksDB keeps on disk.
+# Only closing windows and alarms for silence set a watermark: Spark drops rows
+# older than one, and files may land in any order. The state of other queries
+# grows with the distinct keys, which RocksDB keeps on disk.
 
 
 def _valid_readings(stream: DataFrame) -> DataFrame:
@@ -43,13 +46,17 @@ def _run_file_sink(spark: SparkSession, result: DataFrame, job: str, run_dir: st
 
 def _run_totals(rows: DataFrame, totals: keyed.RunningTotals, checkpoint: str) -> DataFrame:
     run_available(rows.writeStream.foreachBatch(totals.process), checkpoint)
-    return rows.sparkSession.read.parquet(f"{totals.out}/rows")
+    return totals.read(rows.sparkSession)
 
 
 def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Per reading, its sensor's running total, carried from batch to batch."""
+    """Per reading, its sensor's running total, carried from batch to batch.
+
+    Files may land in any order: a late reading revises the totals after it.
+    """
     run = run_dir or new_run_dir(spark, "rolling_sum_stream")
-    readings = _valid_readings(stream_table(spark, tables_dir, "sensor_lines")).select("seq", "id", "num")
+    parsed = stream_table(spark, tables_dir, "sensor_lines").select("seq", parsed_reading(F.col("line")).alias("r"))
+    readings = first_arrivals(parsed.where(F.col("r.reason").isNull()).select("seq", "r.id", "r.num"))
     totals = keyed.RunningTotals(f"{run}/out", key="id", order=["seq"], name="num_sum", value="num")
     return _run_totals(readings, totals, f"{run}/checkpoint").select("seq", "id", "num", "num_sum")
 
@@ -57,11 +64,16 @@ def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None
 def _running_count_stream(spark: SparkSession, tables_dir: str, key: str, run: str) -> DataFrame:
     lines = stream_table(spark, tables_dir, "text_lines").select("seq", key)
     totals = keyed.RunningTotals(f"{run}/out", key=key, order=["seq"], name="cnt")
-    return _run_totals(lines, totals, f"{run}/checkpoint").select("seq", key, "cnt")
+    rows = _run_totals(lines, totals, f"{run}/checkpoint").select("seq", key, "cnt")
+    run_available(totals.counters(spark, lines.schema[key]).writeStream.outputMode("update").format("noop"), f"{run}/counters")
+    return rows
 
 
 def keyed_running_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Per line, how many rows with that exact line arrived so far."""
+    """Per line, how many rows with that exact line arrived so far.
+
+    The newest counters stay in the state store, where ``saved_counters`` finds them.
+    """
     return _running_count_stream(spark, tables_dir, "line", run_dir or new_run_dir(spark, "keyed_running_count_stream"))
 
 
@@ -144,19 +156,29 @@ def tumbling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
     return latest_per_key(spark, f"{run}/totals", ["word", "window_start", "window_end"], ["cnt"])
 
 
-def arrivals_per_feed(lines: DataFrame) -> DataFrame:
-    """Running count of distinct arrivals (``seq``) per feed, for update-mode output."""
-    once = lines.select("seq", "feed").dropDuplicates(["seq"])
-    return once.groupBy("feed").agg(F.count(F.lit(1)).alias("lines"))
+def saved_counters(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Each line's newest counter, as ``keyed_running_count_stream`` saved it under ``run_dir``.
+
+    Reads the state of the stopped stream and leaves it as it is.
+    """
+    return saved_state(spark, f"{run_dir}/counters", ["line"], "cnt")
 
 
 def restartable_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Lines received per feed, each arrival counted once: stops after a micro-batch and resumes."""
+    """Lines received per feed, each arrival counted once: stops after a micro-batch and resumes.
+
+    Each micro-batch writes what it adds. The first one reads a single file, so
+    that a table of several files is read in two runs.
+    """
     run = run_dir or new_run_dir(spark, "restartable_count")
-    for batches in (1, None):
-        counts = arrivals_per_feed(stream_table(spark, tables_dir, "sensor_lines"))
-        _run_update_totals(spark, counts, run, lambda b, i: write_batch(b, f"{run}/counts", i), batches)
-    return latest_per_key(spark, f"{run}/counts", ["feed"], ["lines"])
+    for files, batches in ((1, 1), (None, None)):
+        lines = first_arrivals(stream_table(spark, tables_dir, "sensor_lines", files).select("seq", "feed"))
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch.groupBy("feed").agg(F.count(F.lit(1)).alias("lines")), f"{run}/counts", batch_id)
+
+        run_batches(lines, add, f"{run}/checkpoint", batches)
+    return spark.read.parquet(f"{run}/counts").groupBy("feed").agg(F.sum("lines").alias("lines"))
 
 
 def sensor_min_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -180,3 +202,57 @@ def keyed_process_stream(spark: SparkSession, tables_dir: str, run_dir: str | No
         readings, process.rise_alert, ["id"], "seq", process.RISE_SCHEMA, time_ms="ts_ms"
     )
     return _run_file_sink(spark, result, "keyed_process_stream", run_dir)
+
+
+def silence_alarm_stream(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, max_silence: int = silence.MAX_SILENCE_S
+) -> DataFrame:
+    """Alarms for sensors that sent nothing usable for ``max_silence`` seconds: ``id, last_s``.
+
+    The alarms known so far come out after the first micro-batch; then the
+    stream resumes from its checkpoint and goes on to the end of its input.
+    """
+    run = run_dir or new_run_dir(spark, "silence_alarm_stream")
+    activity = silence.SensorActivity(spark, f"{run}/readings", max_silence)
+    for files, batches in ((1, 1), (None, None)):
+        run_batches(stream_table(spark, tables_dir, "sensor_lines", files), activity.process, f"{run}/checkpoint", batches)
+        alarms = silence.silence_alarms(spark, f"{run}/readings/activity", max_silence)
+        run_available(alarms.writeStream.format("parquet").option("path", f"{run}/alarms"), f"{run}/timers")
+    return spark.read.parquet(f"{run}/alarms")
+
+
+def window_close_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None, finish: bool = True) -> DataFrame:
+    """One final total per token and 10 s window, written when the window closes.
+
+    Rows that come later than 15 s after their window are in ``rows/late`` under
+    ``run_dir``. With ``finish=False`` the windows still open stay so, and the
+    next run with the same ``run_dir`` goes on with them.
+    """
+    run = run_dir or new_run_dir(spark, "window_close_stream")
+    rows = closing.PunctualRows(spark, f"{run}/rows")
+    run_available(stream_table(spark, tables_dir, "text_lines").writeStream.foreachBatch(rows.process), f"{run}/checkpoint")
+    if finish:
+        rows.finish()
+    totals = closing.final_totals(spark, f"{run}/rows/on_time")
+    run_available(totals.writeStream.format("parquet").option("path", f"{run}/totals"), f"{run}/windows")
+    return spark.read.parquet(f"{run}/totals")
+
+
+SILENCE_ALARM_STREAM_SQL = f"""
+WITH s AS ({STATUS_SQL}),
+heard AS (SELECT id, wm_s, max(ts_s) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_s
+          FROM s WHERE status <> 'too_late'
+          UNION ALL
+          SELECT id, (SELECT max(ts_s) - 15 FROM s), max(ts_s) FROM s WHERE status <> 'too_late' GROUP BY id)
+SELECT DISTINCT id, last_s FROM heard WHERE last_s + 600 <= wm_s
+"""
+
+WINDOW_CLOSE_STREAM_SQL = f"""
+WITH met AS (SELECT seq, time_bucket(INTERVAL 10 SECOND, event_time::TIMESTAMP, TIMESTAMP '1970-01-01') AS window_start,
+                    max(event_time::TIMESTAMP) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 15 SECOND AS wm
+             FROM text_lines WHERE event_time IS NOT NULL)
+SELECT word, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS cnt
+FROM ({TOKENIZE_SQL}) JOIN met USING (seq)
+WHERE wm IS NULL OR wm < window_start + INTERVAL 10 SECOND
+GROUP BY word, window_start
+"""

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.placement import key_partition
 from eventide.functions.readings import format_reading, parsed_reading
 from eventide.functions.windows import seconds_to_timestamp, window_start_seconds
 from eventide.functions.codecs import encode_utf8
-from eventide.operators import tokens, topics
+from eventide.operators import lateness, tokens, topics
+from eventide.operators.ordered import plan_blocks, running_aggregate
 from eventide.operators.readings import parse_readings
 from eventide.session import new_run_dir
 from eventide.sinks.console import print_rows
 from eventide.sinks.kv import ChangeLogStore, decimal_text
-from eventide.sinks.topics import Partitioner, TopicWriter, first_partition
+from eventide.sinks.topics import Partitioner, TopicWriter, first_partition, producer_partition
 from eventide.sources.tables import READER_POSITIONS, read_table
 
 SENSOR_TOPIC = "sensor-readings"
@@ -62,8 +64,8 @@ def topic_sink(spark: SparkSession, tables_dir: str, writer: TopicWriter | None
 def topic_produce_job(spark: SparkSession, tables_dir: str, writer: TopicWriter | None = None) -> DataFrame:
     """Send the outbox: quarantine invalid requests, write valid ones, report per topic.
 
-    The delivery report (``topic, delivered``) is computed only after the
-    write returned successfully.
+    The delivery report (``topic, delivered``) is what the write itself
+    counted, one counter per declared topic.
     """
     out = new_run_dir(spark, "topic_produce_job")
     status = _request_status(spark, tables_dir)
@@ -71,8 +73,8 @@ def topic_produce_job(spark: SparkSession, tables_dir: str, writer: TopicWriter
     status = spark.read.parquet(f"{out}/requests")
     topics.outbox_rejects(status).write.parquet(f"{out}/rejects")
     records = topics.sink_records(topics.valid_requests(status))
-    (writer or TopicWriter(path=f"{out}/log")).write(records, _t(spark, tables_dir, "topic_layout"))
-    return records.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"))
+    delivered = (writer or TopicWriter(path=f"{out}/log")).deliver(records, _t(spark, tables_dir, "topic_layout"))
+    return spark.createDataFrame([(topic, n) for topic, n in delivered.items() if n > 0], "topic string, delivered bigint")
 
 
 def udf_partitioner(
@@ -94,6 +96,40 @@ def udf_partitioner(
     return placed.select("request_id", "topic", "part_no")
 
 
+def key_placement(spark: SparkSession, tables_dir: str, writer: TopicWriter | None = None) -> DataFrame:
+    """Send valid requests to the partitions where the topics' producers put the same keys.
+
+    Returns ``request_id, topic, part_no``; ``part_no`` is null for records
+    without a key or a pinned partition, which the writer spreads.
+    """
+    return udf_partitioner(spark, tables_dir, producer_partition, writer)
+
+
+def topic_repartition_job(
+    spark: SparkSession, tables_dir: str, topic: str = SENSOR_TOPIC, new_count: int = 12, out_dir: str | None = None
+) -> DataFrame:
+    """Move a topic to ``new_count`` partitions, each key to where producers will put it from now on.
+
+    Writes every record to ``log`` under ``out_dir`` with its new partition and
+    offset and with its key, value and time unchanged. Returns old and new positions.
+    """
+    out = out_dir or new_run_dir(spark, "topic_repartition_job")
+    records = topics.distinct_records(_t(spark, tables_dir, "topic_records").where(F.col("topic") == topic))
+    moved = records.select(
+        "topic",
+        F.coalesce(key_partition(F.col("msg_key"), F.lit(new_count)), F.pmod("part_no", F.lit(new_count))).alias("part_no"),
+        F.col("part_no").alias("old_part"), F.col("log_offset").alias("old_offset"), "msg_key", "msg_value", "produced_at",
+    )
+    moved.write.parquet(f"{out}/moved")
+    moved = spark.read.schema(moved.schema).parquet(f"{out}/moved")
+    placed = running_aggregate(
+        moved, F.lit(1).cast("bigint"), keys=["part_no"], order=["old_offset", "old_part"],
+        blocks=plan_blocks(moved, "old_offset"), out="log_offset",
+    ).withColumn("log_offset", F.col("log_offset") - 1)
+    placed.write.parquet(f"{out}/log")
+    return spark.read.schema(placed.schema).parquet(f"{out}/log").select("old_part", "old_offset", "part_no", F.col("log_offset").alias("new_offset"))
+
+
 def reading_publish(spark: SparkSession, tables_dir: str, writer: TopicWriter | None = None) -> DataFrame:
     """Publish each valid reading to the sensor topic, keyed by sensor id."""
     readings = parse_readings(_t(spark, tables_dir, "sensor_lines"))
@@ -141,6 +177,42 @@ def topic_sensor_window_min(spark: SparkSession, tables_dir: str, window_s: int
     )
 
 
+def topic_reading_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the sensor topic judged by the watermark of their own partition.
+
+    Partitions have no common order. One watermark for all would make the
+    readings of a slow partition late as soon as a fast one is ahead.
+    """
+    out = new_run_dir(spark, "topic_reading_status")
+    parsed = _topic_values(spark, tables_dir, SENSOR_TOPIC).select("part_no", "log_offset", parsed_reading(F.col("msg_value")).alias("r"))
+    readings = parsed.where(F.col("r.reason").isNull()).select("part_no", "log_offset", "r.id", "r.ts_s", "r.num")
+    readings = readings.dropDuplicates(["part_no", "log_offset"])
+    readings.write.parquet(f"{out}/readings")
+    readings = spark.read.schema(readings.schema).parquet(f"{out}/readings")
+    met = running_aggregate(
+        readings, "ts_s", keys=["part_no"], order=["log_offset"], blocks=plan_blocks(readings, "log_offset"),
+        func="max", out="max_before", include_current=False,
+    )
+    return lateness.judged(met).select("part_no", "log_offset", "id", "ts_s", "num", "wm_s", "status")
+
+
+def kv_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the key-value store that differ from the totals of the text lines.
+
+    ``problem`` is ``missing`` (a token without an entry), ``wrong`` (another
+    value than the token's total) or ``orphan`` (an entry for no token).
+    """
+    totals = tokens.word_count(tokens.tokenize(_t(spark, tables_dir, "text_lines"))).withColumnRenamed("word", "kv_key")
+    both = _t(spark, tables_dir, "kv_entries").select("kv_key", "kv_value").join(totals, "kv_key", "full")
+    problem = (
+        F.when(F.col("cnt").isNull(), "orphan")
+        .when(F.col("kv_value").isNull(), "missing")
+        .when(F.col("kv_value") != decimal_text(F.col("cnt")), "wrong")
+    )
+    found = both.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return found.select("kv_key", "kv_value", F.coalesce("cnt", F.lit(0)).alias("cnt"), "problem")
+
+
 def _upsert_totals(spark: SparkSession, tables_dir: str, words: DataFrame, job: str, log_path: str | None) -> DataFrame:
     totals = tokens.word_count(words).select(F.col("word").alias("kv_key"), decimal_text(F.col("cnt")).alias("kv_value"))
     store = ChangeLogStore(spark, _t(spark, tables_dir, "kv_entries"), log_path or f"{new_run_dir(spark, job)}/changes")
@@ -364,3 +436,24 @@ SELECT 'sensor-readings' AS topic, CAST(NULL AS INTEGER) AS part_no, encode(CAST
        encode(concat_ws(',', id, ts_s, num)) AS msg_value
 FROM readings WHERE id IS NOT NULL AND ts_s IS NOT NULL AND num IS NOT NULL
 """
+
+TOPIC_READING_STATUS_SQL = """
+WITH rec AS (SELECT DISTINCT part_no, log_offset, TRY(decode(msg_value)) AS line FROM topic_records WHERE topic = 'sensor-readings'),
+cut AS (SELECT part_no, log_offset, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM rec),
+fields AS (SELECT part_no, log_offset, TRY_CAST(f[1] AS INTEGER) AS id, TRY_CAST(f[2] AS BIGINT) AS ts_s, TRY_CAST(f[3] AS INTEGER) AS num
+           FROM cut WHERE len(f) >= 3 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+                      AND regexp_full_match(f[3], '[+-]?[0-9]+')),
+met AS (SELECT *, max(ts_s) OVER (PARTITION BY part_no ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 15 AS wm_s,
+               ts_s - ((ts_s % 15) + 15) % 15 + 15 AS end_s
+        FROM fields WHERE id IS NOT NULL AND ts_s IS NOT NULL AND num IS NOT NULL)
+SELECT part_no, log_offset, id, ts_s, num, wm_s,
+  CASE WHEN wm_s IS NULL OR wm_s < end_s THEN 'on_time' WHEN wm_s < end_s + 60 THEN 'late_accepted' ELSE 'too_late' END AS status
+FROM met
+"""
+
+KV_AUDIT_JOB_SQL = f"""
+SELECT coalesce(kv_key, word) AS kv_key, kv_value, coalesce(cnt, 0) AS cnt,
+  CASE WHEN word IS NULL THEN 'orphan' WHEN kv_key IS NULL THEN 'missing' ELSE 'wrong' END AS problem
+FROM kv_entries FULL JOIN ({_WORD_TOTALS_SQL}) ON kv_key = word
+WHERE kv_key IS NULL OR word IS NULL OR kv_value <> CAST(cnt AS VARCHAR)
+"""

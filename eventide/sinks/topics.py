@@ -9,10 +9,9 @@ back.
 
 Placement when a record has no pinned partition: Kafka's producer hashes the
 key or spreads keyless records itself, so ``partition`` is left null. The
-file log assigns a partition the same way in spirit: a hash of the key modulo
-the topic's partition count keeps a key's records together, and keyless
-records are spread evenly. (Spark's hash is not Kafka's; only the grouping by key carries
-over.) A caller's ``partitioner`` decides instead where one is given.
+file log puts keys into the same partitions as such producers do
+(``functions.placement``) and spreads keyless records evenly. A caller's
+``partitioner`` decides instead where one is given.
 """
 
 from __future__ import annotations
@@ -20,17 +19,24 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from eventide.functions.placement import key_partition
+
 # Partition of a record from its topic, key and value and the topic's partition count.
 Partitioner = Callable[[Column, Column, Column, Column], Column]
 
 
 def spread_by_key(topic: Column, key: Column, value: Column, count: Column) -> Column:
     """Equal keys together, records without a key in turn over all partitions."""
-    turn = F.pmod(F.monotonically_increasing_id(), count).cast("int")
-    return F.when(key.isNotNull(), F.pmod(F.hash(key), count)).otherwise(turn)
+    turn = F.when(count > 0, F.pmod(F.monotonically_increasing_id(), count).cast("int"))
+    return F.when(key.isNotNull(), key_partition(key, count)).otherwise(turn)
+
+
+def producer_partition(topic: Column, key: Column, value: Column, count: Column) -> Column:
+    """Keyed records where producers put their keys; others are left to the writer."""
+    return key_partition(key, count)
 
 
 def first_partition(topic: Column, key: Column, value: Column, count: Column) -> Column:
@@ -55,6 +61,16 @@ class TopicWriter:
         part = F.coalesce("part_no", choose(records["topic"], F.col("msg_key"), F.col("msg_value"), F.col("part_count")))
         return records.join(counts, records["topic"] == counts["_t"], "left").withColumn("part_no", part).drop("_t", "part_count")
 
+    def deliver(self, records: DataFrame, layout: DataFrame) -> dict[str, int]:
+        """Write ``records`` once and return how many of them the write took for each topic of ``layout``."""
+        names = [row["topic"] for row in layout.select("topic").distinct().collect()]
+        if not names:
+            return {}
+        delivery = Observation()
+        counts = [F.count_if(F.col("topic") == name).alias(str(i)) for i, name in enumerate(names)]
+        self.write(records.observe(delivery, *counts), layout)
+        return {name: delivery.get[str(i)] for i, name in enumerate(names)}
+
     def write(self, records: DataFrame, layout: DataFrame | None = None) -> None:
         """Write ``records`` once; raises if the write fails."""
         if self.format == "kafka":

@@ -3,29 +3,28 @@
 Spark's streaming aggregations emit one row per changed key per micro-batch.
 Here each micro-batch (``foreachBatch``) runs the same blockwise running
 aggregate as batch jobs, so a key that holds most of a batch is spread over
-many tasks. Totals of earlier batches take part as one row per key that comes
-before the new rows.
-
-Every batch writes its rows and the totals of all keys after it under its own
-batch id. Batch N starts from the totals of batch N-1 alone, so a batch replayed
-after a failure or a restart rewrites the same rows.
-
-A key's rows must come in order across batches: a row that comes after a later
-one stops the query with ``OutOfOrderError``, since its total could no longer
-be right. Repeated deliveries have to be removed before.
+many tasks.
+
+A batch writes its rows with their totals within the batch, and one row per key
+that it holds. Its cost follows its own keys, however many came before, and a
+batch replayed after a failure or a restart rewrites the same rows. ``read`` adds
+what earlier batches brought. Rows may land in any order: keys whose rows came
+out of order are added up afresh, which revises the totals that follow a late
+row. Repeated deliveries have to be removed before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators.ordered import DEFAULT_ROWS_PER_BLOCK, plan_blocks, running_aggregate
 from eventide.streaming.runner import stage_batch
 
-_STEP, _NEW = "_step", "_new"
+_WITHIN, _BEFORE, _REVISED = "_within", "_before", "_revised"
 
 
 class OutOfOrderError(ValueError):
@@ -33,10 +32,10 @@ class OutOfOrderError(ValueError):
 
 
 class RunningTotals:
-    """Adds ``name`` = the total of ``value`` (or the count of rows) of each row's ``key`` so far.
+    """``name`` = the total of ``value`` (or the count of rows) of each row's ``key`` so far.
 
     ``order`` is a unique arrival order that begins with a BIGINT column. Use
-    ``process`` with ``foreachBatch``; rows are written to ``<out>/rows``.
+    ``process`` with ``foreachBatch``, then ``read``.
     """
 
     def __init__(
@@ -45,29 +44,38 @@ class RunningTotals:
         self.out, self.key, self.order, self.name, self.value = out, key, list(order), name, value
         self.rows_per_block = rows_per_block
 
+    def _step(self) -> Column:
+        return F.col(self.value).cast("bigint") if self.value else F.lit(1).cast("bigint")
+
+    def _running(self, rows: DataFrame, out: str) -> DataFrame:
+        blocks = plan_blocks(rows, self.order[0], rows_per_block=self.rows_per_block)
+        return running_aggregate(rows, self._step(), keys=[self.key], order=self.order, out=out, blocks=blocks)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         first = self.order[0]
         fresh = stage_batch(batch, f"{self.out}/input", batch_id)
-        step = F.col(self.value).cast("bigint") if self.value else F.lit(1).cast("bigint")
-        rows = fresh.select("*", step.alias(_STEP), F.lit(True).alias(_NEW))
-        if batch_id > 0:
-            before = batch.sparkSession.read.parquet(f"{self.out}/totals/batch_id={batch_id - 1}")
-            earlier = before.select(self.key, F.col("last").alias(first), F.col("total").alias(_STEP), F.lit(False).alias(_NEW))
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
-
-        totals = rows.groupBy(self.key).agg(
-            F.sum(_STEP).alias("total"),
-            F.max(first).alias("last"),
-            F.min(F.when(F.col(_NEW), F.col(first))).alias("next"),
-            F.max(F.when(~F.col(_NEW), F.col(first))).alias("previous"),
-        )
-        broken = stage_batch(totals, f"{self.out}/totals", batch_id).where("next <= previous").first()
-        if broken is not None:
-            raise OutOfOrderError(
-                f"row {broken['next']} of key {broken[self.key]!r} arrived after row {broken['previous']}; land files in arrival order"
-            )
-        running = running_aggregate(
-            rows, _STEP, keys=[self.key], order=self.order, out=self.name,
-            blocks=plan_blocks(rows.select(first), first, rows_per_block=self.rows_per_block),
+        brought = fresh.groupBy(self.key).agg(F.sum(self._step()).alias("total"), F.min(first).alias("first"), F.max(first).alias("last"))
+        stage_batch(brought, f"{self.out}/totals", batch_id)
+        stage_batch(self._running(fresh, _WITHIN).select(*batch.columns, _WITHIN), f"{self.out}/rows", batch_id)
+
+    def counters(self, spark: SparkSession, key: T.StructField) -> DataFrame:
+        """Stream of the newest total of every key in the batches so far, for queries in update mode."""
+        brought = T.StructType([key, T.StructField("total", T.LongType())])
+        totals = spark.readStream.schema(brought).option("recursiveFileLookup", "true").parquet(f"{self.out}/totals")
+        return totals.groupBy(self.key).agg(F.sum("total").alias(self.name))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows so far with their totals, as if they had come in order."""
+        rows = spark.read.parquet(f"{self.out}/rows")
+        earlier = Window.partitionBy(self.key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        batches = spark.read.parquet(f"{self.out}/totals").select(
+            self.key, "batch_id", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias(_BEFORE),
+            (F.col("first") < F.max("last").over(earlier)).alias("late"),
         )
-        stage_batch(running.where(_NEW).select(*batch.columns, self.name), f"{self.out}/rows", batch_id)
+        batches = batches.select(self.key, "batch_id", _BEFORE, F.coalesce(F.max("late").over(Window.partitionBy(self.key)), F.lit(False)).alias(_REVISED))
+        placed = rows.join(batches, [self.key, "batch_id"])
+        columns = [c for c in rows.columns if c not in (_WITHIN, "batch_id")]
+        in_order = placed.where(~F.col(_REVISED)).select(*columns, (F.col(_WITHIN) + F.col(_BEFORE)).alias(self.name))
+        if batches.where(_REVISED).isEmpty():
+            return in_order
+        return in_order.unionByName(self._running(placed.where(_REVISED).select(*columns), self.name))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -43,6 +45,31 @@ def run_available(writer: DataStreamWriter, checkpoint: str, max_batches: int |
         query.stop()
 
 
+def run_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, max_batches: int | None = None
+) -> None:
+    """Hand every micro-batch available now to ``handle``; with ``max_batches``, stop before the next one.
+
+    Unlike ``run_available``, this never stops within a micro-batch, so that
+    what ``handle`` wrote is complete and other queries can read it.
+    """
+    done, enough = 0, False
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        nonlocal done, enough
+        if done == max_batches:
+            enough = True
+            raise StopIteration(f"stopped after {done} micro-batches")
+        handle(batch, batch_id)
+        done += 1
+
+    try:
+        run_available(stream.writeStream.foreachBatch(each), checkpoint)
+    except StreamingQueryException:
+        if not enough:
+            raise
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], value_cols: list[str]) -> DataFrame:
     """From a change log partitioned by ``batch_id``: each key's values in its latest batch."""
     return latest_of(spark.read.parquet(path), keys, value_cols)
@@ -54,6 +81,13 @@ def latest_of(log: DataFrame, keys: list[str], value_cols: list[str]) -> DataFra
     return latest.select(*keys, *(F.col(f"_latest.{c}").alias(c) for c in value_cols))
 
 
+def saved_state(spark: SparkSession, checkpoint: str, keys: list[str], name: str) -> DataFrame:
+    """What a stopped query that adds up one total per key has saved: ``keys`` and the total as ``name``."""
+    state = spark.read.format("statestore").load(checkpoint)
+    total = state.schema["value"].dataType.names[0]
+    return state.select(*(F.col(f"key.{k}").alias(k) for k in keys), F.col(f"value.{total}").alias(name))
+
+
 def stage_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Write one micro-batch's rows to a folder of their own and read only these back."""
     folder = f"{path}/batch_id={batch_id}"

@@ -1,4 +1,4 @@
-"""The sensor-minimum job on a stream of sensor lines.
+"""Judging a stream of sensor readings, and the sensor-minimum job on it.
 
 Each micro-batch (``foreachBatch``) is judged against the global watermark
 carried from earlier batches, exactly as the batch job judges every reading
@@ -44,7 +44,9 @@ MINIMA = T.StructType(
 PROGRESS = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField("max_seq", T.LongType())])
 
 
-class SensorMinStream:
+class JudgedReadings:
+    """Rejects, statuses and late readings of every micro-batch; ``publish`` adds what a job makes of them."""
+
     def __init__(self, spark: SparkSession, out: str, window_s: int = lateness.WINDOW_S, lateness_s: int = lateness.ALLOWED_LATENESS_S):
         self.spark = spark
         self.out = out
@@ -64,12 +66,6 @@ class SensorMinStream:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self._path(name)}/batch_id={batch_id - 1}")
 
-    def _open_from(self, carried_ts: int | None) -> int:
-        """Earliest window start that can still accept readings after ``carried_ts``."""
-        if carried_ts is None:
-            return -(2**63)
-        return max(carried_ts - lateness.OUT_OF_ORDER_S - self.lateness_s - self.window_s, -(2**63))
-
     def _without_repeats(self, lines: DataFrame, batch_id: int, carried_seq: int | None) -> DataFrame:
         """The lines that no earlier batch has applied.
 
@@ -103,7 +99,7 @@ class SensorMinStream:
             status = stage_batch(status, self._path("status"), batch_id)
             stage_batch(lateness.late_side_output(status), self._path("late"), batch_id)
 
-            self._update_minima(status, batch_id, self._open_from(carried_ts))
+            self.publish(status, batch_id, carried_ts)
 
             # Rejected lines count for seq too, so that their repeats are recognised.
             read_ts = F.max(F.when(F.col("reason").isNull(), F.col("ts_s")))
@@ -115,8 +111,20 @@ class SensorMinStream:
         finally:
             parsed.unpersist()
 
-    def _update_minima(self, status: DataFrame, batch_id: int, open_from: int) -> None:
+    def publish(self, status: DataFrame, batch_id: int, carried_ts: int | None) -> None:
+        """Write what follows from a batch's statuses; ``carried_ts`` is the largest time before it."""
+
+
+class SensorMinStream(JudgedReadings):
+    def _open_from(self, carried_ts: int | None) -> int:
+        """Earliest window start that can still accept readings after ``carried_ts``."""
+        if carried_ts is None:
+            return -(2**63)
+        return max(carried_ts - lateness.OUT_OF_ORDER_S - self.lateness_s - self.window_s, -(2**63))
+
+    def publish(self, status: DataFrame, batch_id: int, carried_ts: int | None) -> None:
         """Combine new readings with the windows still open, and log the windows that got any."""
+        open_from = self._open_from(carried_ts)
         accepted = status.where(F.col("status") != lateness.TOO_LATE)
         before = self._before("open", MINIMA, batch_id).where(F.col("start_s") >= open_from)
         best = F.struct("num", "seq", "ts_s").alias("best")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -11,6 +12,7 @@ from eventide.plans import topics as topic_plans
 from eventide.sources.tables import stream_table
 from eventide.streaming import keyed
 from eventide.streaming.runner import run_available
+from eventide.streaming.seen import first_arrivals, merge_ranges, unseen
 from eventide.streaming.sensor_min import SensorMinStream
 from tests.oracle import assert_same_rows, normalized
 
@@ -25,6 +27,8 @@ CASES = [
     (streams.restartable_count, streams.RESTARTABLE_COUNT_SQL),
     (streams.sensor_min_stream, sensors.SENSOR_MIN_JOB_SQL),
     (streams.keyed_process_stream, sensors.KEYED_PROCESS_SQL),
+    (streams.silence_alarm_stream, streams.SILENCE_ALARM_STREAM_SQL),
+    (streams.window_close_stream, streams.WINDOW_CLOSE_STREAM_SQL),
 ]
 
 
@@ -73,7 +77,7 @@ def _totals_across_restart(spark, scratch, table, rows, order=("seq",), **settin
         return rows(stream_table(spark, scratch, table, max_files_per_trigger=1)).writeStream.foreachBatch(totals.process)
 
     _stop_and_resume(writer, os.path.join(scratch, "cp"))
-    return spark.read.parquet(os.path.join(scratch, "out", "rows")).drop("batch_id")
+    return totals.read(spark)
 
 
 def test_running_counts_survive_restart(spark, odd, scratch):
@@ -160,15 +164,107 @@ def test_keyed_process_stream_survives_restart(spark, odd, scratch):
     assert_same_rows(spark.read.parquet(out), sensors.KEYED_PROCESS_SQL, odd)
 
 
-def test_feed_counts_survive_restart_and_replays(spark, odd, scratch):
-    from eventide.streaming.runner import latest_per_key, write_batch
-
+def test_feed_counts_stop_midway_and_resume_across_replays(spark, odd, scratch):
     _split_table(os.path.join(odd, "sensor_lines.parquet"), scratch, "sensor_lines", 4, repeat_seq=True)
-    out, cp = os.path.join(scratch, "counts"), os.path.join(scratch, "cp")
+    run = os.path.join(scratch, "run")
+    assert_same_rows(streams.restartable_count(spark, scratch, run_dir=run), streams.RESTARTABLE_COUNT_SQL, odd)
+    per_batch = spark.read.parquet(os.path.join(run, "counts")).groupBy("batch_id").sum("lines").collect()
+    assert len(per_batch) > 1 and all(r[1] > 0 for r in per_batch)
 
-    def writer():
-        counts = streams.arrivals_per_feed(stream_table(spark, scratch, "sensor_lines", max_files_per_trigger=1))
-        return counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i))
 
-    _stop_and_resume(writer, cp)
-    assert_same_rows(latest_per_key(spark, out, ["feed"], ["lines"]), streams.RESTARTABLE_COUNT_SQL, odd)
+def _mixed_table(odd, scratch, name):
+    """A table's parts landing in another order than that of ``seq``."""
+    _split_table(os.path.join(odd, f"{name}.parquet"), scratch, name, 4)
+    for i in range(4):
+        at = 1_700_000_000 + (3 * i % 4) * 10
+        os.utime(os.path.join(scratch, f"{name}.parquet", f"part-{i:03d}.parquet"), (at, at))
+
+
+def test_totals_are_revised_by_rows_that_come_late(spark, odd, scratch):
+    _mixed_table(odd, scratch, "text_lines")
+    got = _totals_across_restart(spark, scratch, "text_lines", lambda s: s.select("seq", "line"), key="line", name="cnt")
+    assert_same_rows(got.select("seq", "line", "cnt"), text.KEYED_RUNNING_COUNT_SQL, odd)
+
+
+def test_a_batch_of_totals_holds_only_its_own_keys(spark, scratch):
+    totals = keyed.RunningTotals(scratch, key="k", order=["seq"], name="n")
+    for batch in range(3):
+        rows = spark.createDataFrame([(10 * batch + i, f"{batch}-{i}" if i else "all") for i in range(5)], "seq long, k string")
+        totals.process(rows, batch)
+        assert spark.read.parquet(f"{scratch}/totals/batch_id={batch}").count() == 5
+    assert {r.n for r in totals.read(spark).where("k = 'all'").collect()} == {1, 2, 3}
+
+
+def test_saved_counters_equal_the_last_counts_and_let_the_stream_go_on(spark, odd, scratch):
+    run, folder = os.path.join(scratch, "run"), os.path.join(scratch, "text_lines.parquet")
+    lines = spark.read.parquet(os.path.join(odd, "text_lines.parquet"))
+    middle = lines.approxQuantile("seq", [0.5], 0.01)[0]
+    for part, read in ((f"seq < {middle}", f"seq < {middle}"), (f"seq >= {middle}", "true")):
+        lines.where(part).write.mode("append").parquet(folder)
+        streams.keyed_running_count_stream(spark, scratch, run_dir=run)
+        got = {r.line: r.cnt for r in streams.saved_counters(spark, run).collect()}
+        assert got == {r.line: r["count"] for r in lines.where(read).groupBy("line").count().collect()}
+
+
+def _closed_in_two_runs(spark, odd, scratch):
+    run, folder = os.path.join(scratch, "run"), os.path.join(scratch, "text_lines.parquet")
+    lines = spark.read.parquet(os.path.join(odd, "text_lines.parquet"))
+    middle = lines.approxQuantile("seq", [0.4], 0.01)[0]
+    lines.where(f"seq < {middle}").write.parquet(folder)
+    first = streams.window_close_stream(spark, scratch, run_dir=run, finish=False).collect()
+    lines.where(f"seq >= {middle}").write.mode("append").parquet(folder)
+    return run, first, streams.window_close_stream(spark, scratch, run_dir=run)
+
+
+def test_windows_close_once_across_a_restart_and_every_row_has_one_output(spark, odd, scratch):
+    run, first, closed = _closed_in_two_runs(spark, odd, scratch)
+    assert_same_rows(closed, streams.WINDOW_CLOSE_STREAM_SQL, odd)
+    # Totals that were out before the restart are not revised after it.
+    assert first and set(map(tuple, first)) <= set(map(tuple, closed.collect()))
+    timed = spark.read.parquet(os.path.join(odd, "text_lines.parquet")).where("event_time IS NOT NULL")
+    outputs = [spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/rows/{name}").where("seq IS NOT NULL") for name in ("late", "on_time")]
+    seqs = outputs[0].union(outputs[1]).select("seq").collect()
+    assert not outputs[0].isEmpty()
+    assert sorted(r.seq for r in seqs) == sorted(r.seq for r in timed.select("seq").collect())
+
+
+def test_alarms_do_not_depend_on_batches_and_restarts(spark, odd, scratch):
+    _split_table(os.path.join(odd, "sensor_lines.parquet"), scratch, "sensor_lines", 4, repeat_seq=True)
+    run = os.path.join(scratch, "run")
+    assert_same_rows(streams.silence_alarm_stream(spark, scratch, run_dir=run), streams.SILENCE_ALARM_STREAM_SQL, odd)
+
+
+def test_an_alarm_needs_no_further_line_of_the_silent_sensor(spark, scratch):
+    lines, run = os.path.join(scratch, "sensor_lines.parquet"), os.path.join(scratch, "run")
+
+    def send(*rows):
+        made = [(seq, "made up", None, line) for seq, line in rows]
+        spark.createDataFrame(made, "seq long, feed string, arrived_at timestamp, line string").coalesce(1).write.mode("append").parquet(lines)
+        return sorted(map(tuple, streams.silence_alarm_stream(spark, scratch, run_dir=run).collect()))
+
+    assert send((1, "1,1000,5"), (2, "2,1000,5")) == []
+    assert send((3, "2,1614,5")) == []
+    assert send((4, "2,1615,5")) == [(1, 1000)]
+    # Heard again, then silent for a second time.
+    assert send((5, "1,1610,5"), (6, "2,2224,5")) == [(1, 1000)]
+    assert send((7, "2,2225,5")) == [(1, 1000), (1, 1610)]
+
+
+def test_numbers_seen_are_kept_as_merged_ranges():
+    starts, ends = merge_ranges(np.array([5, 1, 2, 9, 3]), np.array([7, 1, 2, 9, 3]))
+    assert (starts.tolist(), ends.tolist()) == ([1, 5, 9], [3, 7, 9])
+    assert unseen(np.array([4, 2, 8, 4, 7, 0]), starts, ends).tolist() == [5, 0, 2]
+    # Once the missing number has come, one range is left of two.
+    starts, ends = merge_ranges(np.append(starts, 4), np.append(ends, 4))
+    assert (starts.tolist(), ends.tolist()) == ([1, 9], [7, 9])
+
+
+def test_late_numbers_pass_once_per_scope(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    rows = [[("a", 1), ("a", 3), ("b", 1), ("a", 1)], [("a", 2), ("a", 3), ("b", 1), ("b", -5)], [("a", 2), ("b", 2**40), (None, 1)]]
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, "t string, n long").coalesce(1).write.mode("append").parquet(folder)
+        stream = first_arrivals(spark.readStream.schema("t string, n long").parquet(folder), "n", within=("t",))
+        run_available(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/cp")
+    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(got, key=str) == sorted({r for part in rows for r in part}, key=str)
