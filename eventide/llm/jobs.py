@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.exact_dedup import exact_dedup
 from eventide.llm.main_text import extract
+from eventide.llm.manifest import fold, leaf_digest, proof_digest, prove
 from eventide.llm.mixing import mix
 from eventide.llm.packing import pack
 from eventide.llm.quality import QualityModel, fit_quality, quality_score
@@ -115,3 +116,21 @@ def training_order(spark: SparkSession, tables_dir: str, vocabulary: str | None
 def private_texts(spark: SparkSession, tables_dir: str, key: str = "eventide") -> DataFrame:
     """All documents with surrogates for personal data."""
     return replace_personal_data(_table(spark, tables_dir, "documents"), key)
+
+
+def manifest_check(docs: DataFrame, current: Column) -> DataFrame:
+    """Proofs of all documents, and whether what a document holds now still leads to the root.
+
+    ``current`` gives its number of characters now.
+    """
+    fields = [F.col(name) for name in ("doc_id", "source", "lang")]
+    leaves = docs.select(
+        "doc_id", "lang", leaf_digest(*fields, F.col("n_chars"), F.col("text")).alias("leaf"),
+        leaf_digest(*fields, current, F.col("text")).alias("found"),
+    )
+    proven = prove(leaves, group="lang", order="doc_id")
+    folded = proven.withColumn("folded_root", fold(F.col("found"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
