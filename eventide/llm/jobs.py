@@ -16,6 +16,7 @@ from eventide.llm.main_text import extract
 from eventide.llm.manifest import fold, leaf_digest, proof_digest, prove
 from eventide.llm.mixing import mix
 from eventide.llm.packing import pack
+from eventide.llm.passages import without_repeats
 from eventide.llm.quality import QualityModel, fit_quality, quality_score
 from eventide.llm.simhash_dedup import near_duplicates
 from eventide.llm.surrogates import replace_personal_data
@@ -134,3 +135,9 @@ def manifest_check(docs: DataFrame, current: Column) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of 50 words or more that an earlier one holds."""
+    kept = without_repeats(_table(spark, tables_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
