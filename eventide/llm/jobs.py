@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.divergence import divergence
 from eventide.llm.exact_dedup import exact_dedup
 from eventide.llm.main_text import extract
 from eventide.llm.manifest import fold, leaf_digest, proof_digest, prove
@@ -141,3 +142,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words of each document stand in passages of 50 words or more that an earlier one holds."""
     kept = without_repeats(_table(spark, tables_dir, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms typical of each source."""
+    return divergence(_table(spark, tables_dir, "documents"), min_docs=10, top_terms=10)
