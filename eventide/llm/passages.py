@@ -143,6 +143,8 @@ def _spots(words: Words, docs: np.ndarray, tags: np.ndarray, window: int) -> lis
     # An anchor with several contexts is left to tasks by context. One row tells those by anchor.
     told = anchor[new_anchor][several]
     spread = np.where(several[group], _mixed((anchor ^ context).view(np.uint64)).view(np.int64), anchor)
+    # What is settled meets no other row, so it goes anywhere.
+    spread = np.where(state == KNOWN, _mixed((doc ^ (start << 32)).view(np.uint64)).view(np.int64), spread)
     zero = np.zeros(len(told), np.int64)
     rows = [spread, context, doc, tags[text], start, end - start, state]
     return [np.append(a, b) for a, b in zip(rows, [told, zero, zero, zero, zero, zero, zero + OTHERS])]
