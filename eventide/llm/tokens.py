@@ -23,13 +23,15 @@ from pyspark.sql import SparkSession
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 SPLIT, SPLIT_RUNS = rf"{WORDS}|\s+", rf"{WORDS}|\s+(?!\S)|\s+"
 RUN = re.compile(r"\s\s")
+# This text is one token, numbered after those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 
 
 @cache
 def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
 class Tokenizer:
@@ -46,4 +48,5 @@ class Tokenizer:
         if not text:
             return np.zeros(0, np.uint32)
         encoding = _encoding(self._ranks.value, SPLIT_RUNS if RUN.search(text) else SPLIT)
-        return np.array(encoding.encode_ordinary(text), np.uint32)
+        ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
+        return np.array(ids, np.uint32)

@@ -15,7 +15,7 @@ from eventide.llm.token_shards import permute, read_from, write_shards
 from eventide.llm.tokens import Tokenizer
 
 # Made-up texts: null, empty, white space, special token text, other scripts, one very long.
-TEXTS = [None, "", " ", "a  b\n\n c ", "<|endoftext|> it's 12345", "日本語 text 🙂", "word " * 30_000, "the cat sat"] + [
+TEXTS = [None, "", " ", "a  b\n\n c ", "<|endoftext|> it's 12345", "a  <|endoftext|><|endoftext|> b <|endoftext", "日本語 text 🙂", "word " * 30_000, "the cat sat"] + [
     f"{'apple pear' if i % 2 else 'stone iron'} {i} " * 60 for i in range(60)
 ]
 
@@ -28,7 +28,6 @@ def tokenizer(spark):
 @pytest.fixture(scope="module")
 def reference():
     loaded = Reference.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    loaded.encode_special_tokens = True
     return lambda text: loaded.encode(text or "", add_special_tokens=False).ids + [0]
 
 
