@@ -64,9 +64,11 @@ ASIDE_NAMES = re.compile(
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.I)
 # Comments can be longer than the text they are about.
 COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|respond|repl(?:y|ies))(?:$|[\s_-])", re.I)
+# Neither are adverts and requests for consent, however short the text beside them is.
+ADVERT_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|consent|gdpr)(?:$|[\s_-])", re.I)
 ATTRIBUTE = re.compile(r"""([a-z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|$)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*>""",
+    rf"""<!--.*?(?:-->|$)|<(?:svg|math)(?=[\s/])[^>]*/>|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*>""",
     re.I | re.S,
 )
 WORDS = re.compile(r"[^\W\d_]+")
@@ -100,6 +102,8 @@ def _role(tag: str, attributes: str, in_article: bool) -> int:
             return APART
         if name in ("class", "id", "role"):
             value = LAYOUT.sub("", value)
+            if ADVERT_NAMES.search(value):
+                return APART
             if ASIDE_NAMES.search(value):
                 role = max(role, COMMENTS if COMMENT_NAMES.search(value) else WRAPPER)
     return role

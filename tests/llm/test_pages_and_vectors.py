@@ -41,6 +41,17 @@ def test_wrappers_do_not_hide_the_text():
     assert main_text(f"<form><article>{article}</article></form>{article}") == f"{text}\n\n{text}"
 
 
+def test_adverts_are_no_main_text_however_short_the_article():
+    for name in ("class=ad", "class='box ads'", "id=advertisement", "class='cookie-consent cookie'", "class=sponsored"):
+        page = f"<body><article><p>{PROSE}</p></article><div {name}>{f'<p>{PROSE} Buy now.</p>' * 9}</div></body>"
+        assert main_text(page) == PROSE, name
+
+
+def test_text_after_custom_and_self_closing_elements_stays():
+    for element in ("<video-player src=a>", "<object-view></object-view>", "<title-bar>", "<svg/>", "<svg width='1' />", "<math/>", "<svg><path d=1/></svg>"):
+        assert main_text(f"<body><p>{PROSE}</p>{element}<p>{PROSE}</p>") == f"{PROSE}\n\n{PROSE}", element
+
+
 def test_prose_of_any_language_stays_beside_linked_headlines():
     prose = [
         "Смотритель маяка стоял у двери и ждал лодку с лампой в руке, пока ветер не стих.",
@@ -136,3 +147,11 @@ def test_phone_numbers_are_told_from_dates_and_amounts(spark):
             assert re.sub(r"\d", "9", found[i].text) == re.sub(r"\d", "9", text)
         else:
             assert found[i].text == text
+
+
+def test_values_of_any_length_are_replaced(spark):
+    # Made-up keys and addresses, longer than usual ones.
+    values = ["0123456789abcdef" * 9, "sk_" + "aB3" * 60, "x" * 65 + "@mail.example.org", "a@" + "b." * 20_000 + "example", "ABCDEF01" * 10_000]
+    rows = spark.createDataFrame([(i, f"see {v} now") for i, v in enumerate(values)], "doc_id long, text string")
+    for row in replace_personal_data(rows, "key").collect():
+        assert row.text.startswith("see ") and row.text.endswith(" now") and values[row.doc_id] not in row.text
