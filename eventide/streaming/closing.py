@@ -40,7 +40,7 @@ class PunctualRows:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before = None
         if batch_id > 0:
-            before = self.spark.read.schema(PROGRESS).parquet(f"{self.out}/progress/batch_id={batch_id - 1}").first()[0]
+            before = self.spark.read.schema(PROGRESS).parquet(f"{self.out}/progress/batch_id={batch_id - 1}").agg(F.max("newest")).first()[0]
         carried = F.lit(before).cast("bigint")
         rows = stage_batch(batch.where(F.col("event_time").isNotNull()).select(ROWS.names), f"{self.out}/rows", batch_id)
 
@@ -58,14 +58,15 @@ class PunctualRows:
 
         Rows that arrive after that are late.
         """
-        last = self.spark.read.parquet(f"{self.out}/progress").orderBy(F.desc("batch_id")).first()
-        if last["newest"] is None:
+        progress = self.spark.read.parquet(f"{self.out}/progress")
+        last = progress.groupBy("batch_id").agg(F.max("newest").alias("newest"), F.count(F.lit(1)).alias("marks")).orderBy(F.desc("batch_id")).first()
+        if last["newest"] is None or last["marks"] > 1:  # nothing to close, or closed already
             return
         beyond = F.lit(last["newest"] + (self.window_s + self.delay_s) * 1_000_000).cast("bigint")
         none = F.lit(None)
         mark = self.spark.range(1).select(none.cast("bigint").alias("seq"), F.timestamp_micros(beyond).alias("event_time"), none.cast("string").alias("line"))
-        mark.write.mode("overwrite").parquet(f"{self.out}/on_time/end={last['batch_id']}")
-        stage_batch(mark.select(beyond.alias("newest")), f"{self.out}/progress", last["batch_id"])
+        mark.write.mode("append").parquet(f"{self.out}/on_time/end={last['batch_id']}")
+        mark.select(beyond.alias("newest")).write.mode("append").parquet(f"{self.out}/progress/batch_id={last['batch_id']}")
 
 
 def final_totals(spark: SparkSession, on_time: str, window_s: int = 10, delay_s: int = 15) -> DataFrame:
