@@ -7,8 +7,6 @@ Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -114,7 +112,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", f"{name}.parquet").load(os.path.dirname(local))
+    # Spark lists the files, since only Spark may be able to open the store.
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if [file.rsplit("/", 1)[-1] for file in files] == [f"{name}.parquet"]:
+        return reader.option("pathGlobFilter", f"{name}.parquet").load(path.rsplit("/", 1)[0])
     return reader.load(path)
