@@ -41,16 +41,17 @@ def test_older_rows_that_land_after_the_first_run_count(spark, odd, scratch, que
     assert_same_rows(query(spark, scratch, run_dir=run), sql, odd)
 
 
-def test_keyed_stream_refuses_a_file_that_is_out_of_order(spark, scratch):
+def test_counts_are_revised_by_a_file_that_is_out_of_order(spark, scratch):
     rows = pd.DataFrame({"seq": [1, 2, 3, 4], "part_id": [0] * 4, "file_name": "f", "event_time": pd.Timestamp("2026-03-02"), "line": "a"})
     rows["part_id"] = rows["part_id"].astype("int32")
     rows["event_time"] = rows["event_time"].astype("datetime64[us]")
     folder, run = os.path.join(scratch, "text_lines.parquet"), os.path.join(scratch, "run")
     _land(folder, 1, rows.iloc[2:])
-    assert streams.keyed_running_count_stream(spark, scratch, run_dir=run).count() == 2
+    first = streams.keyed_running_count_stream(spark, scratch, run_dir=run)
+    assert sorted((r.seq, r.cnt) for r in first.collect()) == [(3, 1), (4, 2)]
     _land(folder, 2, rows.iloc[:2])
-    with pytest.raises(Exception, match="arrived after row"):
-        streams.keyed_running_count_stream(spark, scratch, run_dir=run)
+    revised = streams.keyed_running_count_stream(spark, scratch, run_dir=run)
+    assert sorted((r.seq, r.cnt) for r in revised.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4)]
 
 
 def test_one_extreme_value_leaves_the_rows_spread_over_blocks(spark):
