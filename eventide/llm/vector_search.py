@@ -1,12 +1,14 @@
 """Exact top-k inner-product search in an impact-ordered index.
 
-Vectors have whole-number components. A shard of the index keeps one posting
-per non-zero component, ordered by quantised impact (the component's size), the
-largest first. A search goes through the segments score at a time: after each,
-what is still unread can change a candidate's score by at most the next
-segment's impact times the query's weight there. When that proves that no more
-than a few vectors can be among the best ``k``, those are scored exactly and
-the rest of the segments is left unread.
+Vectors have whole-number components. A shard of the index cuts each component
+into digits of two bits and keeps a posting for every digit that is not zero.
+Postings of one place form a segment; its impact is the value of the place, and
+segments stand in order of falling impact, each a quarter of the one before. A
+search goes through them score at a time. What is still unread can change a
+score by at most the length of the query times that of the vector's unread
+rest, which shrinks fourfold with every segment. When that proves that only a
+few vectors can be among the best ``k``, those are scored exactly and the other
+segments are left unread.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from eventide.llm.common import stage
 SHARD_VECTORS = 4096
 QUERY_BLOCK = 4096
 QUERIES_AT_ONCE = 256
-SEGMENTS = 16
+DIGIT_BITS = 2
 # Stop reading segments once at most this many times k vectors can be among the best.
-POSSIBLE = 4
+POSSIBLE = 16
 
-INDEX = "shard long, ids array<long>, width int, impacts array<long>, slots array<binary>, dims array<binary>, values array<binary>"
+INDEX = "shard long, ids array<long>, width int, vectors binary, impacts array<long>, places array<binary>, digits array<binary>, rests array<binary>"
 HITS = "query_id long, vec_id long, score long"
 
 
@@ -47,20 +49,21 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _index_shard(table: pa.Table) -> pa.Table:
     ids, vectors = _matrix(table)
-    slots, dims = np.nonzero(vectors)
-    values = vectors[slots, dims]
-    top = np.abs(vectors).max(initial=0.0)
-    level = np.ceil(np.abs(values) * SEGMENTS / max(top, 1.0)).astype(np.int64)
-    parts = [np.flatnonzero(level == n) for n in range(level.max(initial=0), 0, -1)]
+    sign, rest = np.sign(vectors).astype(np.int8), np.abs(vectors).astype(np.int64)
     row = {
-        "shard": table["shard"][0].as_py(), "ids": ids.tolist(), "width": vectors.shape[1],
-        "impacts": [int(np.abs(values[p]).max(initial=0)) for p in parts],
-        "slots": [slots[p].astype("<i4").tobytes() for p in parts],
-        "dims": [dims[p].astype("<i4").tobytes() for p in parts],
-        "values": [values[p].astype("<i8").tobytes() for p in parts],
+        "shard": table["shard"][0].as_py(), "ids": ids.tolist(), "width": vectors.shape[1], "vectors": vectors.astype("<i8").tobytes(),
+        "impacts": [], "places": [], "digits": [], "rests": [],
     }
+    for place in range(max(int(rest.max(initial=0)).bit_length() - 1, 0) // DIGIT_BITS, -1, -1):
+        digits = (rest >> (place * DIGIT_BITS)).astype(np.int8) * sign
+        rest &= (1 << (place * DIGIT_BITS)) - 1
+        posted = np.flatnonzero(digits)
+        row["impacts"].append(1 << (place * DIGIT_BITS))
+        row["places"].append(posted.astype("<u4").tobytes())
+        row["digits"].append(digits.ravel()[posted].tobytes())
+        row["rests"].append(np.linalg.norm(rest, axis=1).astype("<f8").tobytes())
     many = pa.list_(pa.binary())
-    kinds = [pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64()), many, many, many]
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.list_(pa.int64()), many, many, many]
     return pa.Table.from_pylist([row], schema=pa.schema(list(zip(row, kinds))))
 
 
@@ -78,32 +81,27 @@ class ShardSearch:
     """The postings of one shard, ready to be read segment by segment."""
 
     def __init__(self, row: dict):
-        self.ids, self.width, self.impacts = np.array(row["ids"], np.int64), row["width"], [*row["impacts"], 0]
-        self.segments = [
-            (np.frombuffer(s, "<i4"), np.frombuffer(d, "<i4"), np.frombuffer(v, "<i8"))
-            for s, d, v in zip(row["slots"], row["dims"], row["values"])
-        ]
-
-    def _dense(self, segment, value=None) -> np.ndarray:
-        slots, dims, values = segment
-        out = np.zeros((len(self.ids), self.width))
-        out[slots, dims] = values if value is None else value
-        return out
+        self.ids, self.width = np.array(row["ids"], np.int64), row["width"]
+        self.vectors = np.frombuffer(row["vectors"], "<i8").reshape(len(self.ids), self.width)
+        self.segments = list(zip(row["impacts"], row["places"], row["digits"], row["rests"]))
+        self.read = []  # segments read for each query answered
+
+    def _postings(self, impact: int, places: bytes, digits: bytes) -> np.ndarray:
+        out = np.zeros(len(self.ids) * self.width)
+        out[np.frombuffer(places, "<u4")] = np.frombuffer(digits, np.int8) * float(impact)
+        return out.reshape(len(self.ids), self.width)
 
     def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[list, list, list]:
         """Ids of queries and vectors, and exact scores, of each query's best ``k``; ties to smaller ids."""
         wide = np.zeros((len(queries), self.width))
         wide[:, : queries.shape[1]] = queries[:, : self.width]
-        vectors = sum((self._dense(s) for s in self.segments), np.zeros((len(self.ids), self.width)))
+        lengths = np.linalg.norm(wide, axis=1)[:, None]
         score = np.where(query_ids[:, None] == self.ids, -np.inf, 0.0)
-        unread = np.repeat(np.abs(wide).sum(axis=1, keepdims=True), len(self.ids), axis=1)
         open_, out = np.arange(len(wide)), ([], [], [])
-        for number in range(len(self.segments) + 1):
-            if number:
-                segment = self.segments[number - 1]
-                score += wide[open_] @ self._dense(segment).T
-                unread -= np.abs(wide[open_]) @ self._dense(segment, 1.0).T
-            slack = self.impacts[number] * unread
+        for number, (impact, places, digits, rests) in enumerate(self.segments, 1):
+            score += wide[open_] @ self._postings(impact, places, digits).T
+            # Scores are whole numbers, so one more makes up for rounding.
+            slack = lengths[open_] * np.frombuffer(rests, "<f8") + 1.0
             low = score - slack
             if low.shape[1] > k:
                 kth = np.partition(low, low.shape[1] - k, axis=1)[:, low.shape[1] - k, None]
@@ -113,12 +111,13 @@ class ShardSearch:
             done = (possible.sum(axis=1) <= POSSIBLE * k) | (number == len(self.segments))
             for row in np.flatnonzero(done):
                 at = np.flatnonzero(possible[row])
-                exact = vectors[at] @ wide[open_[row]]
+                exact = self.vectors[at] @ wide[open_[row]]
                 first = np.lexsort((self.ids[at], -exact))[:k]
                 out[0].extend([int(query_ids[open_[row]])] * len(first))
                 out[1].extend(self.ids[at][first].tolist())
                 out[2].extend(exact[first].astype(np.int64).tolist())
-            open_, score, unread = open_[~done], score[~done], unread[~done]
+                self.read.append(number)
+            open_, score = open_[~done], score[~done]
             if not len(open_):
                 break
         return out
