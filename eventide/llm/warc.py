@@ -1,7 +1,7 @@
 """Write web pages to WARC archives and read them back.
 
-Records are sorted by page and cut into shards of similar size; a shard's files
-roll over at a compressed size. Shards depend on the pages alone, and headers,
+Records are sorted by page and cut into shards of similar size, however ids are
+spread; a shard's files roll over at a compressed size. Shards depend on the pages alone, and headers,
 digests and record ids are made anew from the payload, so that the same pages
 always give the same bytes. Tasks write under temporary names. Files get their
 final names only once the manifest lists them.
@@ -17,18 +17,19 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import open_folder, publish, stage
 from eventide.session import new_run_dir
 
 SHARD_BYTES = 64 << 20
-FILE_BYTES = 1 << 30
-# Pages are counted in at most this many ranges of ids to cut the shards.
+FILE_BYTES = 8 << 20
+# Pages are counted in about this many ranges at most to cut the shards.
 RANGES = 1 << 16
 READ_BYTES = 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -83,11 +84,39 @@ def decode_record(record: bytes) -> tuple:
     return page_id, fields["WARC-Target-URI"], None if revisit else payload, size, digest, fields["WARC-Type"], refers_to
 
 
-def _shard_of(rows: DataFrame, shard_bytes: int) -> DataFrame:
-    """``(range, shard)`` for at most ``RANGES`` ranges of page ids, cut by their bytes."""
-    by_range = rows.groupBy("range").agg(F.sum("bytes").alias("bytes"))
-    before = F.sum("bytes").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("bytes")
-    return by_range.select("range", F.floor(before / shard_bytes).alias("shard"))
+def _order_key(page_id: Column, sha: Column) -> Column:
+    """A text that sorts like ``(page_id, sha)``, null ids first."""
+    unsigned = F.lpad(F.hex(page_id.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.concat(F.coalesce(F.concat(F.lit("1"), unsigned), F.lit("0")), sha)
+
+
+def _count_up_to(cuts: list[str], rows: DataFrame, key: Column) -> Column:
+    """How many of the sorted ``cuts`` are not above ``key``."""
+    shared = rows.sparkSession.sparkContext.broadcast(cuts)
+
+    @F.arrow_udf("long")
+    def count(keys: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(shared.value, k) for k in keys.to_pylist()], pa.int64())
+
+    return count(key)
+
+
+def _shard_starts(rows: DataFrame, shard_bytes: int) -> list[str]:
+    """Keys at which a new shard begins, from the bytes between quantiles of all keys.
+
+    The quantiles come from keys chosen by their hash, so they do not depend on
+    how the rows are spread over tasks.
+    """
+    key = _order_key(F.col("page_id"), F.col("sha"))
+    every = max(2 * rows.count() // RANGES, 1)
+    cuts = sorted(r.key for r in rows.select(key.alias("key")).where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).distinct().collect())
+    starts, before, shard = [], 0, 0
+    for number, size in sorted(rows.groupBy(_count_up_to(cuts, rows, key)).agg(F.sum("bytes")).collect()):
+        if before // shard_bytes > shard:
+            starts.append(cuts[number - 1])
+            shard = before // shard_bytes
+        before += size
+    return starts
 
 
 def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -100,10 +129,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = S
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     known = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = stage(known.select("page_id", F.sha1("payload").alias("sha"), F.octet_length("payload").alias("bytes")), "page-digests")
-    low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = low or 0, ((high or 0) - (low or 0)) // RANGES + 1
-    in_range = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(-1))
-    shards = F.broadcast(_shard_of(rows.withColumn("range", in_range), shard_bytes))  # RANGES + 1 rows at most
+    starts = _shard_starts(rows, shard_bytes)
 
     stored = rows.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Null ids cannot be referred to, so they count as smaller than any id.
@@ -113,7 +139,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = S
     named = known.withColumn("sha", F.sha1("payload")).unionByName(
         revisits.select("page_id", "sha", "refers_to").distinct(), allowMissingColumns=True
     )
-    placed = named.withColumn("range", in_range).join(shards, "range").drop("range", "bytes")
+    placed = named.withColumn("shard", _count_up_to(starts, rows, _order_key(F.col("page_id"), F.col("sha"))))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
@@ -147,8 +173,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, shard_bytes: int = S
                 last = own
         yield from close()
 
-    tasks = max(rows.agg(F.sum("bytes")).first()[0] or 0, 1) // shard_bytes + 1
-    ordered = placed.repartition(tasks, "shard").sortWithinPartitions("shard", "page_id", "sha", F.asc_nulls_last("refers_to"), "url")
+    ordered = placed.repartitionById(len(starts) + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "page_id", "sha", F.asc_nulls_last("refers_to"), "url")
     return publish(ordered.mapInArrow(write, FILES), folder)
 
 
