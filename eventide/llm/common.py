@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,9 +37,17 @@ def row_key(doc_id: Column, digest: Column) -> Column:
     return F.md5(F.concat_ws("|", F.coalesce(doc_id.cast("string"), F.lit("null")), digest))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is in ``kept.row_key``, each once."""
-    key = f"row_key_{uuid.uuid4().hex[:8]}"
+    key = free_name(docs, "row_key")
     keyed = docs.withColumn(key, row_key(F.col("doc_id"), text_digest(F.col("text"))))
     chosen = kept.select(F.col("row_key").alias(key))
     return keyed.join(chosen, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -7,6 +7,7 @@ as a whole and returns one DataFrame.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,9 +116,13 @@ def training_order(spark: SparkSession, tables_dir: str, vocabulary: str | None
     return write_shards(_table(spark, tables_dir, "documents"), tokenizer, folder, length=1024)
 
 
-def private_texts(spark: SparkSession, tables_dir: str, key: str = "eventide") -> DataFrame:
-    """All documents with surrogates for personal data."""
-    return replace_personal_data(_table(spark, tables_dir, "documents"), key)
+def private_texts(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with surrogates for personal data.
+
+    With the same secret ``key``, surrogates are the same in every run. Without
+    one they depend on a random key that is not kept.
+    """
+    return replace_personal_data(_table(spark, tables_dir, "documents"), key or secrets.token_hex(32))
 
 
 def manifest_check(docs: DataFrame, current: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import WORD, row_key, stage, text_digest
+from eventide.llm.common import WORD, free_name, row_key, stage, text_digest
 
 MAX_REPEATS = 3
 BLOCK_WORDS = 8
@@ -158,15 +158,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), seed: int = 0) ->
 def take(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of the mix: ``docs`` as often as ``mixed`` takes them, and the parts of texts it takes.
 
-    Parts keep their white space. All other columns stay as they are.
+    Parts keep their white space. All other columns stay as they are, whatever
+    their names. Rows without words are not taken, and an empty table gives none.
     """
-    plan = mixed.where("taken > 0").groupBy("row_key").agg(
-        F.sum("passes").cast("int").alias("passes_"), F.flatten(F.collect_list("ranges")).alias("ranges_")
+    row, passes, ranges, taken = (free_name(docs, n) for n in ("row_key", "passes", "ranges", "taken_text"))
+    plan = mixed.where("taken > 0").groupBy(F.col("row_key").alias(row)).agg(
+        F.sum("passes").cast("int").alias(passes), F.flatten(F.collect_list("ranges")).alias(ranges)
     )
-    keyed = docs.withColumn("row_key", row_key(F.col("doc_id"), text_digest(F.col("text")))).dropDuplicates(["row_key"])
+    keyed = docs.withColumn(row, row_key(F.col("doc_id"), text_digest(F.col("text")))).dropDuplicates([row])
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    part = F.transform("ranges_", lambda r: F.array_join(F.slice(words, (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")), ""))
-    parts = F.when(F.size("ranges_") > 0, part).otherwise(F.array().cast("array<string>"))
-    texts = F.explode(F.concat(F.array_repeat("text", F.col("passes_")), parts)).alias("text_")
-    chosen = keyed.join(plan, "row_key").select(*docs.columns, texts)
-    return chosen.withColumn("text", F.col("text_")).drop("text_")
+    part = F.transform(ranges, lambda r: F.array_join(F.slice(words, (r["from"] + 1).cast("int"), (r["to"] - r["from"]).cast("int")), ""))
+    parts = F.when(F.size(ranges) > 0, part).otherwise(F.array().cast("array<string>"))
+    texts = F.explode(F.concat(F.array_repeat("text", F.col(passes)), parts)).alias(taken)
+    chosen = keyed.join(plan, row).select(*docs.columns, texts)
+    return chosen.withColumn("text", F.col(taken)).drop(taken)

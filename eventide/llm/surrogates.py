@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import row_key, stage, text_digest
+from eventide.llm.common import free_name, row_key, stage, text_digest
 
 # Given names that are recognised, and the surrogates for them, by script and gender.
 GIVEN_NAMES = {
@@ -177,22 +177,25 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and others) with surrogates in ``text``, and their number as ``replaced``.
 
-    A null text stays null. Row keys are made from id and text, so repeated
-    rows get the same text.
+    A null text stays null, and an empty table gives an empty one. Row keys are
+    made from id and text, so repeated rows get the same text. A column of
+    ``docs`` named ``replaced`` gives way to the number.
     """
-    keyed = docs.withColumn("row_key_", row_key(F.col("doc_id"), text_digest(F.col("text"))))
+    row, new = free_name(docs, "row_key"), free_name(docs, "surrogates")
+    keyed = docs.withColumn(row, row_key(F.col("doc_id"), text_digest(F.col("text"))))
     found = stage(
-        keyed.select("row_key_", F.regexp_extract_all("text", F.lit(VALUE), F.lit(0)).alias("found")).where(F.size("found") > 0).dropDuplicates(["row_key_"]),
+        keyed.select(row, F.regexp_extract_all("text", F.lit(VALUE), F.lit(0)).alias("found")).where(F.size("found") > 0).dropDuplicates([row]),
         "personal-data",
     )
-    placed = found.select("row_key_", F.posexplode("found").alias("at", "value"))
+    placed = found.select(row, F.posexplode("found").alias("at", "value"))
     names = distinct_surrogates(placed.select("value").distinct(), key)
-    replaced = placed.join(names, "value").groupBy("row_key_").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new_"))
+    replaced = placed.join(names, "value").groupBy(row).agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias(new))
     between = F.split("text", VALUE, -1)
     # One gap more than there are values: the last stands alone.
-    woven = F.zip_with(between, F.col("new_"), lambda gap, new: F.concat(gap, F.coalesce(new["surrogate"], F.lit(""))))
-    text = F.when(F.col("new_").isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
-    count = F.coalesce(F.size("new_"), F.lit(0))
+    woven = F.zip_with(between, F.col(new), lambda gap, value: F.concat(gap, F.coalesce(value["surrogate"], F.lit(""))))
+    text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(woven, ""))
+    count = F.coalesce(F.size(new), F.lit(0))
     # Replacements grow with the texts, so they are never broadcast, however few there are.
-    joined = keyed.join(stage(replaced, "replacements").hint("merge"), "row_key_", "left")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], F.greatest(count, F.lit(0)).alias("replaced"))
+    joined = keyed.join(stage(replaced, "replacements").hint("merge"), row, "left")
+    others = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "replaced"]
+    return joined.select(*others, F.greatest(count, F.lit(0)).alias("replaced"))

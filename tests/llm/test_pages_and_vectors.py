@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventide.llm import vector_search as vs
@@ -93,6 +94,15 @@ def test_archives_give_back_every_page(spark, scratch):
     assert warc.read_archive(empty, os.path.join(scratch, "none")).count() == 0
 
 
+def test_archive_shards_stay_even_beside_a_distant_id(spark, scratch):
+    # Made-up pages: most ids are near each other, one is far off, and a third are null.
+    ids = [*range(600), 1 << 60, *[None] * 300]
+    pages = spark.createDataFrame([(i, "u", f"{n:>1000}") for n, i in enumerate(ids)], "page_id long, url string, html string")
+    manifest = warc.write_archive(pages, os.path.join(scratch, "even"), date="2026-01-01T00:00:00Z", shard_bytes=50_000).collect()
+    assert sum(r.records for r in manifest) == len(ids) and len({r.shard for r in manifest}) == 19
+    assert max(r.records for r in manifest) <= 51
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vs, "SHARD_VECTORS", 150)
     rng = np.random.default_rng(4)
@@ -109,6 +119,23 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert vs.top_k(vs.build_index(nothing), nothing).count() == 0
 
 
+def test_most_searches_stop_before_the_last_segment():
+    rng = np.random.default_rng(6)
+    vectors = np.floor(rng.normal(size=(4096, 64)) * 128).astype(int)
+    table = pa.table({"shard": [0] * 4096, "vec_id": range(4096), "vector": vectors.tolist()})
+    shard = vs.ShardSearch(vs._index_shard(table).to_pylist()[0])
+    asked = np.arange(0, 4096, 64)
+    queries, found, scores = shard.best(asked, vectors[asked].astype(float), 10)
+    hits = {}
+    for query, vec_id, score in zip(queries, found, scores):
+        hits.setdefault(query, []).append((vec_id, score))
+    for query in asked.tolist():
+        wanted = vectors @ vectors[query]
+        best = [i for i in np.lexsort((np.arange(4096), -wanted)) if i != query][:10]
+        assert hits[query] == [(i, wanted[i]) for i in best]
+    assert len(shard.segments) >= 5 and np.mean(np.array(shard.read) < len(shard.segments)) > 0.9
+
+
 def test_components_that_are_not_numbers_take_no_part(spark):
     rows = [(1, [0.5, -0.001]), (2, [float("nan"), 1.0]), (3, [None, 1.0]), (4, [float("inf")]), (5, None)]
     found = spark.createDataFrame(rows, "i int, v array<float>").select("i", vs.whole_components(F.col("v")).alias("w")).collect()
@@ -135,6 +162,17 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert {r.text for r in replace_personal_data(docs, key="other").collect() if r.doc_id == 1} != {texts[1]}
 
 
+def test_surrogates_leave_columns_of_any_name(spark):
+    # A made-up address beside columns named like those that the operation works with.
+    names = ["row_key", "surrogates", "new_", "row_key_", "found", "value", "at"]
+    docs = spark.createDataFrame([(1, "ask a.b@mail.example.org", *names, 7)], ["doc_id", "text", *names, "replaced"])
+    found = replace_personal_data(docs, key="k")
+    assert found.columns == ["doc_id", "text", *names, "replaced"]
+    (row,) = found.collect()
+    assert [row[n] for n in names] == names and row.replaced == 1 and "a.b@" not in row.text
+    assert replace_personal_data(docs.limit(0), key="k").count() == 0
+
+
 def test_phone_numbers_are_told_from_dates_and_amounts(spark):
     # All numbers here are made up.
     phones = "+49 30 1234567|+44 7700 900123|+44 (0)20 7946 0958|+493012345678|0049 30 1234567|(030) 1234567|030/1234567|0171 2345678|01 23 45 67 89|555-010-1234|8 (495) 123-45-67|12 34 56 78"
