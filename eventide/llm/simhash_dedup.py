@@ -11,7 +11,8 @@ shard, and every link lies within some shard. Each shard has its own BK-tree:
 a child hangs on an edge numbered by its Hamming distance to the parent, and a
 search follows only edges whose number is within the radius of the distance
 to the parent. A shard returns one link per fingerprint to the smallest one of
-its group there, never all pairs.
+its group there, never all pairs. The tree of a heavy shard goes to several
+tasks that share its searches.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from eventide.llm.components import components
 SEED = 42
 BITS = 64
 BUCKET_ROWS = 200_000
+# A tree of more fingerprints is searched by several tasks, each for its part of them.
+SLICE_ROWS = 200_000
 # Query-node pairs that a search may hold at once.
 FRONTIER = 4_000_000
 HASHES_AT_ONCE = 1 << 15
@@ -124,7 +127,7 @@ def _link_bucket(radius: int):
         root, edges, children = plant(shards, prints.view(np.uint64))
         group = np.arange(len(prints))
         sizes = np.bincount(root, minlength=len(prints))[root]
-        queries = np.flatnonzero(sizes > 1)
+        queries = np.flatnonzero((sizes > 1) & bucket["asks"].to_numpy()[order])
         part = np.cumsum(sizes[queries]) // FRONTIER
         for chunk in np.split(queries, np.flatnonzero(np.diff(part)) + 1):
             if len(chunk):
@@ -143,9 +146,17 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     signed = [(a | b) - (1 << BITS if (a | b) >> (BITS - 1) else 0) for a, b in combinations(masks, 2)]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
     buckets = prints.count() * len(signed) // BUCKET_ROWS + 1
+    placed = prints.select("print", F.explode(keys).alias("shard"))
+    # One row of 16 bytes for each SLICE_ROWS fingerprints at most.
+    heavy = F.broadcast(placed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).alias("slices")).where("slices > 1"))
+    slices = F.coalesce("slices", F.lit(1).cast("long"))
+    spread = placed.join(heavy, "shard", "left").select("print", "shard", slices.alias("slices"), F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"))
+    trees = spread.select(
+        "print", F.when(F.col("slices") == 1, F.col("shard")).otherwise(F.xxhash64("shard", "slice")).alias("shard"),
+        (F.pmod(F.xxhash64("print"), "slices") == F.col("slice")).alias("asks"),
+    )
     return (
-        prints.select("print", F.explode(keys).alias("shard"))
-        .groupBy(F.pmod("shard", F.lit(buckets)).alias("bucket"))
+        trees.groupBy(F.pmod("shard", F.lit(buckets)).alias("bucket"))
         .applyInArrow(_link_bucket(radius), "a long, b long")
     )
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from eventide.llm import simhash_dedup as sd
@@ -43,7 +44,9 @@ def test_fingerprint_matches_the_definition(spark):
     assert got == {i: f"{plain_simhash(t or '', 4):016x}" for i, t in enumerate(texts)}
 
 
-def test_links_join_exactly_the_groups_of_brute_force(spark):
+@pytest.mark.parametrize("slice_rows", [sd.SLICE_ROWS, 3])
+def test_links_join_exactly_the_groups_of_brute_force(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(sd, "SLICE_ROWS", slice_rows)
     rng = random.Random(3)
     prints = {0}
     for _ in range(60):
@@ -67,7 +70,7 @@ def test_search_is_the_same_when_the_frontier_is_small(monkeypatch):
     import pyarrow as pa
 
     prints = np.random.default_rng(0).integers(0, 1 << 12, 400).astype(np.int64)
-    table = pa.table({"shard": np.zeros(len(np.unique(prints)), np.int64), "print": np.unique(prints)})
+    table = pa.table({"shard": np.zeros(len(np.unique(prints)), np.int64), "print": np.unique(prints), "asks": np.ones(len(np.unique(prints)), bool)})
     whole = sd._link_bucket(2)(table)
     monkeypatch.setattr(sd, "FRONTIER", 500)
     assert sd._link_bucket(2)(table).equals(whole)
