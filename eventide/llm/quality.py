@@ -1,7 +1,8 @@
 """Score documents for quality with a linear model over Naive Bayes features.
 
-A text's features are the character n-grams it contains, plus a marker for a
-word said five times in a row. As in Wang and Manning (2012), each indicator
+A text's features are the character n-grams that it contains and the shapes of
+its word n-grams, in which each word stands for its first place there: "no no yes
+no no" and "up up down up up" have one shape. As in Wang and Manning (2012), each indicator
 is scaled by its log-count ratio between good and bad documents, and a linear
 model with hinge loss is fitted to the scaled indicators by dual coordinate
 descent (Hsieh et al., 2008). A logistic curve turns margins into scores.
@@ -21,12 +22,34 @@ from pyspark.sql import functions as F
 GRAM = 4
 SIZE_BITS = 18
 SIZE = 1 << SIZE_BITS
-REPEATED = SIZE  # the marker's place, after the hashed n-grams
+SHAPE_WORDS = 5
+BASE = 0x01000193
 SMOOTHING = 1.0
 COST = 1.0
 EPOCHS = 30
 
 
+def _word_shapes(data: np.ndarray) -> np.ndarray:
+    """A number for each run of ``SHAPE_WORDS`` words that tells which of them are equal, not which words they are.
+
+    Words are runs of bytes above the space.
+    """
+    word = np.concatenate(([False], data > 32, [False]))
+    starts, ends = np.flatnonzero(~word[:-1] & word[1:]), np.flatnonzero(word[:-1] & ~word[1:])
+    # Powers of an odd number and of its inverse, modulo 2**32, make a word's hash independent of its place.
+    power, inverse = (np.multiply.accumulate(np.full(len(data) + 1, x, np.uint32), dtype=np.uint32) for x in (BASE, pow(BASE, -1, 1 << 32)))
+    sums = np.concatenate((np.zeros(1, np.uint32), np.cumsum(data * power[:-1], dtype=np.uint32)))
+    words = (sums[ends] - sums[starts]) * inverse[starts]
+    runs = max(len(words) - SHAPE_WORDS + 1, 0)
+    shapes = np.zeros(runs, np.uint32)
+    for last in range(1, SHAPE_WORDS):
+        first = np.full(runs, last, np.uint32)
+        for earlier in range(last - 1, -1, -1):
+            first[words[earlier : earlier + runs] == words[last : last + runs]] = earlier
+        shapes = shapes * np.uint32(SHAPE_WORDS) + first
+    return shapes
+
+
 def features(text: bytes) -> np.ndarray:
     """Sorted distinct feature numbers of a text in UTF-8; an empty text has only its edges."""
     data = np.frombuffer(b"\n" * (GRAM - 1) + text + b"\n" * (GRAM - 1), np.uint8)
@@ -34,10 +57,9 @@ def features(text: bytes) -> np.ndarray:
     grams = np.zeros(count, np.uint32)
     for i in range(GRAM):
         grams |= data[i : i + count].astype(np.uint32) << np.uint32(8 * i)
-    seen = np.zeros(SIZE + 1, bool)
-    seen[(grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - SIZE_BITS)] = True
-    words = text.split()
-    seen[REPEATED] = any(a == e and a == b == c == d for a, b, c, d, e in zip(words, words[1:], words[2:], words[3:], words[4:]))
+    seen = np.zeros(SIZE, bool)
+    for found in (grams, _word_shapes(data)):
+        seen[(found * np.uint32(0x9E3779B1)) >> np.uint32(32 - SIZE_BITS)] = True
     return np.flatnonzero(seen)
 
 
@@ -46,7 +68,7 @@ def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     counts = []
     for wanted in (True, False):
         chosen = [r for r, g in zip(rows, good) if g == wanted]
-        sums = np.bincount(np.concatenate(chosen), minlength=SIZE + 1) if chosen else np.zeros(SIZE + 1)
+        sums = np.bincount(np.concatenate(chosen), minlength=SIZE) if chosen else np.zeros(SIZE)
         counts.append((sums + SMOOTHING) / (len(chosen) + 2 * SMOOTHING))
     return np.log(counts[0] / counts[1])
 
@@ -84,7 +106,7 @@ class QualityModel:
         """Fit to sampled rows; ``odds`` is how many good documents there are to a bad one outside the sample."""
         if not len(rows) or good.all() or not good.any():
             # One class only: every text gets the same score.
-            return cls(np.zeros(SIZE + 1), 1.0 if len(rows) and good.all() else -1.0, 1.0, 0.0)
+            return cls(np.zeros(SIZE), 1.0 if len(rows) and good.all() else -1.0, 1.0, 0.0)
         ratios = log_count_ratios(rows, good)
         # Margins for the curve come from rows that the fitted half has not seen.
         half = np.arange(len(rows)) % 2 == 0

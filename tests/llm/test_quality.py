@@ -24,13 +24,36 @@ def test_hinge_fit_satisfies_the_optimality_conditions():
     rng = np.random.default_rng(0)
     rows = [np.flatnonzero(rng.random(30) < 0.3) for _ in range(80)]
     good = np.array([5 in r for r in rows])
-    scale = rng.normal(size=q.SIZE + 1)
+    scale = rng.normal(size=q.SIZE)
     scale[5] = 3.0
     weights, bias = q.fit_hinge(rows, scale, good)
     margins = np.array([scale[r] @ weights[r] + bias for r in rows])
     assert ((margins > 0) == good).all()
 
 
+def test_hinge_fit_equals_a_plain_solver(monkeypatch):
+    # The plain solver climbs the same dual by small steps on all rows at once; both go on until they settle.
+    monkeypatch.setattr(q, "EPOCHS", 2000)
+    rng = np.random.default_rng(5)
+    table = rng.random((50, 12)) < 0.4
+    good = (table[:, 0] | table[:, 1]) ^ (rng.random(50) < 0.1)
+    scale = np.zeros(q.SIZE)
+    scale[:12] = rng.normal(size=12)
+    weights, bias = q.fit_hinge([np.flatnonzero(r) for r in table], scale, good)
+    signed = np.column_stack((table * scale[:12], np.ones(50))) * np.where(good, 1, -1)[:, None]
+    alpha = np.zeros(50)
+    for _ in range(50_000):
+        alpha = np.clip(alpha + (1 - signed @ (signed.T @ alpha)) / 500, 0, q.COST)
+    loss = lambda w: w @ w / 2 + q.COST * np.maximum(0, 1 - signed @ w).sum()
+    assert abs(loss(np.append(weights[:12], bias)) / loss(signed.T @ alpha) - 1) < 1e-4
+
+
+def test_shapes_tell_which_words_are_equal():
+    shapes = lambda text: q._word_shapes(np.frombuffer(text, np.uint8)).tolist()
+    assert shapes(b"no no yes no no") == shapes(b" up  up down up\nup ") != shapes(b"a b c d e")
+    assert len(shapes(b"a a a a a a")) == 2 and shapes(b"a b c d") == shapes(b"") == []
+
+
 def test_odd_rows_get_a_score(spark):
     # Made-up texts: clean ones, and ones with each word shouted.
     rng = random.Random(1)
