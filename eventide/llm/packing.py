@@ -3,8 +3,9 @@
 Documents are first put in order of the terms that tell most about them, so that
 similar ones stand together wherever in the corpus they come from. In that order
 they are taken in shards with a BM25 inverted index each; document frequencies
-and the mean length cover the whole corpus. The first document of a window is its seed: it asks the index for its nearest neighbours not used yet,
-which fill the window in that order. A document that does not fit is cut, and
+and the mean length cover the whole corpus. The first document of a window
+is its seed: it asks the index for its nearest neighbours not used yet, which
+fill the window in that order. A document that does not fit is cut, and
 its rest opens the next window. Only the last window of a task stays partly
 empty, since an open window goes on into the next shard.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import stage
-from eventide.llm.tokens import Tokenizer
+from eventide.llm.tokens import Tokenizer, id_type
 
 SHARD_DOCS = 512
 # A shard also ends here, so that very long documents do not add up in memory.
@@ -34,27 +35,37 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int = 0) -> DataFrame:
-    """``(doc_id, ids)``: 32-bit little-endian token ids, closed by ``end_id``; null text is empty."""
+    """``(doc_id, ids)``: token ids in the vocabulary's ``id_type``, closed by ``end_id``; null text is empty."""
+    kind = id_type(tokenizer.vocabulary)
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         end = np.uint32(end_id)
-        return pa.array([np.append(tokenizer.encode(t), end).astype("<u4").tobytes() for t in texts.to_pylist()], pa.binary())
+        return pa.array([np.append(tokenizer.encode(t), end).astype(kind).tobytes() for t in texts.to_pylist()], pa.binary())
 
     return docs.select(F.col("doc_id").cast("long"), ids(F.col("text")).alias("ids"))
 
 
+def distinct_terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids of a document that has some, ascending, and how often each occurs."""
+    ordered = np.sort(ids, kind="stable")  # a radix sort for 16-bit ids
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[first], np.diff(np.append(first, len(ids)))
+
+
 class CorpusStatistics:
     """Inverse document frequencies and mean length; one number per vocabulary entry."""
 
     def __init__(self, tokenized: DataFrame, vocabulary: int):
+        self.id_type = kind = id_type(vocabulary)
+
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs, tokens, frequency = 0, 0, np.zeros(vocabulary, np.int64)
             for batch in batches:
-                for ids in batch["ids"].to_pylist():
-                    terms = np.frombuffer(ids, "<u4")
+                for ids in batch["ids"]:
+                    terms = np.frombuffer(ids.as_buffer(), kind)
                     docs, tokens = docs + 1, tokens + len(terms)
-                    frequency[np.unique(terms)] += 1
+                    frequency[distinct_terms(terms)[0]] += 1
             # Two more entries carry the number of documents and of tokens.
             yield pa.RecordBatch.from_pydict({"term": np.arange(vocabulary + 2), "n": np.append(frequency, [docs, tokens])})
 
@@ -73,7 +84,7 @@ class CorpusStatistics:
 
     def topic(self, ids: np.ndarray) -> bytes:
         """Sort key of a document: its heaviest terms, those of most documents first."""
-        terms, times = np.unique(ids, return_counts=True)
+        terms, times = distinct_terms(ids)
         weight = self.shared_idf[terms] * (times / (times + K1))
         if len(terms) > TOPIC_TERMS:
             best = np.argpartition(weight, -TOPIC_TERMS)[-TOPIC_TERMS:]
@@ -85,25 +96,29 @@ class ShardIndex:
     """BM25 inverted index over the documents of one shard."""
 
     def __init__(self, docs: list[np.ndarray], statistics: CorpusStatistics):
-        counted = [np.unique(ids, return_counts=True) for ids in docs]
-        terms = [t[statistics.idf[t] > 0] for t, _ in counted]
-        times = np.concatenate([n[statistics.idf[t] > 0] for t, n in counted])
-        self.terms, self.docs = terms, len(docs)
-        owner = np.repeat(np.arange(len(docs)), [len(t) for t in terms])
+        counted = [distinct_terms(ids) for ids in docs]
+        owner = np.repeat(np.arange(len(docs)), [len(terms) for terms, _ in counted])
+        terms, times = (np.concatenate(column) for column in zip(*counted))
+        telling = statistics.idf[terms] > 0
+        owner, terms, times = owner[telling], terms[telling], times[telling]
         size = np.array([len(ids) for ids in docs]) / statistics.mean_tokens
-        flat = np.concatenate(terms)
-        weight = statistics.idf[flat] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[owner]))
-        order = np.argsort(flat, kind="stable")
-        self.posting_terms, self.posting_docs, self.posting_weights = flat[order], owner[order], weight[order]
-
-    def neighbours(self, doc: int) -> np.ndarray:
-        """All documents that share a weighted term with ``doc``, best first; ties in shard order."""
-        low = np.searchsorted(self.posting_terms, self.terms[doc])
-        count = np.searchsorted(self.posting_terms, self.terms[doc], "right") - low
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        scores = np.bincount(self.posting_docs[at], self.posting_weights[at], self.docs)
-        ranked = np.argsort(-scores, kind="stable")
-        return ranked[scores[ranked] > 0]
+        weight = statistics.idf[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[owner]))
+        order = np.argsort(terms, kind="stable")
+        self.posting_docs, self.posting_weights = owner[order], weight[order]
+        # Where the postings of each document's terms begin, and how many there are.
+        first = np.flatnonzero(np.diff(terms[order], prepend=-1))
+        list_of = np.searchsorted(terms[order][first], terms)
+        self.begin, self.count = first[list_of], np.diff(np.append(first, len(terms)))[list_of]
+        self.bounds = np.searchsorted(owner, np.arange(len(docs) + 1))
+
+    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
+        """All ``unused`` documents that share a weighted term with ``doc``, best first; ties in shard order."""
+        own = slice(self.bounds[doc], self.bounds[doc + 1])
+        begin, count = self.begin[own], self.count[own]
+        at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        scores = np.bincount(self.posting_docs[at], self.posting_weights[at], len(unused))
+        found = np.flatnonzero((scores > 0) & unused)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 class Packer:
@@ -115,18 +130,18 @@ class Packer:
 
     def pack(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, int, int]]:
         """Pieces ``(doc, start, length, sequence, offset)`` that cover every id of the shard once."""
-        index, used = ShardIndex(docs, self.statistics), np.zeros(len(docs), bool)
+        index, unused = ShardIndex(docs, self.statistics), np.ones(len(docs), bool)
         waiting, near = iter(range(len(docs))), iter(())
         seed = None
         while True:
             if seed is not None and self.offset and near is None:
-                near = iter(index.neighbours(seed).tolist())
-            doc = next((d for d in near or () if not used[d]), None)
+                near = iter(index.neighbours(seed, unused).tolist())
+            doc = next((d for d in near or () if unused[d]), None)
             if doc is None:
-                doc = next((d for d in waiting if not used[d]), None)
+                doc = next((d for d in waiting if unused[d]), None)
             if doc is None:
                 return
-            used[doc] = True
+            unused[doc] = False
             start = 0
             while start < len(docs[doc]):
                 if self.offset == 0:
@@ -138,7 +153,7 @@ class Packer:
                     self.sequence, self.offset = self.sequence + 1, 0
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _shards(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[list, list[np.ndarray]]]:
     doc_ids, docs, tokens = [], [], 0
     for batch in batches:
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
@@ -146,7 +161,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.n
                 yield doc_ids, docs
                 doc_ids, docs, tokens = [], [], 0
             doc_ids.append(doc_id)
-            docs.append(np.frombuffer(ids.as_buffer(), "<u4"))
+            docs.append(np.frombuffer(ids.as_buffer(), kind))
             tokens += len(docs[-1])
     if docs:
         yield doc_ids, docs
@@ -157,7 +172,7 @@ def by_topic(tokenized: DataFrame, statistics: Broadcast[CorpusStatistics]) -> D
 
     @F.arrow_udf("binary")
     def topic(ids: pa.Array) -> pa.Array:
-        return pa.array([statistics.value.topic(np.frombuffer(i.as_buffer(), "<u4")) for i in ids], pa.binary())
+        return pa.array([statistics.value.topic(np.frombuffer(i.as_buffer(), statistics.value.id_type)) for i in ids], pa.binary())
 
     keyed = tokenized.select("doc_id", "ids", topic("ids").alias("topic"), F.monotonically_increasing_id().alias("row"))
     return keyed.repartitionByRange("topic", "row").sortWithinPartitions("topic", "row").select("doc_id", "ids")
@@ -177,14 +192,14 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, window: int = 1024, end_id: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, statistics.value, TaskContext.get().partitionId() << 40)
-        for doc_ids, shard in _shards(batches):
+        for doc_ids, shard in _shards(batches, statistics.value.id_type):
             doc, start, length, sequence, offset = (list(x) for x in zip(*packer.pack(shard)))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([doc_ids[d] for d in doc], pa.int64()),
                     pa.array(start, pa.int64()),
                     pa.array(length, pa.int64()),
-                    pa.array([shard[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
+                    pa.array([shard[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
                     pa.array([len(shard[d]) for d in doc], pa.int64()),
                     pa.array(sequence, pa.int64()),
                     pa.array(offset, pa.int64()),

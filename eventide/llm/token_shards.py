@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import open_folder, publish, stage
-from eventide.llm.tokens import Tokenizer
+from eventide.llm.tokens import Tokenizer, id_type
 
 ROUNDS = 6
 SEQUENCES = "part long, position long, doc_ids array<long>, tokens int, ids binary"
@@ -52,14 +52,9 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def id_bytes(vocabulary: int) -> int:
-    """Bytes that one id takes on disk."""
-    return 2 if vocabulary <= 1 << 16 else 4
-
-
 def sequences(docs: DataFrame, tokenizer: Tokenizer, length: int, end_id: int) -> DataFrame:
     """Cut the documents of each task into sequences; only its last one is padded, with ``end_id``."""
-    kind = f"<u{id_bytes(tokenizer.vocabulary)}"
+    kind = id_type(tokenizer.vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, position = TaskContext.get().partitionId(), 0
@@ -104,7 +99,7 @@ def write_shards(
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
     numbered = cut.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
     size = cut.count()
-    stride = length * id_bytes(tokenizer.vocabulary)
+    stride = length * np.dtype(id_type(tokenizer.vocabulary)).itemsize
 
     @F.arrow_udf("long")
     def slot_of(numbers: pa.Array) -> pa.Array:

@@ -27,6 +27,11 @@ RUN = re.compile(r"\s\s")
 END_OF_TEXT = "<|endoftext|>"
 
 
+def id_type(vocabulary: int) -> str:
+    """The smallest type that holds every id: 16 or 32 bits, unsigned and little-endian."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 @cache
 def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)

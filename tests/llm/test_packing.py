@@ -78,8 +78,9 @@ def test_neighbours_are_those_of_plain_bm25():
                 tf = (doc == term).sum()
                 norm = packing.K1 * (1 - packing.B + packing.B * len(doc) / 30.0)
                 score[d] += Statistics.idf[term] * tf * (packing.K1 + 1) / (tf + norm) if tf else 0
-        near = index.neighbours(seed)
-        assert (np.diff(score[near]) < 1e-9).all() and len(near) == (score > 0).sum()
+        unused = rng.random(40) < 0.7
+        near = index.neighbours(seed, unused)
+        assert (np.diff(score[near]) < 1e-9).all() and set(near) == set(np.flatnonzero((score > 0) & unused))
 
 
 def test_similar_documents_share_windows(spark, tokenizer):
