@@ -30,10 +30,28 @@ from eventide.llm.common import free_name, row_key, stage, text_digest
 
 # Given names that are recognised, and the surrogates for them, by script and gender.
 GIVEN_NAMES = {
-    "latin_female": "Anna Carla Clara Elena Emma Frances Helen Ingrid Jane Julia Karen Laura Linda Lucia Maria Marie Martha Mary Nina Olivia Paula Rosa Sarah Sophie Susan",
-    "latin_male": "Adam Carlos David Emil Felix George Hans Henry Hugo James Jean John Juan Karl Louis Mark Martin Michael Paul Peter Pierre Robert Simon Thomas William",
-    "cyrillic_female": "Анна Вера Галина Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "cyrillic_male": "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Олег Павел Сергей Юрий",
+    "latin_female": (
+        "Agnes Aisha Alice Amanda Amelia Amy Ana Andrea Angela Anna Anne Ashley Barbara Beatriz Brigitte Camille "
+        "Carla Carmen Carol Caroline Catherine Charlotte Christine Claire Clara Deborah Elena Elizabeth Emily Emma "
+        "Fatima Frances Hannah Heike Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda "
+        "Lisa Lucia Margaret Maria Marie Martha Mary Megan Michelle Monika Nathalie Nina Olivia Patricia Paula "
+        "Petra Priya Rachel Rebecca Rosa Sabine Sandra Sarah Sophie Susan Ursula"
+    ),
+    "latin_male": (
+        "Adam Ahmed Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher "
+        "Daniel David Edward Emil Eric Felix Fernando François George Hans Henry Hugo Jacques James Javier Jean "
+        "Johannes John Jorge Joseph José Juan Jürgen Karl Kevin Klaus Louis Luis Manuel Mark Martin Matthew "
+        "Michael Miguel Mohammed Nicolas Omar Patrick Paul Pedro Peter Philippe Pierre Rahul Richard Robert Ryan "
+        "Simon Stefan Stephen Steven Thomas Timothy Ulrich William Wolfgang"
+    ),
+    "cyrillic_female": (
+        "Александра Алина Анастасия Анна Валентина Вера Виктория Галина Дарья Екатерина Елена Ирина Ксения Лариса "
+        "Людмила Марина Мария Надежда Наталья Нина Оксана Ольга Полина Светлана София Татьяна Юлия"
+    ),
+    "cyrillic_male": (
+        "Александр Алексей Андрей Антон Артём Борис Василий Виктор Владимир Григорий Денис Дмитрий Евгений Иван "
+        "Игорь Кирилл Константин Максим Михаил Никита Николай Олег Павел Роман Сергей Степан Юрий"
+    ),
 }
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Madame|Monsieur|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа"
 # Syllables of new family names.
@@ -142,21 +160,26 @@ def _family_name(value: Column, stream: Column, attempt: Column) -> Column:
 def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     """The value's surrogate; ``attempt`` counts how often it has met another's."""
     seed = F.concat_ws("|", F.lit(key), kind, F.lower(value), attempt.cast("string"))
-    stream = F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512))
+    digits = F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512))
     # A country code and the last part of a domain tell what kind of value it is, and stay.
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     ending = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)
-    address = _same_form(F.substr(value, F.lit(1), F.char_length(value) - F.char_length(ending)), stream)
-    octets = F.transform(F.split(value, r"\."), lambda o, i: (_noise(stream, i, 254) + 1).cast("string"))
-    return (
-        F.when(kind == "given", _given_name(value, key))
-        .when(kind == "family", _family_name(value, stream, attempt))
-        .when(kind == "ip", F.array_join(octets, "."))
-        .when(kind == "card", _with_check_digit(_same_form(value, stream)))
-        .when(kind == "secret", _same_form(value, stream, letters=6))
-        .when(kind == "email", F.concat(address, ending))
-        .otherwise(F.concat(code, _same_form(F.substr(value, F.char_length(code) + 1), stream)))
-    )
+
+    def replaced(stream: Column) -> Column:
+        address = _same_form(F.substr(value, F.lit(1), F.char_length(value) - F.char_length(ending)), stream)
+        octets = F.transform(F.split(value, r"\."), lambda o, i: (_noise(stream, i, 254) + 1).cast("string"))
+        return (
+            F.when(kind == "given", _given_name(value, key))
+            .when(kind == "family", _family_name(value, stream, attempt))
+            .when(kind == "ip", F.array_join(octets, "."))
+            .when(kind == "card", _with_check_digit(_same_form(value, stream)))
+            .when(kind == "secret", _same_form(value, stream, letters=6))
+            .when(kind == "email", F.concat(address, ending))
+            .otherwise(F.concat(code, _same_form(F.substr(value, F.char_length(code) + 1), stream)))
+        )
+
+    # Bound to a variable, the stream is made once for each value and not again for each of its characters.
+    return F.transform(F.array(digits), replaced)[0]
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventide.llm import vector_search as vs
 from eventide.llm import warc
 from eventide.llm.main_text import extract, main_text
-from eventide.llm.surrogates import replace_personal_data
+from eventide.llm.surrogates import GIVEN_NAMES, replace_personal_data
 
 PROSE = "The keeper of the lighthouse was at the door and waited for the boat with a lamp in his hand."
 # A made-up page with most of what surrounds an article, unclosed tags included.
@@ -162,6 +162,16 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert {r.text for r in replace_personal_data(docs, key="other").collect() if r.doc_id == 1} != {texts[1]}
 
 
+def test_people_get_names_of_their_gender_and_script(spark):
+    # Made-up people. The later names begin like others of the list.
+    people = {"Emily Clark": "latin_female", "Ahmed Hassan": "latin_male", "Andreas Weber": "latin_male", "Anne Dubois": "latin_female", "Александра Белова": "cyrillic_female"}
+    docs = spark.createDataFrame([(i, f"call {name} now") for i, name in enumerate(people)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split() for r in replace_personal_data(docs, key="k").collect()}
+    for i, (name, group) in enumerate(people.items()):
+        given, family = name.split()
+        assert found[i][1] in GIVEN_NAMES[group].split() and found[i][1] != given and found[i][2] != family
+
+
 def test_surrogates_leave_columns_of_any_name(spark):
     # A made-up address beside columns named like those that the operation works with.
     names = ["row_key", "surrogates", "new_", "row_key_", "found", "value", "at"]
