@@ -20,7 +20,7 @@ from eventide.plans.sensors import STATUS_SQL
 from eventide.plans.text import TOKENIZE_SQL
 from eventide.session import new_run_dir
 from eventide.sinks.kv import ChangeLogStore, decimal_text
-from eventide.sources.tables import read_table, stream_table
+from eventide.sources.tables import leading_file, read_table, stream_table
 from eventide.streaming import closing, keyed, silence
 from eventide.streaming import process as stream_process
 from eventide.streaming.runner import latest_per_key, run_available, run_batches, saved_state, write_batch
@@ -209,13 +209,15 @@ def silence_alarm_stream(
 ) -> DataFrame:
     """Alarms for sensors that sent nothing usable for ``max_silence`` seconds: ``id, last_s``.
 
-    The alarms known so far come out after the first micro-batch; then the
-    stream resumes from its checkpoint and goes on to the end of its input.
+    The alarms known so far come out after the file with the earliest lines; then
+    the stream resumes from its checkpoint and goes on to the end of its input.
+    Files that are there together may have been written in any order.
     """
     run = run_dir or new_run_dir(spark, "silence_alarm_stream")
     activity = silence.SensorActivity(spark, f"{run}/readings", max_silence)
-    for files, batches in ((1, 1), (None, None)):
-        run_batches(stream_table(spark, tables_dir, "sensor_lines", files), activity.process, f"{run}/checkpoint", batches)
+    for file_name in dict.fromkeys((leading_file(spark, tables_dir, "sensor_lines"), None)):
+        lines = stream_table(spark, tables_dir, "sensor_lines", file_name=file_name)
+        run_batches(lines, activity.process, f"{run}/checkpoint")
         alarms = silence.silence_alarms(spark, f"{run}/readings/activity", max_silence)
         run_available(alarms.writeStream.format("parquet").option("path", f"{run}/alarms"), f"{run}/timers")
     return spark.read.parquet(f"{run}/alarms")

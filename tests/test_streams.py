@@ -268,3 +268,12 @@ def test_late_numbers_pass_once_per_scope(spark, scratch):
         run_available(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/cp")
     got = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert sorted(got, key=str) == sorted({r for part in rows for r in part}, key=str)
+
+
+def test_alarms_do_not_depend_on_when_files_were_written(spark, scratch):
+    lines = [(1, "1,1000,5"), (2, "2,1000,5"), (3, "2,1615,5"), (4, "1,1610,5"), (5, "2,2225,5")]
+    for part in (lines[3:], lines[:3]):
+        made = [(seq, "made up", None, line) for seq, line in part]
+        table = spark.createDataFrame(made, "seq long, feed string, arrived_at timestamp, line string")
+        table.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "sensor_lines.parquet"))
+    assert sorted(map(tuple, streams.silence_alarm_stream(spark, scratch).collect())) == [(1, 1000), (1, 1610)]
