@@ -38,6 +38,10 @@ from eventide.session import checkpoint_root
 DEFAULT_ROWS_PER_BLOCK = 1 << 16
 DEFAULT_MAX_BLOCKS = 1 << 16
 
+# Rows that one task puts in order where there is no key. Left to adaptive execution,
+# tasks grow with the input until each shuffles 64 MB, and need over a GB of memory.
+ROWS_PER_TASK = 1 << 18
+
 _BLOCK = "_seq_block"
 _BLOCK_TOTAL = "_block_total"
 _BEFORE = "_before_block"
@@ -52,11 +56,13 @@ CUTS = (0.0001, 0.001, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999, 0.9999)
 class SeqBlocks:
     """Contiguous ranges of an integer order column, in pieces ``(low, first block, span)``.
 
-    In a piece, block = first block + (column - low) div span.
+    In a piece, block = first block + (column - low) div span. ``rows`` is how
+    many rows the blocks were planned for.
     """
 
     column: str
     pieces: tuple[tuple[int, int, int], ...]
+    rows: int = 0
 
     def block(self) -> Column:
         cases = [f"{first}L + (`{self.column}` - ({low}L)) div {span}L" for low, first, span in self.pieces]
@@ -95,7 +101,7 @@ def plan_blocks(
         pieces.append((low, first, span))
         first += math.ceil((end - low) / span)
         low, before = end, share
-    return SeqBlocks(column, tuple(pieces))
+    return SeqBlocks(column, tuple(pieces), row["n"])
 
 
 def _agg(func: str):
@@ -152,7 +158,11 @@ def running_aggregate(
     if materialize is None:
         materialize = bool(distinct_on)
     blocked = df.withColumn(_BLOCK, blocks.block())
-    rows = blocked.repartition(*part)
+    if keys:
+        rows = blocked.repartition(*part)
+    else:
+        tasks = max(math.ceil(blocks.rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+        rows = blocked.repartition(tasks, *part)
     if distinct_on:
         rows = rows.dropDuplicates([*part, *distinct_on])
     if materialize:

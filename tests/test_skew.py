@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventide.operators import keyed
+from eventide.operators import keyed, lateness, ordered
 from eventide.operators.ordered import plan_blocks
 
 
@@ -38,3 +38,11 @@ def test_results_do_not_depend_on_partition_count(spark):
         summed = keyed.rolling_sum(part, plan_blocks(part, "seq", rows_per_block=50))
         results.append(sorted(tuple(r) for r in summed.collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_tasks_behind_the_watermark_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    df = spark.range(5000).select(F.col("id").alias("seq"), F.col("id").alias("ts_s"))
+    met = lateness.with_max_before(df, plan_blocks(df, "seq", rows_per_block=10), materialize=False)
+    sizes = [r["count"] for r in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 400
