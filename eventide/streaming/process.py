@@ -23,6 +23,8 @@ from eventide.streaming.keyed import OutOfOrderError
 from eventide.streaming.runner import require_rocksdb_state
 
 _LAST_ORDER = "__last_order__"
+# Rows that are Python objects at once; the others of a key wait as columns.
+ROWS_AT_ONCE = 10_000
 
 
 class CallbackProcessor(StatefulProcessor):
@@ -38,19 +40,21 @@ class CallbackProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         state = json.loads(self.saved.get()[0]) if self.saved.exists() else {}
         last = state.pop(_LAST_ORDER, None)
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        if last is not None and len(batch) and batch[self.order].iloc[0] <= last:
-            raise OutOfOrderError(f"row {batch[self.order].iloc[0]} of key {key!r} arrived after row {last}; land files in arrival order")
+        batch = pd.concat(rows, ignore_index=True)
+        places = batch[self.order].to_numpy().argsort(kind="stable")
+        if last is not None and len(batch) and batch[self.order].iloc[places[0]] <= last:
+            raise OutOfOrderError(f"row {batch[self.order].iloc[places[0]]} of key {key!r} arrived after row {last}; land files in arrival order")
         ctx = KeyedContext(tuple(key), state=state)
-        out: list[dict] = []
-        for row in batch.to_dict("records"):
-            ctx.timestamp_ms = None if self.time_ms is None else row[self.time_ms]
-            out.extend(self.fn(row, ctx))
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            out: list[dict] = []
+            for row in batch.iloc[places[start : start + ROWS_AT_ONCE]].to_dict("records"):
+                ctx.timestamp_ms = None if self.time_ms is None else row[self.time_ms]
+                out.extend(self.fn(row, ctx))
+            if out:
+                yield pd.DataFrame(out, columns=self.out_cols)
         if len(batch):
-            last = int(batch[self.order].iloc[-1])
+            last = int(batch[self.order].iloc[places[-1]])
         self.saved.update((json.dumps({**ctx.state, _LAST_ORDER: last}),))
-        if out:
-            yield pd.DataFrame(out, columns=self.out_cols)
 
     def close(self) -> None:
         pass

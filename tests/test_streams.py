@@ -11,6 +11,7 @@ from eventide.plans import sensors, streams, text
 from eventide.plans import topics as topic_plans
 from eventide.sources.tables import stream_table
 from eventide.streaming import keyed
+from eventide.streaming.process import CallbackProcessor
 from eventide.streaming.runner import run_available
 from eventide.streaming.seen import first_arrivals, merge_ranges, unseen
 from eventide.streaming.sensor_min import SensorMinStream
@@ -277,3 +278,20 @@ def test_alarms_do_not_depend_on_when_files_were_written(spark, scratch):
         table = spark.createDataFrame(made, "seq long, feed string, arrived_at timestamp, line string")
         table.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "sensor_lines.parquet"))
     assert sorted(map(tuple, streams.silence_alarm_stream(spark, scratch).collect())) == [(1, 1000), (1, 1610)]
+
+
+def test_rows_of_a_busy_key_are_handed_on_in_pieces_and_in_order():
+    class Saved:
+        def exists(self):
+            return False
+
+        def update(self, value):
+            self.value = value
+
+    processor = CallbackProcessor(lambda row, ctx: [row], "seq", ["seq"])
+    processor.saved = Saved()
+    batches = (pd.DataFrame({"seq": range(start, 25_000, 5)}) for start in range(5))
+    pieces = list(processor.handleInputRows((1,), batches, None))
+    assert [len(piece) for piece in pieces] == [10_000, 10_000, 5_000]
+    assert pd.concat(pieces)["seq"].tolist() == list(range(25_000))
+    assert '24999' in processor.saved.value[0]
