@@ -286,23 +286,39 @@ COUNT_SUM = Accumulator(
 )
 
 
+# Keys whose partial accumulators a task holds at once.
+HELD_KEYS = 1 << 16
+
+
 def accumulate(df: DataFrame, acc: Accumulator, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Aggregate ``value`` per ``keys`` with a caller's mergeable accumulator.
 
     Partial accumulators are built per input partition in ``mapInPandas``
     (the map-side combine), shuffled by key and merged by key groups that
     the JVM sorts (``map_sorted_groups``).
-    A key has at most one partial per input partition, so a hot key is
-    merged from a bounded number of rows.
+    A task passes its partials on whenever it holds more than ``HELD_KEYS`` of
+    them, so its memory does not grow with the number of keys, and a hot key
+    has one partial for many rows.
     """
     keys = list(keys)
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [acc.add_all(batch.groupby(keys, sort=False, dropna=False)[value]) for batch in batches if len(batch)]
+        parts: list[pd.Series] = []
+
+        def combined() -> pd.Series:
+            return acc.merge_all(pd.concat(parts).groupby(level=list(range(len(keys))), sort=False, dropna=False))
+
+        for batch in batches:
+            if len(batch):
+                parts.append(acc.add_all(batch.groupby(keys, sort=False, dropna=False)[value]))
+            if sum(map(len, parts)) > HELD_KEYS:
+                parts = [combined()]
+                # Where few keys repeat, combining them again would not make them fewer.
+                if len(parts[0]) > HELD_KEYS // 2:
+                    yield parts.pop().rename("_acc").reset_index()
         if parts:
-            merged = acc.merge_all(pd.concat(parts).groupby(level=list(range(len(keys))), sort=False, dropna=False))
-            yield merged.rename("_acc").reset_index()
+            yield combined().rename("_acc").reset_index()
 
     def merged(chunk: pd.DataFrame) -> pd.DataFrame:
         totals = acc.merge_all(chunk.groupby(keys, sort=False, dropna=False)["_acc"])

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import keyed, tokens
+from eventide.operators import hooks, keyed, tokens
 from eventide.operators.ordered import plan_blocks
 from eventide.plans import text
 from tests.oracle import assert_same_rows, duckdb_rows, duckdb_rows
@@ -133,3 +135,13 @@ def test_printed_form_has_label_in_front(spark, odd, scratch):
     read = lambda path: Counter(r.value for r in spark.read.option("lineSep", "\n").text(path).collect())
     assert read(labelled) == Counter(f"lines> {line}" for line in lines)
     assert read(bare) == Counter(lines)
+
+
+def test_accumulators_of_many_keys_leave_a_task_before_its_end(spark):
+    def add_up(grouped):
+        assert grouped.ngroups < 100_000
+        return grouped.sum()
+
+    rows = spark.range(0, 300_000, 1, 1).select((F.col("id") % 150_000).alias("k"), F.lit(1).alias("one"))
+    got = hooks.accumulate(rows, dataclasses.replace(hooks.COUNT_SUM, merge_groups=add_up), ["k"], "one", "n")
+    assert (got.count(), got.where("n = 2").count()) == (150_000, 150_000)
