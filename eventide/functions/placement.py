@@ -6,6 +6,8 @@ divide by the number of partitions; the remainder is the partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,29 @@ def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _times(value: Column) -> Column:
     """Product with the multiplier, cut to 32 bits."""
     return (value * _long(MULTIPLIER)).bitwiseAND(_long(_WORD))
 
 
 def _fold(value: Column, bits: int) -> Column:
-    return value.bitwiseXOR(F.shiftrightunsigned(value, bits))
+    return _once(value, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, bits)))
 
 
 def _word_at(data: Column, index: Column) -> Column:
     """Four bytes of ``data`` as an unsigned little-endian number."""
     big = F.conv(F.hex(F.substring(data, index * 4 + 1, F.lit(4))), 16, 10).cast("bigint")
-    parts = [F.shiftleft(F.shiftright(big, 8 * i).bitwiseAND(_long(0xFF)), 24 - 8 * i) for i in range(4)]
-    return parts[0].bitwiseOR(parts[1]).bitwiseOR(parts[2]).bitwiseOR(parts[3])
+
+    def turned(word: Column) -> Column:
+        parts = [F.shiftleft(F.shiftright(word, 8 * i).bitwiseAND(_long(0xFF)), 24 - 8 * i) for i in range(4)]
+        return parts[0].bitwiseOR(parts[1]).bitwiseOR(parts[2]).bitwiseOR(parts[3])
+
+    return _once(big, turned)
 
 
 def murmur2(key: Column) -> Column:

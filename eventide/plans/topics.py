@@ -131,15 +131,22 @@ def topic_repartition_job(
 
 
 def reading_publish(spark: SparkSession, tables_dir: str, writer: TopicWriter | None = None) -> DataFrame:
-    """Publish each valid reading to the sensor topic, keyed by sensor id."""
+    """Publish each valid reading to the sensor topic, keyed by sensor id.
+
+    The readings are written once, so that the topic and the returned records do
+    not both parse all lines.
+    """
+    run = new_run_dir(spark, "reading_publish")
     readings = parse_readings(_t(spark, tables_dir, "sensor_lines"))
+    readings.write.parquet(f"{run}/readings")
+    readings = spark.read.schema(readings.schema).parquet(f"{run}/readings")
     records = readings.select(
         F.lit(SENSOR_TOPIC).alias("topic"),
         F.lit(None).cast("int").alias("part_no"),
         encode_utf8(F.col("id").cast("string")).alias("msg_key"),
         encode_utf8(format_reading(F.col("id"), F.col("ts_s"), F.col("num"))).alias("msg_value"),
     )
-    (writer or TopicWriter(path=f"{new_run_dir(spark, 'reading_publish')}/log")).write(
+    (writer or TopicWriter(path=f"{run}/log")).write(
         records, _t(spark, tables_dir, "topic_layout")
     )
     return records

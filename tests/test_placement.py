@@ -70,3 +70,9 @@ def test_records_keep_their_order_and_content_in_more_partitions(spark, odd, scr
         assert move.old_offset > last.get((move.part_no, move.old_part), -1)
         offsets[move.part_no] = move.new_offset + 1
         last[move.part_no, move.old_part] = move.old_offset
+
+
+def test_a_key_is_hashed_once(spark):
+    rows = spark.range(1).select(murmur2(F.col("id").cast("string")).alias("h"))
+    # Two conversions: whole words and the rest.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("conv(") == 2

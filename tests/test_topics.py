@@ -168,3 +168,7 @@ def test_publish_round_trip(spark, odd, scratch):
     log = spark.read.parquet(os.path.join(scratch, "log"))
     per_key = log.groupBy("msg_key").agg(F.countDistinct("part_no")).collect()
     assert all(r[1] == 1 for r in per_key)
+
+
+def test_published_readings_are_parsed_once(spark, odd):
+    assert not any("sensor_lines" in file for file in plans.reading_publish(spark, odd).inputFiles())
