@@ -24,11 +24,12 @@ The number of blocks comes from one pass over the order column
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from eventide.session import checkpoint_root
 
@@ -38,7 +39,7 @@ from eventide.session import checkpoint_root
 DEFAULT_ROWS_PER_BLOCK = 1 << 16
 DEFAULT_MAX_BLOCKS = 1 << 16
 
-# Rows that one task puts in order where there is no key. Left to adaptive execution,
+# Rows that one task puts in order where there is no key or order is kept. Left to adaptive execution,
 # tasks grow with the input until each shuffles 64 MB, and need over a GB of memory.
 ROWS_PER_TASK = 1 << 18
 
@@ -116,9 +117,31 @@ def _combine(func: str, before: Column, within: Column) -> Column:
     return F.least(before, within)
 
 
+def _tasks(df: DataFrame, blocks: SeqBlocks) -> int:
+    return max(math.ceil(blocks.rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def arranged(
+    df: DataFrame, *, keys: Sequence[str], order: Sequence[str], blocks: SeqBlocks, distinct_on: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows shuffled and sorted once for several running aggregates, and kept on the executors' disks.
+
+    ``running_aggregate`` takes them, or what a filter leaves of them, with
+    ``placed=True`` and the same ``keys``, ``order`` and ``blocks``. Call
+    ``unpersist()`` on them in the end.
+    """
+    part = [*keys, _BLOCK]
+    rows = df.withColumn(_BLOCK, blocks.block()).repartition(_tasks(df, blocks), *part)
+    if distinct_on:
+        rows = rows.dropDuplicates([*part, *distinct_on])
+    rows = rows.sortWithinPartitions(*part, *order).persist(StorageLevel.DISK_ONLY)
+    rows.count()
+    return rows
+
+
 def running_aggregate(
     df: DataFrame,
-    value: Column | str,
+    value: Column | str | Mapping[str, Column],
     *,
     keys: Sequence[str],
     order: Sequence[str],
@@ -128,6 +151,7 @@ def running_aggregate(
     include_current: bool = True,
     distinct_on: Sequence[str] | None = None,
     materialize: bool | None = None,
+    placed: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``func`` of ``value`` over the same-key rows up to this one.
 
@@ -136,7 +160,9 @@ def running_aggregate(
     out (rows strictly before it). ``distinct_on`` drops repeated deliveries
     (rows equal in those columns) inside the same shuffle; repeated rows must
     agree on ``keys`` and ``order``. ``func`` is ``sum``, ``max`` or ``min``
-    (``min``/``max`` also work on structs, compared field by field).
+    (``min``/``max`` also work on structs, compared field by field). A mapping
+    of names to values adds one aggregate for each, instead of ``out``.
+    Rows from ``arranged`` are ``placed`` already and not shuffled again.
 
     With ``materialize`` the shuffled, de-duplicated rows are checkpointed
     once to the shared checkpoint folder: both the block totals and the
@@ -153,16 +179,17 @@ def running_aggregate(
     keys = list(keys)
     part = [*keys, _BLOCK]
     agg = _agg(func)
-    value_col = F.col(value) if isinstance(value, str) else value
+    values = value if isinstance(value, Mapping) else {out: F.col(value) if isinstance(value, str) else value}
 
     if materialize is None:
         materialize = bool(distinct_on)
-    blocked = df.withColumn(_BLOCK, blocks.block())
-    if keys:
+    blocked = df if placed else df.withColumn(_BLOCK, blocks.block())
+    if placed:
+        rows = blocked
+    elif keys:
         rows = blocked.repartition(*part)
     else:
-        tasks = max(math.ceil(blocks.rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
-        rows = blocked.repartition(tasks, *part)
+        rows = blocked.repartition(_tasks(df, blocks), *part)
     if distinct_on:
         rows = rows.dropDuplicates([*part, *distinct_on])
     if materialize:
@@ -173,13 +200,17 @@ def running_aggregate(
     # totals may come straight from the input.
     needs_distinct = bool(distinct_on) and func == "sum"
     source = rows if materialize or needs_distinct else blocked
-    totals = source.groupBy(*part).agg(agg(value_col).alias(_BLOCK_TOTAL))
+    names = {name: (f"{_BLOCK_TOTAL}{i or ''}", f"{_BEFORE}{i or ''}") for i, name in enumerate(values)}
+    totals = source.groupBy(*part).agg(*(agg(column).alias(names[name][0]) for name, column in values.items()))
     prefix_window = (Window.partitionBy(*keys) if keys else Window).orderBy(_BLOCK)
     prefix_window = prefix_window.rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*part, agg(_BLOCK_TOTAL).over(prefix_window).alias(_BEFORE))
+    prior = totals.select(*part, *(agg(total).over(prefix_window).alias(before) for total, before in names.values()))
     if not keys:
         # One row per block, about max_blocks rows: a proven bound.
         prior = F.broadcast(prior)
+    elif placed:
+        # Into as many tasks as the rows, or Spark may shuffle the rows to match.
+        prior = prior.repartition(_tasks(df, blocks), *part)
 
     row_window = (
         Window.partitionBy(*part)
@@ -187,6 +218,6 @@ def running_aggregate(
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     joined = rows.join(prior, part, "left")
-    return joined.withColumn(
-        out, _combine(func, F.col(_BEFORE), agg(value_col).over(row_window))
-    ).drop(_BLOCK, _BEFORE)
+    return joined.withColumns(
+        {name: _combine(func, F.col(names[name][1]), agg(column).over(row_window)) for name, column in values.items()}
+    ).drop(_BLOCK, *(before for _, before in names.values()))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.readings import parsed_reading
 from eventide.operators import hooks, keyed, lateness, process, readings, rollups
-from eventide.operators.ordered import SeqBlocks, plan_blocks, running_aggregate
+from eventide.operators.ordered import SeqBlocks, arranged, plan_blocks, running_aggregate
 from eventide.session import new_run_dir
 from eventide.sources.tables import read_table
 
@@ -148,23 +148,26 @@ def late_file_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     readings and how many earlier totals it revised.
     """
     out = out_dir or new_run_dir(spark, "late_file_job")
-    names = [row["feed"] for row in _lines(spark, tables_dir).select("feed").distinct().orderBy("feed").collect()]
+    lines = _lines(spark, tables_dir)
+    names = [row["feed"] for row in lines.select("feed").distinct().orderBy("feed").collect()]
     feeds = spark.createDataFrame(list(enumerate(names)), "step int, feed string")
-    parsed = readings.parse_lines(_lines(spark, tables_dir).select("seq", "feed", "line")).where("id IS NOT NULL")
-    arrived = parsed.select("seq", "feed", "id", "num").dropDuplicates(["seq"]).join(F.broadcast(feeds), "feed")
-    arrived.select("step", "seq", "id", "num", F.lit(None).cast("bigint").alias("published")).write.partitionBy("step").parquet(f"{out}/readings")
-    arrived = spark.read.parquet(f"{out}/readings")
-
-    blocks, totals = _blocks(arrived), None
-    for step in range(len(names)):
-        rows = arrived.where(F.col("step") == step).drop("step")
-        if totals is not None:
-            rows = rows.unionByName(totals.select("seq", "id", "num", F.col("num_sum").alias("published")))
-        current = running_aggregate(rows, F.col("num").cast("bigint"), keys=["id"], order=["seq"], blocks=blocks, out="num_sum")
-        current.write.parquet(f"{out}/totals/step={step}")
-        totals = spark.read.schema(current.schema).parquet(f"{out}/totals/step={step}")
-    if totals is None:
+    if not names:
         return feeds.select("feed", F.lit(0).cast("bigint").alias("readings"), F.lit(0).cast("bigint").alias("revised"))
+    parsed = readings.parse_lines(lines.select("seq", "feed", "line")).where("id IS NOT NULL")
+    arrived = parsed.join(F.broadcast(feeds), "feed").select("step", "seq", "id", "num")
+    # Large blocks: most sensors have few readings, and each of their blocks costs a total after every feed.
+    blocks = plan_blocks(lines.select("seq"), "seq", rows_per_block=1 << 20)
+    arrived = arranged(arrived, keys=["id"], order=["seq"], blocks=blocks, distinct_on=["seq"])
+    try:
+        for step in range(len(names)):
+            num, earlier = F.col("num").cast("bigint"), F.col("step") < step
+            sums = {"published": F.when(earlier, num), "num_sum": num}
+            received = arrived.where(F.col("step") <= step)
+            current = running_aggregate(received, sums, keys=["id"], order=["seq"], blocks=blocks, placed=True)
+            published = F.when(earlier, F.col("published")).alias("published")
+            current.select("seq", "id", "num", published, "num_sum").write.parquet(f"{out}/totals/step={step}")
+    finally:
+        arrived.unpersist()
     changes = spark.read.parquet(f"{out}/totals").groupBy("step").agg(
         F.count_if(F.col("published").isNull()).alias("readings"), F.count_if(F.col("published") != F.col("num_sum")).alias("revised")
     )

@@ -26,6 +26,14 @@ def test_totals_after_the_last_feed_are_those_of_all_readings(spark, odd, scratc
     assert report[0].revised == 0 and any(r.revised for r in report)
 
 
+def test_each_feed_corrects_what_the_feed_before_it_published(spark, odd, scratch):
+    feeds = sensors.late_file_job(spark, odd, out_dir=f"{scratch}/run").count()
+    steps = [spark.read.parquet(f"{scratch}/run/totals/step={step}") for step in range(feeds)]
+    for before, after in zip(steps, steps[1:]):
+        known = after.where("published IS NOT NULL").selectExpr("seq", "id", "num", "published AS num_sum")
+        assert normalized(known.collect()) == normalized(before.select("seq", "id", "num", "num_sum").collect())
+
+
 def test_settings_in_use_give_the_lateness_report(spark, odd):
     plan = {(r.delay_s, r.lateness_s): tuple(r)[2:] for r in sensors.lateness_plan_job(spark, odd).collect()}
     report = sensors.lateness_report(spark, odd).groupBy().sum("on_time", "late_accepted", "too_late").first()
