@@ -200,6 +200,9 @@ def running_aggregate(
     # totals may come straight from the input.
     needs_distinct = bool(distinct_on) and func == "sum"
     source = rows if materialize or needs_distinct else blocked
+    if materialize and not keys:
+        # Spark shuffles checkpointed rows once more for the window, into tasks that would grow again.
+        rows = rows.repartition(_tasks(df, blocks), *part)
     names = {name: (f"{_BLOCK_TOTAL}{i or ''}", f"{_BEFORE}{i or ''}") for i, name in enumerate(values)}
     totals = source.groupBy(*part).agg(*(agg(column).alias(names[name][0]) for name, column in values.items()))
     prefix_window = (Window.partitionBy(*keys) if keys else Window).orderBy(_BLOCK)

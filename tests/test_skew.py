@@ -43,6 +43,14 @@ def test_results_do_not_depend_on_partition_count(spark):
     assert results[0] == results[1] == results[2]
 
 
+def test_tasks_after_a_checkpoint_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    df = spark.range(5000).select(F.col("id").alias("seq"), F.col("id").alias("ts_s"))
+    met = lateness.with_max_before(df, plan_blocks(df, "seq", rows_per_block=10))
+    sizes = [r["count"] for r in met.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 400
+
+
 def test_tasks_behind_the_watermark_do_not_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
     df = spark.range(5000).select(F.col("id").alias("seq"), F.col("id").alias("ts_s"))
