@@ -17,19 +17,21 @@ time. All numbers are exact. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import stage
 
 PARTS = 1_000_000_000
-# Distinct terms that a task counts before it passes them on.
-TERMS_AT_ONCE = 500_000
+# Counts up to this one, times PARTS, are within BIGINT.
+_FITS = 2**63 // PARTS - 3
+# Terms that a task counts at once, unless one document has more.
+TERMS_AT_ONCE = 1 << 24
 
 # Terms are runs of letters A-Z, in lower case, and of characters outside ASCII.
 _TERM_BYTES = bytes(b | 0x20 if chr(b).isalpha() and b < 0x80 else b if b >= 0x80 else 0x20 for b in range(256))
@@ -38,34 +40,70 @@ COUNTS = "lang string, source string, term string, count long, docs long"
 PAIRS = "lang string, a int, b int, value long"
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms of a column of texts in order, and how many each text has."""
+    _, offsets, data = text.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[text.offset : text.offset + len(text) + 1]
+    letters = b"" if data is None else data[int(offsets[0]) : int(offsets[-1])].to_pybytes()
+    letters = np.frombuffer(letters.translate(_TERM_BYTES), np.uint8)
+    inside = letters != 0x20
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    # A text starts a new term, even if the one before ends with a letter.
+    bounds = offsets - offsets[0]
+    heads = bounds[bounds < len(letters)]
+    first[heads] = inside[heads]
+    starts = np.flatnonzero(first)
+    ends = np.append(0, np.cumsum(np.add.reduceat(inside, starts, dtype=np.int32) if len(starts) else [])).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters[inside])])
+    return words, np.diff(np.searchsorted(starts, bounds))
+
+
+def _count_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Occurrences of each term and documents with it, per language and source."""
-    groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    numbers: dict[tuple[str, str], int] = {}
+    group = np.array([numbers.setdefault(pair, len(numbers)) for pair in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())], np.int64)
+    order = np.argsort(group, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    words, per_text = _words(batch["text"].cast(pa.binary()))
+    found = words.dictionary_encode()
+    del words
+
+    # Sorted by term, then by group and document: equal numbers are one term in one document.
+    bits = len(order).bit_length()
+    keys = found.indices.to_numpy().astype(np.int64)
+    keys <<= bits
+    keys |= np.repeat(place, per_text)
+    keys.sort()
+    heads = np.flatnonzero(np.diff(keys, prepend=-1))
+    term, owner = keys[heads] >> bits, group[order][keys[heads] & ((1 << bits) - 1)]
+    new = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    names = [pa.array([pair[i] for pair in numbers], pa.string()).take(pa.array(owner[new])) for i in (0, 1)]
+    counts, docs = np.diff(np.append(heads[new], len(keys))), np.diff(np.append(new, len(heads)))
+    terms = found.dictionary.take(pa.array(term[new])).cast(pa.string())
+    return pa.RecordBatch.from_arrays([*names, terms, pa.array(counts), pa.array(docs)], ["lang", "source", "term", "count", "docs"])
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (counts, docs) in groups.items():
-            terms = pa.array(counts.keys(), pa.binary()).cast(pa.string())
-            names = [pa.array([name] * len(counts), pa.string()) for name in (lang, source)]
-            numbers = [pa.array(list(counts.values()), pa.int64()), pa.array([docs[t] for t in counts], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*names, terms, *numbers], ["lang", "source", "term", "count", "docs"])
-        groups.clear()
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of ``_count_texts`` for one portion of a task's documents after another."""
     for batch in batches:
-        for lang, source, text in zip(*(batch[name].to_pylist() for name in ("lang", "source")), batch["text"].cast(pa.binary()).to_pylist()):
-            counts, docs = groups.setdefault((lang, source), (Counter(), Counter()))
-            terms = text.translate(_TERM_BYTES).split()
-            counts.update(terms)
-            docs.update(set(terms))
-        if sum(len(counts) for counts, _ in groups.values()) > TERMS_AT_ONCE:
-            yield from flush()
-    yield from flush()
+        # A term takes two bytes at least, with what parts it from the next.
+        portion = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // (2 * TERMS_AT_ONCE)
+        bounds = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
+        for low, high in zip(bounds, [*bounds[1:], len(portion)]):
+            yield _count_texts(batch.slice(low, high - low))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
     """Smoothed share of a term with ``count`` of a group's ``total`` words; more than BIGINT holds in between."""
     wide = [c.cast("decimal(19,0)") for c in (count, total, terms)]
     whole = F.call_function("div", F.lit(PARTS).cast("decimal(10,0)") * (wide[0] + 2), F.nullif(wide[1] + 2 * wide[2], F.lit(0).cast("decimal(19,0)")))
-    return F.coalesce(whole + 1, F.lit(1)).cast("bigint")
+    # Decimals are slow, and few counts need them.
+    fits = (count <= _FITS) & (total <= 2**62) & (terms <= 2**60)
+    two, none = F.lit(2).cast("bigint"), F.lit(0).cast("bigint")
+    short = F.call_function("div", F.lit(PARTS).cast("bigint") * (count + two), F.nullif(total + two * terms, none))
+    return F.coalesce(F.when(fits, short).otherwise(whole.cast("bigint")) + 1, F.lit(1)).cast("bigint")
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,10 +166,12 @@ def divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10) -> Data
     source or the term. All pairs are listed, and the first ``top_terms`` terms.
     """
     filled = docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    counted = filled.mapInArrow(_count, COUNTS).groupBy("lang", "source", "term")
-    counts = stage(counted.agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")), "term-counts")
-    common = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    kept = stage(counts.drop("docs").join(common.drop("docs"), ["lang", "term"]), "common-terms")
+    # All counts of a term meet in one task, so that its totals need no further shuffle.
+    counted = filled.mapInArrow(_count, COUNTS).repartition("lang", "term").groupBy("lang", "source", "term")
+    counts = counted.agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    everywhere = Window.partitionBy("lang", "term")
+    common = counts.withColumns({"in_lang": F.sum("count").over(everywhere), "in_docs": F.sum("docs").over(everywhere)})
+    kept = stage(common.where(F.col("in_docs") >= min_docs).drop("docs", "in_docs"), "common-terms")
 
     # One row per group; a language's groups are as many as its sources.
     words = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))

@@ -79,3 +79,29 @@ def test_an_empty_table_has_no_groups(spark):
 def test_shares_of_very_large_counts_are_exact(spark):
     row = spark.range(1).select(dv._share(*(dv.F.lit(n).cast("bigint") for n in (4 * 10**18, 8 * 10**18, 10**9)))).first()
     assert row[0] == 1 + 10**9 * (4 * 10**18 + 2) // (8 * 10**18 + 2 * 10**9)
+
+
+def test_terms_end_with_their_text(spark):
+    rows = [(i, text, "en", f"s{i % 2}") for i, text in enumerate(["", "ab", "cd", None, "", "cd ab", "é", "ab.", "..", "cd"])]
+    _check(spark, rows, 1)
+    _check(spark, [(1, "", "en", "a"), (2, None, "en", "b")], 1)
+
+
+def test_counts_of_a_term_are_shuffled_once(spark, monkeypatch):
+    shuffles, stage = {}, dv.stage
+
+    def recorded(df, name):
+        shuffles[name] = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        return stage(df, name)
+
+    monkeypatch.setattr(dv, "stage", recorded)
+    _check(spark, [(i, "one two", "en", f"s{i % 2}") for i in range(4)], 2)
+    steps = list(shuffles)
+    assert sum(shuffles[name] for name in steps[: steps.index("common-terms") + 1]) == 1
+
+
+def test_shares_are_exact_where_bigint_ends(spark):
+    counts = [0, dv._FITS, dv._FITS + 1]
+    rows = spark.createDataFrame([(n, 3 * n, 5) for n in counts], "count long, total long, terms long")
+    got = [row[0] for row in rows.select(dv._share(*map(dv.F.col, rows.columns))).collect()]
+    assert got == [1 + 10**9 * (n + 2) // (3 * n + 10) for n in counts]
