@@ -49,8 +49,10 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int = 0) -> DataFram
 def distinct_terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ids of a document that has some, ascending, and how often each occurs."""
     ordered = np.sort(ids, kind="stable")  # a radix sort for 16-bit ids
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    return ordered[first], np.diff(np.append(first, len(ids)))
+    edges = np.ones(len(ids) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=edges[1:-1])
+    bounds = np.flatnonzero(edges)
+    return ordered[bounds[:-1]], bounds[1:] - bounds[:-1]
 
 
 class CorpusStatistics:
@@ -115,7 +117,8 @@ class ShardIndex:
         """All ``unused`` documents that share a weighted term with ``doc``, best first; ties in shard order."""
         own = slice(self.bounds[doc], self.bounds[doc + 1])
         begin, count = self.begin[own], self.count[own]
-        at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at = np.repeat(begin - np.cumsum(count) + count, count)
+        at += np.arange(len(at))
         scores = np.bincount(self.posting_docs[at], self.posting_weights[at], len(unused))
         found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]

@@ -9,7 +9,6 @@ gives for the same vocabulary; encoding from ranks is several times faster.
 from __future__ import annotations
 
 import base64
-import re
 from functools import cache
 
 import numpy as np
@@ -18,11 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # How byte-level BPE splits a text before merging: words with the space before
-# them, and white space. Only a run of white space needs the look-ahead that
-# leaves its last space to the next word; other texts split faster without it.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
-SPLIT, SPLIT_RUNS = rf"{WORDS}|\s+", rf"{WORDS}|\s+(?!\S)|\s+"
-RUN = re.compile(r"\s\s")
+# them, and white space, whose runs leave their last space to the next word.
+# Only that needs a look-ahead; grouped apart from it, the rest matches faster.
+SPLIT = r"""(?: ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # This text is one token, numbered after those of the rank file.
 END_OF_TEXT = "<|endoftext|>"
 
@@ -33,10 +30,10 @@ def id_type(vocabulary: int) -> str:
 
 
 @cache
-def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
 class Tokenizer:
@@ -52,6 +49,4 @@ class Tokenizer:
         """Ids as unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return np.zeros(0, np.uint32)
-        encoding = _encoding(self._ranks.value, SPLIT_RUNS if RUN.search(text) else SPLIT)
-        ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
-        return np.array(ids, np.uint32)
+        return _encoding(self._ranks.value).encode_to_numpy(text, allowed_special="all")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import combinations
@@ -35,6 +36,23 @@ def docs_of(spark):
     return spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
 
 
+def test_ids_are_those_of_the_vocabulary_around_white_space_and_apostrophes(tokenizer, reference):
+    # Made-up texts.
+    for text in ["it's 'tis we'll  'S ''s", "a1b22\n\n x\t\ty", " \u3000\u00a0é  ", "\n a", "a  ", "don't.\r\n\r\n  <|endoftext|>  'd", "'re're 've1 !? '"]:
+        assert [*tokenizer.encode(text).tolist(), 0] == reference(text), text
+
+
+def test_encoding_makes_no_python_object_for_each_id(tokenizer):
+    text = "apple pear, stone " * 20_000
+    tokenizer.encode(text)
+    tracemalloc.start()
+    try:
+        ids = tokenizer.encode(text)
+        assert tracemalloc.get_traced_memory()[1] < 8 * len(ids)
+    finally:
+        tracemalloc.stop()
+
+
 def test_pieces_cover_every_token_once_and_fill_the_windows(spark, tokenizer, reference):
     pieces = packing.pack(docs_of(spark).coalesce(1), tokenizer, window=256).collect()
     windows = defaultdict(list)
