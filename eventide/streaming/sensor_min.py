@@ -88,9 +88,10 @@ class JudgedReadings:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         carried_ts, carried_seq = self._before("progress", PROGRESS, batch_id).first() or (None, None)
-        lines = self._without_repeats(batch.select("seq", "feed", "line"), batch_id, carried_seq)
-        parsed = parse_lines(lines).persist()
+        # Kept before repeats are looked for, so that the batch's files are read once.
+        kept = parse_lines(batch.select("seq", "feed", "line")).persist()
         try:
+            parsed = self._without_repeats(kept, batch_id, carried_seq)
             rejects = parsed.where(F.col("reason").isNotNull()).select("seq", "feed", "line", "reason")
             stage_batch(rejects.dropDuplicates(["seq"]), self._path("rejects"), batch_id)
 
@@ -109,7 +110,7 @@ class JudgedReadings:
             )
             stage_batch(stats, self._path("progress"), batch_id)
         finally:
-            parsed.unpersist()
+            kept.unpersist()
 
     def publish(self, status: DataFrame, batch_id: int, carried_ts: int | None) -> None:
         """Write what follows from a batch's statuses; ``carried_ts`` is the largest time before it."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from eventide.functions.windows import seconds_to_timestamp
+from eventide.functions.windows import seconds_to_timestamp, window_start_seconds
 from eventide.operators import lateness
 from eventide.operators.ordered import plan_blocks, running_aggregate
 from eventide.streaming.runner import require_rocksdb_state, stage_batch
@@ -51,10 +51,24 @@ class SensorActivity(JudgedReadings):
         super().__init__(spark, out)
         self.max_silence = max_silence
 
+    def _stretches(self, accepted: DataFrame) -> DataFrame:
+        """Readings of a sensor in one row while the watermark moves too little for a pause to end.
+
+        An accepted reading is less than ``kept_s`` behind the watermark that it meets. So only
+        the first reading of a stretch can end a pause; ``last_s`` is the latest time in it.
+        """
+        kept_s = lateness.WINDOW_S + lateness.ALLOWED_LATENESS_S
+        short = self.max_silence <= kept_s
+        stretch = F.col("seq") if short else window_start_seconds(F.col("wm_s"), self.max_silence - kept_s)
+        return accepted.groupBy("id", stretch.alias("stretch")).agg(
+            F.min("seq").alias("seq"), F.min_by("ts_s", "seq").alias("ts_s"), F.min_by("wm_s", "seq").alias("wm_s"), F.max("ts_s").alias("last_s")
+        ).drop("stretch")
+
     def publish(self, status: DataFrame, batch_id: int, carried_ts: int | None) -> None:
         accepted = status.where(F.col("status") != lateness.TOO_LATE).select("seq", "id", "ts_s", "wm_s")
+        stretches = stage_batch(self._stretches(accepted), self._path("stretches"), batch_id)
         heard = running_aggregate(
-            accepted, "ts_s", keys=["id"], order=["seq"], blocks=plan_blocks(accepted), func="max", out="before_s", include_current=False
+            stretches, "last_s", keys=["id"], order=["seq"], blocks=plan_blocks(stretches), func="max", out="before_s", include_current=False
         )
         never = F.lit(NEVER).cast("bigint")
         # A pause longer than BIGINT holds is one too.
@@ -63,7 +77,7 @@ class SensorActivity(JudgedReadings):
         again = heard.where(F.col("before_s").isNull() | paused).select(
             "id", batch, F.coalesce("before_s", never).alias("before_s"), F.coalesce("wm_s", never).alias("wm_s"), F.col("ts_s").alias("last_s")
         )
-        newest = accepted.groupBy("id").agg(F.max("ts_s").alias("last_s")).select("id", batch, never.alias("before_s"), never.alias("wm_s"), "last_s")
+        newest = stretches.groupBy("id").agg(F.max("last_s").alias("last_s")).select("id", batch, never.alias("before_s"), never.alias("wm_s"), "last_s")
         stage_batch(again.unionByName(newest), self._path("activity"), batch_id)
 
 

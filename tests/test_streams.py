@@ -15,6 +15,7 @@ from eventide.streaming.process import CallbackProcessor
 from eventide.streaming.runner import run_available
 from eventide.streaming.seen import first_arrivals, merge_ranges, unseen
 from eventide.streaming.sensor_min import SensorMinStream
+from eventide.streaming.silence import NEVER, SensorActivity
 from tests.oracle import assert_same_rows, normalized
 
 CASES = [
@@ -280,6 +281,39 @@ def test_alarms_do_not_depend_on_when_files_were_written(spark, scratch):
     assert sorted(map(tuple, streams.silence_alarm_stream(spark, scratch).collect())) == [(1, 1000), (1, 1610)]
 
 
+@pytest.mark.parametrize("max_silence", [40, 76])
+def test_short_pauses_raise_alarms_too(spark, odd, scratch, max_silence):
+    _split_table(os.path.join(odd, "sensor_lines.parquet"), scratch, "sensor_lines", 2, repeat_seq=True)
+    sql = streams.SILENCE_ALARM_STREAM_SQL.replace("last_s + 600", f"last_s + {max_silence}")
+    assert assert_same_rows(streams.silence_alarm_stream(spark, scratch, max_silence=max_silence), sql, odd) > 0
+
+
+def test_readings_without_a_pause_are_combined(spark, scratch):
+    lines = [(i, "made up", f"{i % 2},{1000 + i},5") for i in range(400)] + [(400, "made up", "1,2500,5"), (401, "made up", "0,2501,5")]
+    activity = SensorActivity(spark, scratch)
+    activity.process(spark.createDataFrame(lines, "seq long, feed string, line string"), 0)
+    assert spark.read.parquet(f"{scratch}/stretches/batch_id=0").count() <= 8
+    rows = spark.read.parquet(f"{scratch}/activity/batch_id=0").select("id", "before_s", "wm_s", "last_s").collect()
+    first = [(0, NEVER, NEVER, 1000), (1, NEVER, 985, 1001)]
+    # Sensor 0 is heard again when the watermark is at 2485; sensor 1 moved it there itself.
+    assert sorted(map(tuple, rows)) == sorted([*first, (0, 1398, 2485, 2501), (0, NEVER, NEVER, 2501), (1, NEVER, NEVER, 2500)])
+
+
+def test_files_of_a_batch_are_read_once(spark, scratch):
+    kept = []
+
+    class Watched(SensorMinStream):
+        def _without_repeats(self, lines, batch_id, carried_seq):
+            kept.append(lines.is_cached)
+            return super()._without_repeats(lines, batch_id, carried_seq)
+
+    job = Watched(spark, scratch)
+    for batch_id, seqs in enumerate(((1, 2), (2, 3))):
+        job.process(spark.createDataFrame([(seq, "made up", f"1,{seq},5") for seq in seqs], "seq long, feed string, line string"), batch_id)
+    assert kept == [True, True]
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/status").collect()) == [1, 2, 3]
+
+
 def test_rows_of_a_busy_key_are_handed_on_in_pieces_and_in_order():
     class Saved:
         def exists(self):
