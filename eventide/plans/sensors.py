@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.readings import parsed_reading
@@ -158,6 +158,7 @@ def late_file_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     # Large blocks: most sensors have few readings, and each of their blocks costs a total after every feed.
     blocks = plan_blocks(lines.select("seq"), "seq", rows_per_block=1 << 20)
     arrived = arranged(arrived, keys=["id"], order=["seq"], blocks=blocks, distinct_on=["seq"])
+    changes = []
     try:
         for step in range(len(names)):
             num, earlier = F.col("num").cast("bigint"), F.col("step") < step
@@ -165,13 +166,17 @@ def late_file_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
             received = arrived.where(F.col("step") <= step)
             current = running_aggregate(received, sums, keys=["id"], order=["seq"], blocks=blocks, placed=True)
             published = F.when(earlier, F.col("published")).alias("published")
-            current.select("seq", "id", "num", published, "num_sum").write.parquet(f"{out}/totals/step={step}")
+            # Counted while the totals are written, so that no feed's totals are read again.
+            changed = Observation()
+            current.select("seq", "id", "num", published, "num_sum").observe(
+                changed,
+                F.count_if(F.col("published").isNull()).alias("readings"),
+                F.count_if(F.col("published") != F.col("num_sum")).alias("revised"),
+            ).write.parquet(f"{out}/totals/step={step}")
+            changes.append((names[step], changed.get["readings"], changed.get["revised"]))
     finally:
         arrived.unpersist()
-    changes = spark.read.parquet(f"{out}/totals").groupBy("step").agg(
-        F.count_if(F.col("published").isNull()).alias("readings"), F.count_if(F.col("published") != F.col("num_sum")).alias("revised")
-    )
-    return feeds.join(changes, "step", "left").select("feed", F.coalesce("readings", F.lit(0)).alias("readings"), F.coalesce("revised", F.lit(0)).alias("revised"))
+    return spark.createDataFrame(changes, "feed string, readings bigint, revised bigint")
 
 
 def reading_rollup_job(spark: SparkSession, tables_dir: str, span_s: int = 3600, out_dir: str | None = None) -> DataFrame:

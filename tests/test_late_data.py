@@ -34,6 +34,21 @@ def test_each_feed_corrects_what_the_feed_before_it_published(spark, odd, scratc
         assert normalized(known.collect()) == normalized(before.select("seq", "id", "num", "num_sum").collect())
 
 
+def test_changes_are_counted_without_reading_the_totals_again(spark, odd, scratch):
+    assert sensors.late_file_job(spark, odd, out_dir=f"{scratch}/run").inputFiles() == []
+
+
+@pytest.mark.parametrize("valid", [True, False])
+def test_feeds_without_readings_change_nothing(spark, scratch, valid):
+    good = "1,1000,5" if valid else "broken"
+    # Made up for this test; the third line comes twice.
+    lines = [(2, "a", good), (3, "b", "broken"), (1, "c", good), (1, "c", good)]
+    table = spark.createDataFrame(lines, "seq long, feed string, line string").selectExpr("seq", "feed", "CAST(NULL AS TIMESTAMP) AS arrived_at", "line")
+    table.write.parquet(f"{scratch}/sensor_lines.parquet")
+    report = sorted(map(tuple, sensors.late_file_job(spark, scratch).collect()))
+    assert report == ([("a", 1, 0), ("b", 0, 0), ("c", 1, 1)] if valid else [("a", 0, 0), ("b", 0, 0), ("c", 0, 0)])
+
+
 def test_settings_in_use_give_the_lateness_report(spark, odd):
     plan = {(r.delay_s, r.lateness_s): tuple(r)[2:] for r in sensors.lateness_plan_job(spark, odd).collect()}
     report = sensors.lateness_report(spark, odd).groupBy().sum("on_time", "late_accepted", "too_late").first()
