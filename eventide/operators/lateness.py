@@ -243,8 +243,10 @@ def firings(status: DataFrame, blocks: SeqBlocks, window_s: int = WINDOW_S) -> D
         func="min",
         out="_late",
     )
-    late = late.join(on_time, ["id", "start_s"], "left").withColumn("best", F.least("best", "_late"))
-    first = on_time.select(*columns[:3], F.lit(None).cast("bigint").alias("fired_by"), *columns[3:])
+    # Spark joins only keys that are not null. With the same filter, the first firings share the join's shuffle.
+    placed = F.col("id").isNotNull() & F.col("start_s").isNotNull()
+    late = late.join(on_time.where(placed), ["id", "start_s"], "left").withColumn("best", F.least("best", "_late"))
+    first = on_time.where(placed).unionByName(on_time.where(~placed)).select(*columns[:3], F.lit(None).cast("bigint").alias("fired_by"), *columns[3:])
     return first.unionByName(late.select(*columns[:3], F.col("seq").alias("fired_by"), *columns[3:]))
 
 

@@ -72,16 +72,16 @@ def _written_readings(lines: DataFrame, job: str) -> DataFrame:
     return lines.sparkSession.read.schema(valid.schema).parquet(path)
 
 
-def _status(lines: DataFrame) -> DataFrame:
+def _status(lines: DataFrame, blocks: SeqBlocks | None = None) -> DataFrame:
     """Statuses computed from a written table of the parsed readings, so that lines are parsed once."""
     valid = _written_readings(lines, "reading_status")
-    return lateness.reading_status(valid, _blocks(valid), materialize=False)
+    return lateness.reading_status(valid, blocks or _blocks(valid), materialize=False)
 
 
-def _written_status(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    status = _status(_lines(spark, tables_dir))
+def _written_status(lines: DataFrame, blocks: SeqBlocks, out: str) -> DataFrame:
+    status = _status(lines, blocks)
     status.write.parquet(f"{out}/status")
-    return spark.read.schema(status.schema).parquet(f"{out}/status")
+    return lines.sparkSession.read.schema(status.schema).parquet(f"{out}/status")
 
 
 def reading_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +96,9 @@ def window_min_by(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allowed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every firing: one on-time firing per window, then one per accepted late reading."""
-    status = _written_status(spark, tables_dir, new_run_dir(spark, "allowed_lateness"))
-    return lateness.firings(status, _blocks(status.where(F.col("status") == lateness.LATE_ACCEPTED)))
+    lines = _lines(spark, tables_dir)
+    blocks = _blocks(lines)
+    return lateness.firings(_written_status(lines, blocks, new_run_dir(spark, "allowed_lateness")), blocks)
 
 
 def late_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, odd):
     plan = formatted_plan(topics.topic_sensor_window_min(spark, odd))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,sensor-readings)]" in plan
     assert "ReadSchema: struct<topic:string,part_no:int,log_offset:bigint,msg_value:binary>" in plan
+
+
+def test_first_and_late_firings_share_the_on_time_minima(spark, odd):
+    fired = sensors.allowed_lateness(spark, odd)
+    fired.collect()
+    assert "ReusedExchange" in formatted_plan(fired).split("Initial Plan")[0]
+
+
+def test_arrival_order_is_cut_once_for_statuses_and_firings(spark, odd, monkeypatch):
+    cuts, plan_blocks = [], sensors.plan_blocks
+    monkeypatch.setattr(sensors, "plan_blocks", lambda *args, **kwargs: cuts.append(args) or plan_blocks(*args, **kwargs))
+    sensors.allowed_lateness(spark, odd)
+    assert len(cuts) == 1

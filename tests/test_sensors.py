@@ -189,3 +189,10 @@ def test_two_readings_at_the_largest_time_are_both_on_time(spark):
     rows = [(1, 1, 9_223_372_036_854_775_807, 1), (2, 1, 9_223_372_036_854_775_807, 2)]
     df = spark.createDataFrame(rows, "seq long, id int, ts_s long, num int")
     assert [r.status for r in lateness.reading_status(df, plan_blocks(df, "seq")).collect()] == ["on_time"] * 2
+
+
+def test_windows_without_a_start_or_a_sensor_fire_by_themselves(spark):
+    rows = [(1, None, 0, 5, "on_time"), (2, None, 0, 7, "late_accepted"), (3, 1, None, 3, "on_time"), (4, 1, 0, 4, "on_time"), (5, 1, 0, 6, "late_accepted")]
+    status = spark.createDataFrame(rows, "seq long, id int, start_s long, num int, status string").selectExpr("*", "seq AS ts_s")
+    fired = lateness.firings(status, plan_blocks(status)).select("fired_by", "seq").collect()
+    assert sorted(map(tuple, fired), key=str) == sorted([(None, 1), (None, 3), (None, 4), (2, 2), (5, 4)], key=str)
